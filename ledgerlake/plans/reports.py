@@ -14,6 +14,7 @@ from ledgerlake.operators import reports as R
 from ledgerlake.operators import risk as K
 from ledgerlake.operators import valuation as V
 from ledgerlake.schemas import ALL_TABLES
+from ledgerlake.session import new_work_dir
 from ledgerlake.sources.tables import read_table, read_tables
 
 AS_OF = datetime(2026, 1, 1)
@@ -162,3 +163,22 @@ def asset_universe(spark: SparkSession, root: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return R.table_row_counts(read_tables(spark, root, ALL_TABLES))
+
+
+def price_shock(spark: SparkSession, root: str) -> DataFrame:
+    """Reprice assets under TECH_BOOM and write the repriced assets table."""
+    out = f"{new_work_dir(spark, 'price_shock')}/assets"
+    K.price_shock(read_table(spark, root, "assets"), "TECH_BOOM", AS_OF) \
+        .write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("asset_id", "current_price", "last_updated")
+
+
+def oracle_repricing(spark: SparkSession, root: str) -> DataFrame:
+    """TECH_BOOM shock, written, then the concentration of every position at it."""
+    out = f"{new_work_dir(spark, 'oracle_repricing')}/assets"
+    K.price_shock(read_table(spark, root, "assets"), "TECH_BOOM", AS_OF) \
+        .write.mode("overwrite").parquet(out)
+    shocked = spark.read.parquet(out)
+    return K.shocked_concentration(read_table(spark, root, "holdings"), shocked,
+                                   read_table(spark, root, "portfolios"),
+                                   read_table(spark, root, "users"))
