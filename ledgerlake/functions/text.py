@@ -23,4 +23,4 @@ def ci_ai(column: str | Column) -> Column:
 def trim_edges(column: str | Column) -> Column:
     """Strip white space at both ends (any Unicode white space)."""
     col = F.col(column) if isinstance(column, str) else column
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,13 +42,17 @@ def _apply_portfolio(key: tuple, batches: Iterator[pd.DataFrame],
         book = {a: [q, v, o, t] for a, q, v, o, t in zip(assets, qty, avg, is_open, last_tx)}
     else:
         book = {}
-    # One group's rows may arrive in several chunks; order them all.
-    trades = pd.concat(list(batches), ignore_index=True).sort_values("transaction_id", kind="stable")
+    # One group's rows may arrive in several chunks; order them all by id.
+    chunks = list(batches)
+    cols = ["asset_id", "transaction_id", "type_id", "q", "p"]
+    if len(chunks) == 1:
+        arrays = [chunks[0][c].to_numpy() for c in cols]
+    else:
+        arrays = [np.concatenate([ch[c].to_numpy() for ch in chunks]) for c in cols]
+    order = np.argsort(arrays[1], kind="stable")
     changed: set[int] = set()
     stale: dict[int, int] = {}
-    for aid, tx, type_id, q, p in zip(trades["asset_id"].tolist(), trades["transaction_id"].tolist(),
-                                      trades["type_id"].tolist(), trades["q"].tolist(),
-                                      trades["p"].tolist()):
+    for aid, tx, type_id, q, p in zip(*[a[order].tolist() for a in arrays]):
         entry = book.get(aid)
         if entry is not None and entry[3] is not None and tx <= entry[3]:
             stale[aid] = stale.get(aid, 0) + 1

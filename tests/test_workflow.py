@@ -39,6 +39,7 @@ def test_ticket_numbers_sides_and_prices(spark):
         (11, 5, 10, 1, "ADD", None, "１２", "7", T0),
         (12, 5, 10, 1, "add", None, "0.00004", "7", T0),
         (13, 5, 10, 1, "add", None, None, "7", T0),
+        (14, 5, 10, 1, "add", None, "\u30003\u3000", "\u00a02.5", T0),   # Unicode spaces
     ])
     got = {r.seq: (r.outcome, r.type_id, r.quantity, r.requested_price)
            for r in W.submit_requests(tickets, assets, portfolios, users).collect()}
@@ -56,6 +57,7 @@ def test_ticket_numbers_sides_and_prices(spark):
         11: ("ACCEPTED", 2, D("12.0000"), D("7.00")),
         12: ("REFUSED", 1, None, None),
         13: ("BAD_NUMBER", 1, None, None),
+        14: ("ACCEPTED", 1, D("3.0000"), D("2.50")),
     }
 
 
