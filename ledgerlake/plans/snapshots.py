@@ -88,20 +88,13 @@ def incremental_update(spark: SparkSession, holdings: DataFrame, ledger: DataFra
     else:
         opening, version = holdings, 1
     run = f"{store}/runs/v={version}"
-    outcomes = P.trade_outcomes(ledger, opening)
-    outcomes.write.mode("overwrite").parquet(f"{run}/outcomes")
-    outcomes = spark.read.parquet(f"{run}/outcomes")
-    last = (outcomes.groupBy("portfolio_id", "asset_id")
-            .agg(F.max_by(F.struct("quantity_after", "average_after"), "transaction_id").alias("_s")))
-    untouched_keys = opening.join(last, ["portfolio_id", "asset_id"], "left_anti")
-    final = (last.where(F.col("_s.quantity_after").isNotNull())
-             .select("portfolio_id", "asset_id", F.col("_s.quantity_after").alias("quantity"),
-                     F.col("_s.average_after").alias("average_buy_price"))
-             .unionByName(untouched_keys.select("portfolio_id", "asset_id", "quantity",
-                                                "average_buy_price")))
-    final.write.mode("overwrite").parquet(f"{store}/holdings/v={version}")
+    P.fold_ledger(ledger, opening, "final").write.mode("overwrite").parquet(f"{run}/final")
+    keys = spark.read.parquet(f"{run}/final")
+    keys.where(F.col("quantity").isNotNull()).drop("touched") \
+        .write.mode("overwrite").parquet(f"{store}/holdings/v={version}")
     final = spark.read.parquet(f"{store}/holdings/v={version}")
-    touched = P.touched_portfolios(outcomes).withColumn("touched", F.lit(True))
+    touched = (keys.where(F.col("touched")).select("portfolio_id").distinct()
+               .withColumn("touched", F.lit(True)))
     live = portfolio_market_value(portfolios, final, assets).select(
         "portfolio_id", F.col("total_value").alias("_live"))
     values = (portfolios.select("portfolio_id", "total_value")
@@ -110,7 +103,7 @@ def incremental_update(spark: SparkSession, holdings: DataFrame, ledger: DataFra
                       F.when(F.col("touched"), F.col("_live")).otherwise(F.col("total_value"))
                       .alias("total_value")))
     values.write.mode("overwrite").parquet(f"{run}/portfolio_values")
-    applied = [x for x in (outcomes.agg(F.max("transaction_id")).first()[0],
+    applied = [x for x in (ledger.agg(F.max("transaction_id")).first()[0],
                            mark["upto"] if mark else None) if x is not None]
     _write_marker(spark, f"{store}/applied",
                   {"version": version, "upto": max(applied) if applied else -(2 ** 63)})

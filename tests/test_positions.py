@@ -175,3 +175,27 @@ def test_chunked_replay_resumes_after_a_stop(spark, small):
     chunked_replay(spark, led, store, 1500, stop_after=1)
     resumed = chunked_replay(spark, led, store, 1500)
     assert positions_of(resumed) == positions_of(P.replay_holdings(led))
+
+
+def test_incremental_update_revalues_only_touched_portfolios(spark, small):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.operators.valuation import portfolio_market_value
+    from ledgerlake.plans.snapshots import incremental_update
+
+    t = {n: read_table(spark, small, n) for n in ("holdings", "trade_ledger", "assets", "portfolios")}
+    store = new_work_dir(spark, "test_incremental")
+    got = {r.portfolio_id: (r.touched, r.total_value) for r in
+           incremental_update(spark, t["holdings"], t["trade_ledger"], t["assets"],
+                              t["portfolios"], store).collect()}
+    touched = {r.portfolio_id for r in P.touched_portfolios(
+        P.trade_outcomes(t["trade_ledger"], t["holdings"])).collect()}
+    live = {r.portfolio_id: r.total_value for r in portfolio_market_value(
+        t["portfolios"], P.apply_trades(t["holdings"], t["trade_ledger"]), t["assets"]).collect()}
+    stored = {r.portfolio_id: r.total_value for r in t["portfolios"].collect()}
+    assert got == {pid: (pid in touched, live[pid] if pid in touched else stored[pid])
+                   for pid in stored}
+    # A rerun finds every trade applied: nothing is touched, values stay.
+    again = incremental_update(spark, t["holdings"], t["trade_ledger"], t["assets"],
+                               t["portfolios"], store)
+    assert again.where(F.col("touched")).count() == 0
