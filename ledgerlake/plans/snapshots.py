@@ -248,3 +248,24 @@ def load_tables(spark: SparkSession, root: str, out: str | None = None) -> DataF
         rows.append((name, valid + bad, valid, bad))
     return spark.createDataFrame(
         rows, "table_name string, rows_read long, rows_valid long, rows_rejected long")
+
+
+APPEND_LEDGER_SQL = """
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+       COUNT(DISTINCT transaction_id) AS rows_stored
+FROM trade_ledger GROUP BY 1
+"""
+
+
+def _load_tables_sql() -> str:
+    parts = []
+    for name in ALL_TABLES:
+        required = " AND ".join(f"{f.name} IS NOT NULL" for f in SCHEMAS[name].fields
+                                if not f.nullable)
+        parts.append(f"SELECT '{name}' AS table_name, COUNT(*) AS rows_read, "
+                     f"COUNT(*) FILTER (WHERE {required}) AS rows_valid, "
+                     f"COUNT(*) FILTER (WHERE NOT ({required})) AS rows_rejected FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+LOAD_TABLES_SQL = _load_tables_sql()

@@ -15,7 +15,7 @@ import duckdb
 import pytest
 
 from ledgerlake.operators import integrity, reports, risk, valuation
-from ledgerlake.plans import maintenance, pages
+from ledgerlake.plans import maintenance, pages, snapshots
 from ledgerlake.plans import reports as jobs
 
 TABLES = ["users", "assets", "portfolios", "holdings", "trade_requests", "trade_ledger",
@@ -66,6 +66,8 @@ PAIRS = {
     "settlement_reconciliation": (maintenance.settlement_reconciliation,
                                   integrity.SETTLEMENT_RECONCILIATION_SQL),
     "compliance_alerts": (pages.compliance_alerts_job, pages.COMPLIANCE_ALERTS_SQL),
+    "append_ledger": (snapshots.append_ledger, snapshots.APPEND_LEDGER_SQL),
+    "load_tables": (snapshots.load_tables, snapshots.LOAD_TABLES_SQL),
 }
 
 
