@@ -21,6 +21,7 @@ from ledgerlake.schemas import CORE_TABLES
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.sqldump import read_sql_dump, write_sql_dump
 from ledgerlake.sources.tables import read_table, read_tables
+from ledgerlake.sources.writes import write_parquet_all
 
 AS_OF = datetime(2026, 1, 1)
 
@@ -72,8 +73,7 @@ def purge_orphan_portfolios(spark: SparkSession, root: str) -> DataFrame:
     orphans = tables["portfolios"].join(tables["users"].select("user_id"), "user_id", "left_anti")
     new, report = I.cascade_delete(tables, "portfolios", orphans.select("portfolio_id"))
     out = new_work_dir(spark, "cascade_delete")
-    for name, df in new.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    write_parquet_all({f"{out}/{name}": df for name, df in new.items()})
     return report
 
 
@@ -108,8 +108,7 @@ def settle_requests(spark: SparkSession, root: str) -> DataFrame:
                                  t["holdings"], t["trade_ledger"]), f"{out}/outcomes")
     tables = W.settlement_outputs(outcomes, t["request_decisions"], t["trade_requests"],
                                   t["trade_ledger"], t["audit_logs"])
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    write_parquet_all({f"{out}/{name}": df for name, df in tables.items()})
     return outcomes
 
 
@@ -156,8 +155,8 @@ def export_news_dump(spark: SparkSession, root: str) -> DataFrame:
     """market_news as INSERT lines, written as text files."""
     lines = write_sql_dump(read_table(spark, root, "market_news"), "market_news")
     out = new_work_dir(spark, "export_sql_dump")
-    return write_and_read(spark, lines, f"{out}/lines_parquet").transform(
-        lambda df: (df.write.mode("overwrite").text(f"{out}/market_news_sql"), df)[1])
+    lines.write.mode("overwrite").text(f"{out}/market_news_sql")
+    return spark.read.text(f"{out}/market_news_sql").withColumnRenamed("value", "line")
 
 
 def migrate_users(spark: SparkSession, root: str) -> DataFrame:
@@ -209,9 +208,10 @@ def migrate_legacy_dump(spark: SparkSession, root: str) -> DataFrame:
                "watchlist_items": items.drop(*strip)}
     rejects = {"users": r1, "holdings": r2, "trade_requests": r3, "trade_ledger": r4,
                "market_news": news["rejects"], "watchlist_items": r6}
-    written = {n: write_and_read(spark, df, f"{folder}/{n}") for n, df in outputs.items()}
-    M.union_rejects(list(rejects.values())).write.parquet(f"{folder}/rejected_tuples")
-    news["unknown_symbols"].write.parquet(f"{folder}/unknown_symbols")
+    write_parquet_all({**{f"{folder}/{n}": df for n, df in outputs.items()},
+                       f"{folder}/rejected_tuples": M.union_rejects(list(rejects.values())),
+                       f"{folder}/unknown_symbols": news["unknown_symbols"]})
+    written = {n: spark.read.parquet(f"{folder}/{n}") for n in outputs}
     violations = I.integrity_scan({k: v for k, v in written.items() if k in CORE_TABLES})
     violations.write.parquet(f"{folder}/violations")
     counts = [written[n].agg(F.count(F.lit(1)).alias("rows_written"))

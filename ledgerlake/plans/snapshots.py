@@ -22,6 +22,7 @@ from ledgerlake.operators.valuation import portfolio_market_value
 from ledgerlake.schemas import ALL_TABLES, SCHEMAS
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.tables import SchemaMismatch, read_table
+from ledgerlake.sources.writes import count_all, write_parquet_all
 
 AS_OF = datetime(2026, 1, 1)
 
@@ -222,6 +223,7 @@ def load_tables(spark: SparkSession, root: str, out: str | None = None) -> DataF
     """
     out = out or new_work_dir(spark, "load_tables")
     reports = []
+    outputs = {}
     for name in ALL_TABLES:
         try:
             df = read_table(spark, root, name, check=True)
@@ -231,21 +233,19 @@ def load_tables(spark: SparkSession, root: str, out: str | None = None) -> DataF
         required = [f.name for f in SCHEMAS[name].fields if not f.nullable]
         missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]))
         flagged = df.withColumn("_missing", missing)
-        flagged.where(F.size("_missing") == 0).drop("_missing") \
-            .write.mode("overwrite").parquet(f"{out}/tables/{name}")
-        (flagged.where(F.size("_missing") > 0)
-         .select(F.lit(name).alias("table_name"),
-                 F.concat(F.lit("NOT_NULL:"), F.array_join("_missing", ",")).alias("reason"),
-                 F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
-         .write.mode("overwrite").parquet(f"{out}/quarantine/{name}"))
+        outputs[f"{out}/tables/{name}"] = flagged.where(F.size("_missing") == 0).drop("_missing")
+        outputs[f"{out}/quarantine/{name}"] = (
+            flagged.where(F.size("_missing") > 0)
+            .select(F.lit(name).alias("table_name"),
+                    F.concat(F.lit("NOT_NULL:"), F.array_join("_missing", ",")).alias("reason"),
+                    F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row")))
         reports.append((name, True))
-    rows = []
-    for name, ok in reports:
-        if ok is None:
-            continue
-        valid = spark.read.parquet(f"{out}/tables/{name}").count()
-        bad = spark.read.parquet(f"{out}/quarantine/{name}").count()
-        rows.append((name, valid + bad, valid, bad))
+    write_parquet_all(outputs)
+    loaded = [name for name, ok in reports if ok]
+    counts = count_all({f"{kind}/{name}": spark.read.parquet(f"{out}/{kind}/{name}")
+                        for name in loaded for kind in ("tables", "quarantine")})
+    rows = [(name, counts[f"tables/{name}"] + counts[f"quarantine/{name}"],
+             counts[f"tables/{name}"], counts[f"quarantine/{name}"]) for name in loaded]
     return spark.createDataFrame(
         rows, "table_name string, rows_read long, rows_valid long, rows_rejected long")
 
