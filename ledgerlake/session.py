@@ -40,24 +40,28 @@ def build_session(master: str | None = None, app_name: str = "ledgerlake",
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, snapshots and stream state.
 
     Taken from ``spark.checkpoint.dir``. On a cluster that setting must name
     a shared file system; only a local-mode session without it gets a fresh
-    folder of its own.
+    folder of its own (kept for the life of the application).
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    conf_dir = (spark.sparkContext.getConf().get("spark.checkpoint.dir")
+                or spark.conf.get("spark.checkpoint.dir", None))
     if conf_dir:
         return conf_dir.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
-    local_dir = tempfile.mkdtemp(prefix="ledgerlake-")
-    spark.conf.set("spark.checkpoint.dir", local_dir)
-    spark.sparkContext.setCheckpointDir(os.path.join(local_dir, "rdd"))
-    return local_dir
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="ledgerlake-")
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_ROOTS[app], "rdd"))
+    return _LOCAL_ROOTS[app]
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
-from ledgerlake.session import build_session
+from ledgerlake.session import build_session, work_root
 
 
 @pytest.fixture(scope="session")
@@ -15,9 +14,7 @@ def spark():
     session = build_session("local[4]", app_name="ledgerlake-tests", shuffle_partitions=8,
                             extra={"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="ledgerlake-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
+    work_root(session)   # the configured checkpoint folder, or a local one when unset
     yield session
 
 
