@@ -80,3 +80,33 @@ def test_ingest_stores_each_transaction_once(spark):
     assert stored.count() == 300
     assert rows_of(stored, L.LEDGER_COLUMNS) == rows_of(led.dropDuplicates(["transaction_id"]),
                                                         L.LEDGER_COLUMNS)
+
+
+def test_request_queue_applies_decisions_that_arrive_first(spark):
+    from ledgerlake.streaming import requests as RQ
+
+    # Made-up users, requests and decisions.
+    users = spark.createDataFrame([(1, "admin", "a@x", "h", 1, None), (2, "bob", "b@x", "h", 2, None)],
+                                  SCHEMAS["users"])
+    t0 = datetime(2025, 12, 20)
+    req = [(1, 2, 10, 1, 1, D("5"), D("1.00"), 1, t0, None), (2, 2, 10, 1, 1, D("5"), D("1.00"), 1, t0, None),
+           (3, 2, 10, 1, 2, D("5"), D("1.00"), 1, t0, None), (4, 2, 10, 1, 1, D("5"), D("1.00"), 2, t0, t0),
+           (5, 2, 10, 1, 1, D("0"), D("1.00"), 1, t0, None)]
+    dec = [(1, 1, 1, "approve", t0), (2, 2, 2, "approve", t0), (3, 3, 1, "reject", t0),
+           (4, 5, 1, "approve", t0), (5, 1, 1, "reject", t0)]
+    requests = spark.createDataFrame(req, SCHEMAS["trade_requests"])
+    decisions = spark.createDataFrame(dec, SCHEMAS["request_decisions"])
+    work = new_work_dir(spark, "test_queue")
+
+    def run():
+        RQ.run_request_queue(spark, f"{work}/req", f"{work}/dec", users, f"{work}/sink", f"{work}/ckpt")
+
+    requests.where("request_id <> 3").coalesce(1).write.mode("append").parquet(f"{work}/req")
+    decisions.where("seq <= 3").coalesce(1).write.mode("append").parquet(f"{work}/dec")
+    run()
+    time.sleep(0.05)
+    requests.where("request_id = 3").coalesce(1).write.mode("append").parquet(f"{work}/req")
+    decisions.where("seq > 3").coalesce(1).write.mode("append").parquet(f"{work}/dec")
+    run()
+    queue = {r.request_id for r in RQ.pending_queue(spark, f"{work}/sink").collect()}
+    assert queue == {2, 5}
