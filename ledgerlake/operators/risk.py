@@ -34,16 +34,24 @@ def _concentration(rows: DataFrame, total: str, threshold: str) -> DataFrame:
 
 
 def concentration_risk(holdings: DataFrame, assets: DataFrame, portfolios: DataFrame,
-                       users: DataFrame, threshold: str = CONCENTRATION_THRESHOLD) -> DataFrame:
-    """Each position's share of its portfolio's market value.
+                       users: DataFrame, threshold: str = CONCENTRATION_THRESHOLD,
+                       basis: str = "live") -> DataFrame:
+    """Each position's share of its portfolio's value.
 
+    ``basis='live'`` divides by the portfolio's value at current prices
+    (rounded to cents); ``basis='stored'`` by its cached ``total_value``.
     CRITICAL strictly above ``threshold`` (a fraction), compared exactly;
-    a portfolio worth 0 gives a null share and STABLE. The per-portfolio
-    total is a window over at most one row per asset.
+    a portfolio worth 0 (or with no stored value) gives a null share and
+    STABLE. The per-portfolio total is a window over at most one row per
+    asset.
     """
-    w = Window.partitionBy("portfolio_id")
-    priced = (priced_holdings(holdings, assets)
-              .withColumn("_total", to_cents(F.sum("position_value").over(w))))
+    priced = priced_holdings(holdings, assets)
+    if basis == "stored":
+        priced = priced.join(portfolios.select("portfolio_id", F.col("total_value").alias("_total")),
+                             "portfolio_id")
+    else:
+        w = Window.partitionBy("portfolio_id")
+        priced = priced.withColumn("_total", to_cents(F.sum("position_value").over(w)))
     owners = (portfolios.select("portfolio_id", "user_id", F.col("name").alias("portfolio"))
               .join(users.select("user_id", "username"), "user_id"))
     return (_concentration(priced.join(owners, "portfolio_id"), "_total", threshold)

@@ -106,3 +106,10 @@ def test_threshold_boundaries(spark):
     stagnant = {r.portfolio_id for r in R.stagnant_portfolios(
         portfolios, users, ledger.where("transaction_id = 2"), AS_OF).collect()}
     assert stagnant == {1, 2}
+
+
+def test_concentration_against_stored_values(book):
+    p, u, h, a = book["portfolios"], book["users"], book["holdings"], book["assets"]
+    risk = {r.asset_id: (round(r.concentration_pct, 6), r.risk_profile)
+            for r in K.concentration_risk(h, a, p, u, basis="stored").collect()}
+    assert risk == {1: (0.59009, "CRITICAL"), 3: (0.56892, "CRITICAL")}

@@ -153,3 +153,17 @@ def test_ids_and_ranks(spark):
     assert ranks == {1: 1, 2: 1, 6: 1, 0: 4, 5: 4, 3: 6, 7: 7, 4: None}
     pos = row_positions(spark.range(1000).withColumn("id", F.col("id") * 7 + 3), "id", buckets=5)
     assert sorted((r.id, r.position) for r in pos.collect()) == [(i * 7 + 3, i + 1) for i in range(1000)]
+
+
+def test_strict_tickets_refuse_unknown_sides_and_foreign_portfolios(spark):
+    assets = frame(spark, "assets", [(1, "AAA.NS", "A", "Equity", D("12.50"), None)])
+    portfolios = frame(spark, "portfolios", [(10, 5, "Main", None), (11, 6, "Other", None)])
+    users = frame(spark, "users", [(5, "u", "u@x", "h", 2, None), (6, "v", "v@x", "h", 2, None)])
+    tickets = frame(spark, "order_tickets", [
+        (1, 5, 10, 1, "remove", None, "1", "1", T0), (2, 5, 10, 1, None, "HOLD", "1", "1", T0),
+        (3, 5, 11, 1, "add", None, "1", "1", T0), (4, 5, 10, 1, None, None, "1", "1", T0)])
+    lax = {r.seq: r.outcome for r in W.submit_requests(tickets, assets, portfolios, users).collect()}
+    strict = {r.seq: r.outcome
+              for r in W.submit_requests(tickets, assets, portfolios, users, strict=True).collect()}
+    assert lax == {1: "ACCEPTED", 2: "ACCEPTED", 3: "ACCEPTED", 4: "ACCEPTED"}
+    assert strict == {1: "ACCEPTED", 2: "REFUSED", 3: "REFUSED", 4: "REFUSED"}
