@@ -79,6 +79,32 @@ def check_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, out).distinct()
 
 
+def valid_rows(df: DataFrame, table: str) -> DataFrame:
+    """The rows of ``table`` that break none of its row rules."""
+    broken = [F.col(c).isNull() for c in not_null_columns(table)]
+    broken += [F.coalesce(~cond, F.lit(False)) for _, cond in _range_rules(table)]
+    broken += [F.coalesce(F.length(c) > n, F.lit(False))
+               for (t, c), n in MAX_LENGTHS.items() if t == table]
+    if not broken:
+        return df
+    return df.where(~reduce(lambda a, b: a | b, broken))
+
+
+def keep_first(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """One row per key value, the one with the smallest ``order``.
+
+    Rows with a null key are all kept: nulls never collide. The choice is a
+    ``min_by`` aggregate, combined on every partition before the shuffle,
+    so a key held by a great many rows costs one small record per partition.
+    """
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    others = [c for c in df.columns if c not in keys]
+    first = (df.where(present).groupBy(*keys)
+             .agg(F.min_by(F.struct(*others), F.col(order)).alias("_row"))
+             .select(*keys, "_row.*"))
+    return first.select(*df.columns).unionByName(df.where(~present))
+
+
 # Primary and unique keys, per table.
 UNIQUE_KEYS = [
     ("users", ["user_id"]), ("users", ["username"]), ("users", ["email"]),

@@ -118,3 +118,15 @@ def test_quantiles_are_notionals_of_the_right_rank(spark, small):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_valid_rows_and_first_of_each_key(spark):
+    t = planted(spark)
+    assert sorted(r.user_id for r in I.valid_rows(t["users"], "users").collect()) == [1]
+    led = t["trade_ledger"].unionByName(spark.createDataFrame(
+        [(9, None, 1, 1, 1, D("1"), D("1.00"), T0), (8, None, 1, 1, 1, D("1"), D("1.00"), T0)],
+        SCHEMAS["trade_ledger"]))
+    kept = I.keep_first(led, ["request_id"], "transaction_id")
+    assert sorted((r.request_id, r.transaction_id) for r in kept.collect()
+                  if r.request_id is not None) == [(1, 1), (7, 2)]
+    assert sorted(r.transaction_id for r in kept.collect() if r.request_id is None) == [8, 9]
