@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlake.schemas import ALL_TABLES, SCHEMAS
 
@@ -50,16 +49,3 @@ def distinct_ledger(ledger: DataFrame) -> DataFrame:
     partition however skewed portfolios or assets are.
     """
     return ledger.dropDuplicates(["transaction_id"])
-
-
-def lit_table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
-    """A small literal table, for lookup codes and parameters."""
-    return spark.createDataFrame(rows, ddl)
-
-
-def empty_like(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
-
-
-def with_nulls_as(df: DataFrame, column: str, value) -> DataFrame:
-    return df.withColumn(column, F.coalesce(F.col(column), F.lit(value)))
