@@ -40,6 +40,7 @@ def test_ticket_numbers_sides_and_prices(spark):
         (12, 5, 10, 1, "add", None, "0.00004", "7", T0),
         (13, 5, 10, 1, "add", None, None, "7", T0),
         (14, 5, 10, 1, "add", None, "\u30003\u3000", "\u00a02.5", T0),   # Unicode spaces
+        (15, 5, 10, 1, "add", None, "2.00004999999999", "1.00499999999999", T0),  # round once
     ])
     got = {r.seq: (r.outcome, r.type_id, r.quantity, r.requested_price)
            for r in W.submit_requests(tickets, assets, portfolios, users).collect()}
@@ -58,6 +59,7 @@ def test_ticket_numbers_sides_and_prices(spark):
         12: ("REFUSED", 1, None, None),
         13: ("BAD_NUMBER", 1, None, None),
         14: ("ACCEPTED", 1, D("3.0000"), D("2.50")),
+        15: ("ACCEPTED", 1, D("2.0000"), D("1.00")),
     }
 
 
