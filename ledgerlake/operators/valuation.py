@@ -109,23 +109,28 @@ def user_pnl(users: DataFrame, portfolios: DataFrame, holdings: DataFrame,
             .select("user_id", "n_holdings", "total_valuation", "total_cost", "total_pl", "perf_pct"))
 
 
-def user_performance(users: DataFrame, portfolios: DataFrame, holdings: DataFrame,
-                     assets: DataFrame) -> DataFrame:
-    """Sentiment by the sign of the gain, tier by the percentage return.
+def performance_labels(totals: DataFrame) -> DataFrame:
+    """Per-user totals (see ``user_totals``) with return, sentiment and tier.
 
     Tiers compare exactly: gain x 100 against threshold x cost, in decimals.
     """
-    pnl = user_totals(users, portfolios, holdings, assets)
     pl100 = F.col("total_pl") * 100
     cost = F.col("total_cost")
-    return pnl.select(
-        "user_id", _perf_pct().alias("perf_pct"),
+    return totals.select(
+        "*", _perf_pct().alias("perf_pct"),
         F.when(F.col("total_pl") > 0, "BULLISH").otherwise("BEARISH").alias("market_sentiment"),
         F.when((cost > 0) & (pl100 > cost * ALPHA_PCT), "ALPHA")
          .when((cost > 0) & (pl100 > cost * OUTPERFORM_PCT), "OUTPERFORMING")
          .otherwise("NOMINAL").alias("performance_status"))
 
 
+def user_performance(users: DataFrame, portfolios: DataFrame, holdings: DataFrame,
+                     assets: DataFrame) -> DataFrame:
+    """Sentiment by the sign of the gain, tier by the percentage return."""
+    return performance_labels(user_totals(users, portfolios, holdings, assets)).select(
+        "user_id", "perf_pct", "market_sentiment", "performance_status")
+
+
 def portfolio_value_stats(values: DataFrame) -> DataFrame:
     """Largest and mean of ``total_value`` (nulls as 0.00); nulls on no rows."""
     v = F.coalesce(F.col("total_value"), F.lit(0).cast("decimal(15,2)"))

@@ -41,8 +41,7 @@ def user_dashboard(users: DataFrame, portfolios: DataFrame, holdings: DataFrame,
     cost = (V.portfolio_cost_basis(portfolios, holdings).groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("n_portfolios"),
                  F.sum("cost_basis").cast("decimal(38,6)").alias("cost_basis")))
-    pnl = V.user_pnl(users, portfolios, holdings, assets)
-    labels = V.user_performance(users, portfolios, holdings, assets).drop("perf_pct")
+    pnl = V.performance_labels(V.user_totals(users, portfolios, holdings, assets))
     tops = _top_list(V.top_holdings(holdings, assets, portfolios), "user_id", "rank",
                      ["portfolio_id", "symbol", "value"], "top_holdings")
     reqs = _top_list(R.recent_requests(requests, assets), "user_id", "rank",
@@ -58,7 +57,7 @@ def user_dashboard(users: DataFrame, portfolios: DataFrame, holdings: DataFrame,
     zero = F.lit(0).cast("decimal(38,6)")
     return (users.select("user_id", "username", "email", role_name().alias("role_name"))
             .join(cost, "user_id", "left").join(pnl, "user_id", "left")
-            .join(labels, "user_id", "left").join(tops, "user_id", "left")
+            .join(tops, "user_id", "left")
             .join(reqs, "user_id", "left").join(trades, "user_id", "left")
             .withColumn("n_portfolios", F.coalesce("n_portfolios", F.lit(0)).cast("long"))
             .withColumn("cost_basis", F.coalesce("cost_basis", zero))
@@ -85,8 +84,11 @@ def admin_intel(users: DataFrame, portfolios: DataFrame, holdings: DataFrame, as
 
     Each section is a small bounded result (statistics, a top-k or a
     per-type or per-role aggregate) of an operator over whole tables, so
-    the union is small however large the tables are.
+    the union is small however large the tables are. The ledger is
+    de-duplicated once and shared by the ledger sections, so it is
+    shuffled once.
     """
+    trades = distinct_ledger(ledger)
     values = V.portfolio_market_value(portfolios, holdings, assets)
     stats = V.portfolio_value_stats(values)
     sections = [
@@ -99,7 +101,7 @@ def admin_intel(users: DataFrame, portfolios: DataFrame, holdings: DataFrame, as
                  F.col("total_value"), ["asset_type"]),
         _section(V.asset_popularity(assets, holdings).where(F.col("rank") <= 10), "popularity",
                  F.concat_ws(":", "symbol", "sentiment"), F.col("watch_count"), ["rank"]),
-        _section(R.high_value_trades(ledger, portfolios, users).limit(10), "large_trades",
+        _section(R.high_value_trades(trades, portfolios, users).limit(10), "large_trades",
                  F.concat_ws(" ", "username", "transaction_type"), F.col("notional"),
                  [F.col("transaction_date").desc_nulls_last(), F.col("transaction_id").desc()]),
         _section(K.leaderboard(portfolios, users, holdings, assets), "leaders",
@@ -107,9 +109,9 @@ def admin_intel(users: DataFrame, portfolios: DataFrame, holdings: DataFrame, as
         _section(R.above_mean_assets(assets), "above_mean_assets", F.col("symbol"),
                  F.col("current_price"), [F.col("current_price").desc(), "asset_id"]),
         _section(R.recent_audit(audit_logs), "audit", F.col("action"), F.lit(None), ["position"]),
-        _section(R.top_assets_by_volume(ledger, assets).where(F.col("rank") <= 10), "asset_volume",
+        _section(R.top_assets_by_volume(trades, assets).where(F.col("rank") <= 10), "asset_volume",
                  F.col("symbol"), F.col("vol"), ["rank"]),
-        _section(R.daily_volume(ledger), "daily_volume", F.col("day"), F.col("day_vol"),
+        _section(R.daily_volume(trades), "daily_volume", F.col("day"), F.col("day_vol"),
                  [F.col("day").desc()]),
         _section(R.stagnant_portfolios(portfolios, users, ledger, as_of)
                  .orderBy("portfolio_id").limit(20), "stagnant",
