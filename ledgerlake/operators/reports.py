@@ -165,9 +165,19 @@ def recent_transactions(ledger: DataFrame, portfolios: DataFrame, assets: DataFr
                        "transaction_date")
 
 
-def user_profiles(users: DataFrame) -> DataFrame:
-    """Users with a known role and its name; the password hash is left out."""
-    return users.where(valid_role()).select(
+def user_profiles(users: DataFrame, ids: list[int] | None = None,
+                  usernames: list[str] | None = None) -> DataFrame:
+    """Users with a known role and its name; the password hash is left out.
+
+    ``ids`` or ``usernames`` pick users; usernames compare ignoring case and
+    accents, as logins do.
+    """
+    picked = users.where(valid_role())
+    if ids is not None:
+        picked = picked.where(F.col("user_id").isin(list(ids)))
+    if usernames is not None:
+        picked = picked.where(ci_ai("username").isin([F.lit(u) for u in usernames]))
+    return picked.select(
         "user_id", "username", "email", role_name().alias("role_name"), "created_at")
 
 

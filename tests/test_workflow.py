@@ -169,3 +169,24 @@ def test_strict_tickets_refuse_unknown_sides_and_foreign_portfolios(spark):
               for r in W.submit_requests(tickets, assets, portfolios, users, strict=True).collect()}
     assert lax == {1: "ACCEPTED", 2: "ACCEPTED", 3: "ACCEPTED", 4: "ACCEPTED"}
     assert strict == {1: "ACCEPTED", 2: "REFUSED", 3: "REFUSED", 4: "REFUSED"}
+
+
+def test_settlement_with_a_positions_snapshot_equals_replay(spark, small):
+    from ledgerlake.operators.positions import apply_trades
+
+    t = {n: read_table(spark, small, n) for n in
+         ["request_decisions", "trade_requests", "users", "holdings", "trade_ledger"]}
+    args = (t["request_decisions"], t["trade_requests"], t["users"], t["holdings"], t["trade_ledger"])
+    snapshot = apply_trades(t["holdings"], t["trade_ledger"]).cache()
+    replayed = sorted(tuple(r) for r in W.settle_requests(*args).collect())
+    assert sorted(tuple(r) for r in W.settle_requests(*args, positions=snapshot).collect()) == replayed
+
+
+def test_profiles_by_id_or_login(spark):
+    from ledgerlake.operators.reports import user_profiles
+
+    # Made-up accounts for the test.
+    users = frame(spark, "users", [(1, "Zoë", "z@x", "h", 1, None), (2, "bob", "b@x", "h", 2, None),
+                                   (3, "eve", "e@x", "h", 9, None)])
+    assert [r.user_id for r in user_profiles(users, usernames=["ZOE"]).collect()] == [1]
+    assert [r.role_name for r in user_profiles(users, ids=[2, 3]).collect()] == ["user"]
