@@ -9,10 +9,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: exact decimal arithmetic under ANSI mode,
-# wall-clock timestamps in UTC, and adaptive execution so that shuffle
+# wall-clock timestamps in UTC, adaptive execution so that shuffle
 # partition counts, skewed join partitions and broadcast choices are
-# re-planned from runtime sizes.
+# re-planned from runtime sizes, and stream state kept in RocksDB (off the
+# JVM heap, snapshotted to the checkpoint) rather than in memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
