@@ -35,35 +35,40 @@ def _origin() -> F.Column:
 
 
 def high_value_trades(ledger: DataFrame, portfolios: DataFrame, users: DataFrame,
-                      threshold: int = HIGH_VALUE_THRESHOLD) -> DataFrame:
-    """Trades of either side whose notional is strictly above the threshold."""
+                      threshold: int = HIGH_VALUE_THRESHOLD, distinct: bool = False) -> DataFrame:
+    """Trades of either side whose notional is strictly above the threshold.
+
+    ``distinct=True`` declares the ledger free of repeated rows (as a
+    ledger store is), which saves the de-duplication shuffle; the same flag
+    exists on every ledger report.
+    """
     big = (ledger.where(valid_type())
            .withColumn("notional", notional())
            .where(F.col("notional") > F.lit(Decimal(threshold))))
     owners = (portfolios.select("portfolio_id", "user_id")
               .join(users.select("user_id", "username"), "user_id"))
-    return (distinct_ledger(big).join(owners, "portfolio_id")
+    return (distinct_ledger(big, distinct).join(owners, "portfolio_id")
             .select("transaction_id", "username", type_name().alias("transaction_type"),
                     "quantity", "price_per_unit", "notional", "transaction_date")
             .orderBy(*_newest_trades()))
 
 
-def top_assets_by_volume(ledger: DataFrame, assets: DataFrame) -> DataFrame:
+def top_assets_by_volume(ledger: DataFrame, assets: DataFrame, distinct: bool = False) -> DataFrame:
     """Gross notional per asset, buys and sells both adding, ranked."""
     trades = distinct_ledger(ledger.select("transaction_id", "asset_id",
-                                           notional().alias("notional")))
+                                           notional().alias("notional")), distinct)
     vol = trades.groupBy("asset_id").agg(F.sum("notional").cast("decimal(38,6)").alias("vol"))
     w = Window.orderBy(F.col("vol").desc(), "asset_id")   # at most one row per asset
     return (vol.join(assets.select("asset_id", "symbol"), "asset_id")
             .select("asset_id", "symbol", "vol", F.row_number().over(w).cast("int").alias("rank")))
 
 
-def daily_volume(ledger: DataFrame, n: int = 14) -> DataFrame:
+def daily_volume(ledger: DataFrame, n: int = 14, distinct: bool = False) -> DataFrame:
     """Gross notional on each of the n latest dates that have trades."""
     trades = distinct_ledger(
         ledger.where(F.col("transaction_date").isNotNull())
         .select("transaction_id", F.to_date("transaction_date").alias("day"),
-                notional().alias("notional")))
+                notional().alias("notional")), distinct)
     return (trades.groupBy("day").agg(F.sum("notional").cast("decimal(38,6)").alias("day_vol"))
             .orderBy(F.col("day").desc()).limit(n))
 
@@ -93,9 +98,10 @@ def _named_trades(ledger: DataFrame, portfolios: DataFrame, assets: DataFrame) -
             .withColumn("origin", _origin()))
 
 
-def ledger_detail(ledger: DataFrame, portfolios: DataFrame, assets: DataFrame) -> DataFrame:
+def ledger_detail(ledger: DataFrame, portfolios: DataFrame, assets: DataFrame,
+                  distinct: bool = False) -> DataFrame:
     """Every distinct trade with portfolio name, symbol, side and origin."""
-    return (_named_trades(distinct_ledger(ledger), portfolios, assets)
+    return (_named_trades(distinct_ledger(ledger, distinct), portfolios, assets)
             .select("transaction_id", "request_id", "portfolio_name", "symbol", "type_name",
                     "quantity", "price_per_unit", "transaction_date", "origin"))
 

@@ -35,14 +35,14 @@ def approx_active_portfolios_by_day(ledger: DataFrame, rsd: float = DISTINCT_RSD
 
 
 def notional_quantiles(ledger: DataFrame, assets: DataFrame,
-                       accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+                       accuracy: int = QUANTILE_ACCURACY, distinct: bool = False) -> DataFrame:
     """Approximate median and 99th percentile of trade notional per asset type.
 
     Types compare ignoring case and accents; the reported spelling is the
     group's smallest by code point. Returned values are notionals of the data.
     """
     trades = distinct_ledger(ledger.select("transaction_id", "asset_id",
-                                           notional().alias("notional")))
+                                           notional().alias("notional")), distinct)
     q = F.percentile_approx("notional", [0.5, 0.99], accuracy)
     return (trades.join(assets.select("asset_id", "asset_type"), "asset_id")
             .groupBy(ci_ai("asset_type").alias("_type"))

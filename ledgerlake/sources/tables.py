@@ -41,11 +41,25 @@ def read_tables(spark: SparkSession, root: str,
     return {n: read_table(spark, root, n) for n in (names or ALL_TABLES)}
 
 
-def distinct_ledger(ledger: DataFrame) -> DataFrame:
+def distinct_ledger(ledger: DataFrame, distinct: bool = False) -> DataFrame:
     """The ledger with repeated rows stored once.
 
     Repeated ledger rows are identical copies, so ``transaction_id`` alone
     identifies them. The shuffle is on a near-unique key, so it has no hot
-    partition however skewed portfolios or assets are.
+    partition however skewed portfolios or assets are. ``distinct=True``
+    declares the input already free of repeats (a ledger store read with
+    ``read_ledger_store``) and skips the shuffle.
     """
-    return ledger.dropDuplicates(["transaction_id"])
+    return ledger if distinct else ledger.dropDuplicates(["transaction_id"])
+
+
+LEDGER_COLUMNS = [f.name for f in SCHEMAS["trade_ledger"].fields]
+
+
+def read_ledger_store(spark: SparkSession, path: str) -> DataFrame:
+    """A ledger store (one row per transaction, partitioned by trade month).
+
+    Filters on ``month`` prune partitions; pass the result to ledger
+    reports with ``distinct=True``.
+    """
+    return spark.read.parquet(path).select(*LEDGER_COLUMNS, "month")

@@ -46,3 +46,20 @@ def test_scans_read_only_needed_columns(spark, small):
 def test_per_user_top_k_is_cut_before_the_shuffle(spark, small):
     for job in (reports.top_holdings, reports.recent_transactions):
         assert "WindowGroupLimit" in plan_of(job(spark, small))
+
+
+def test_a_ledger_store_needs_no_deduplication_shuffle(spark, small):
+    from ledgerlake.operators import reports as R
+    from ledgerlake.plans.snapshots import append_to_store
+    from ledgerlake.session import new_work_dir
+    from ledgerlake.sources.tables import read_ledger_store, read_table
+
+    store = new_work_dir(spark, "test_store")
+    append_to_store(spark, read_table(spark, small, "trade_ledger"), store)
+    stored = read_ledger_store(spark, store)
+    raw_plan = plan_of(R.daily_volume(read_table(spark, small, "trade_ledger")))
+    store_plan = plan_of(R.daily_volume(stored, distinct=True))
+    assert "hashpartitioning(transaction_id" in raw_plan
+    assert "hashpartitioning(transaction_id" not in store_plan
+    raw = sorted(tuple(r) for r in R.daily_volume(read_table(spark, small, "trade_ledger")).collect())
+    assert sorted(tuple(r) for r in R.daily_volume(stored, distinct=True).collect()) == raw
