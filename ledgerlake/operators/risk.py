@@ -105,15 +105,16 @@ def portfolio_rankings(portfolios: DataFrame, users: DataFrame, holdings: DataFr
                        assets: DataFrame) -> DataFrame:
     """Global RANK and per-owner DENSE_RANK of portfolios by market value.
 
-    The global rank is computed by counting over value buckets rather than a
-    single-partition window, so it scales with the number of portfolios.
+    Both ranks count over value buckets rather than ordering a whole
+    partition, so they scale with the number of portfolios, and an owner
+    with a great many portfolios is split across buckets too.
     """
     values = portfolio_values_with_owner(portfolios, holdings, assets, users)
     ranked = rank_desc(values, "total_value", "global_rank")
-    w_user = Window.partitionBy("user_id").orderBy(F.col("total_value").desc())
+    ranked = rank_desc(ranked, "total_value", "user_internal_rank", by=["user_id"], dense=True)
     return ranked.select(
         "portfolio_id", "username", F.col("name").alias("portfolio_name"), "total_value",
-        "global_rank", F.dense_rank().over(w_user).cast("int").alias("user_internal_rank"))
+        "global_rank", "user_internal_rank")
 
 
 def leaderboard(portfolios: DataFrame, users: DataFrame, holdings: DataFrame,

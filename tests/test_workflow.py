@@ -190,3 +190,19 @@ def test_profiles_by_id_or_login(spark):
                                    (3, "eve", "e@x", "h", 9, None)])
     assert [r.user_id for r in user_profiles(users, usernames=["ZOE"]).collect()] == [1]
     assert [r.role_name for r in user_profiles(users, ids=[2, 3]).collect()] == ["user"]
+
+
+def test_ranks_within_keys_match_sql_window_ranks(spark):
+    import random
+
+    rnd = random.Random(3)
+    # One key holds most rows, with many repeated values.
+    rows = [(k, rnd.choice([None] + list(range(40))) if k else rnd.randint(0, 400))
+            for k in [0] * 700 + [rnd.randint(1, 30) for _ in range(300)]]
+    df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(rows)], "id long, k long, v long")
+    ours = rank_desc(rank_desc(df, "v", "r"), "v", "d", by=["k"], dense=True, buckets=7)
+    want = df.selectExpr(
+        "id", "CASE WHEN v IS NULL THEN NULL ELSE rank() OVER (ORDER BY v DESC) END AS r",
+        "CASE WHEN v IS NULL THEN NULL ELSE dense_rank() OVER (PARTITION BY k ORDER BY v DESC) END AS d")
+    got = sorted((r.id, r.r, r.d) for r in ours.collect())
+    assert got == sorted((r.id, r.r, r.d) for r in want.collect())
