@@ -122,15 +122,21 @@ def ledger_page(ledger: DataFrame, portfolios: DataFrame, assets: DataFrame,
                     "quantity", "price_per_unit", "transaction_date", "origin"))
 
 
+def page_counts_of(df: DataFrame, per_page: int, key: str | None = None) -> DataFrame:
+    """Row count (distinct ``key`` values when given) and pages of ``per_page``."""
+    count = F.count_distinct(key) if key else F.count(F.lit(1))
+    return (df.agg(count.cast("long").alias("total"))
+            .select("total", F.floor((F.col("total") + per_page - 1) / per_page)
+                    .cast("long").alias("total_pages")))
+
+
 def page_counts(ledger: DataFrame, portfolios: DataFrame, assets: DataFrame,
                 per_page: int = 50) -> DataFrame:
     """Number of distinct ledger trades shown and the pages they fill."""
     trades = (ledger.where(valid_type()).select("transaction_id", "portfolio_id", "asset_id")
               .join(portfolios.select("portfolio_id"), "portfolio_id", "left_semi")
               .join(assets.select("asset_id"), "asset_id", "left_semi"))
-    total = trades.agg(F.count_distinct("transaction_id").alias("total"))
-    return total.select(F.col("total").cast("long"),
-                        ((F.col("total") + per_page - 1) / per_page).cast("long").alias("total_pages"))
+    return page_counts_of(trades, per_page, key="transaction_id")
 
 
 def pending_requests(requests: DataFrame, users: DataFrame, assets: DataFrame) -> DataFrame:

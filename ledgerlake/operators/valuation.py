@@ -64,6 +64,24 @@ def portfolio_market_value(portfolios: DataFrame, holdings: DataFrame,
                     F.coalesce("live_value", to_cents(F.lit(0))).alias("total_value")))
 
 
+def refresh_portfolio_values(portfolios: DataFrame, holdings: DataFrame, assets: DataFrame,
+                             changed: DataFrame) -> DataFrame:
+    """Revalue only the portfolios in ``changed``; the rest keep their cached value.
+
+    ``changed`` holds portfolio ids. Returns portfolio_id, touched and
+    total_value, where touched portfolios get their value at current prices
+    (0.00 when empty) and the others their stored total_value, null included.
+    """
+    flagged = changed.select("portfolio_id").distinct().withColumn("touched", F.lit(True))
+    live = (live_values(holdings.join(flagged.select("portfolio_id"), "portfolio_id", "left_semi"),
+                        assets))
+    return (portfolios.select("portfolio_id", "total_value")
+            .join(flagged, "portfolio_id", "left").join(live, "portfolio_id", "left")
+            .select("portfolio_id", F.coalesce("touched", F.lit(False)).alias("touched"),
+                    F.when(F.col("touched"), F.coalesce("live_value", to_cents(F.lit(0))))
+                     .otherwise(F.col("total_value")).alias("total_value")))
+
+
 def stale_portfolio_values(portfolios: DataFrame, holdings: DataFrame,
                            assets: DataFrame) -> DataFrame:
     """Portfolios whose cached value is missing or differs from the live one."""

@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 
 from ledgerlake.operators import positions as P
 from ledgerlake.operators.ranking import row_positions
-from ledgerlake.operators.valuation import portfolio_market_value
+from ledgerlake.operators.valuation import portfolio_market_value, refresh_portfolio_values
 from ledgerlake.schemas import ALL_TABLES, SCHEMAS
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.tables import SchemaMismatch, read_table
@@ -94,15 +94,8 @@ def incremental_update(spark: SparkSession, holdings: DataFrame, ledger: DataFra
     keys.where(F.col("quantity").isNotNull()).drop("touched") \
         .write.mode("overwrite").parquet(f"{store}/holdings/v={version}")
     final = spark.read.parquet(f"{store}/holdings/v={version}")
-    touched = (keys.where(F.col("touched")).select("portfolio_id").distinct()
-               .withColumn("touched", F.lit(True)))
-    live = portfolio_market_value(portfolios, final, assets).select(
-        "portfolio_id", F.col("total_value").alias("_live"))
-    values = (portfolios.select("portfolio_id", "total_value")
-              .join(touched, "portfolio_id", "left").join(live, "portfolio_id", "left")
-              .select("portfolio_id", F.coalesce("touched", F.lit(False)).alias("touched"),
-                      F.when(F.col("touched"), F.col("_live")).otherwise(F.col("total_value"))
-                      .alias("total_value")))
+    values = refresh_portfolio_values(portfolios, final, assets,
+                                      keys.where(F.col("touched")).select("portfolio_id"))
     values.write.mode("overwrite").parquet(f"{run}/portfolio_values")
     applied = [x for x in (ledger.agg(F.max("transaction_id")).first()[0],
                            mark["upto"] if mark else None) if x is not None]
