@@ -130,3 +130,20 @@ def test_valid_rows_and_first_of_each_key(spark):
     assert sorted((r.request_id, r.transaction_id) for r in kept.collect()
                   if r.request_id is not None) == [(1, 1), (7, 2)]
     assert sorted(r.transaction_id for r in kept.collect() if r.request_id is None) == [8, 9]
+
+
+def test_typed_read_refuses_a_file_with_other_types(spark):
+    from ledgerlake.session import new_work_dir
+    from ledgerlake.sources.tables import SchemaMismatch
+
+    root = new_work_dir(spark, "test_schema")
+    # role_id written as a string instead of an int.
+    spark.createDataFrame([(1, "a", "a@x", "h", "1", None)],
+                          "user_id long, username string, email string, password_hash string, "
+                          "role_id string, created_at timestamp_ntz") \
+        .write.parquet(f"{root}/users.parquet")
+    try:
+        read_table(spark, root, "users", check=True)
+    except SchemaMismatch:
+        return
+    raise AssertionError("a mismatched file was accepted")
