@@ -63,3 +63,15 @@ def test_a_ledger_store_needs_no_deduplication_shuffle(spark, small):
     assert "hashpartitioning(transaction_id" not in store_plan
     raw = sorted(tuple(r) for r in R.daily_volume(read_table(spark, small, "trade_ledger")).collect())
     assert sorted(tuple(r) for r in R.daily_volume(stored, distinct=True).collect()) == raw
+
+
+def test_command_line_lists_and_runs_jobs(spark, small, capsys):
+    from ledgerlake.__main__ import batch_jobs, main
+    from ledgerlake.session import new_work_dir
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "replay_holdings" in listed and len(listed) == len(batch_jobs())
+    out = new_work_dir(spark, "test_cli")
+    assert main(["users_by_role", small, out]) == 0
+    assert spark.read.parquet(out).count() == 2
