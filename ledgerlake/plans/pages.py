@@ -17,7 +17,7 @@ from ledgerlake.operators import risk as K
 from ledgerlake.operators import valuation as V
 from ledgerlake.operators.reports import HIGH_VALUE_THRESHOLD
 from ledgerlake.schemas import CORE_TABLES
-from ledgerlake.sources.tables import distinct_ledger, read_table, read_tables
+from ledgerlake.sources.tables import distinct_ledger, read_tables
 
 AS_OF = datetime(2026, 1, 1)
 
