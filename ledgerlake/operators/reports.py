@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.codes import role_name, status_name, type_name, valid_role, valid_status, valid_type
 from ledgerlake.functions.money import notional
 from ledgerlake.functions.text import ci_ai
+from ledgerlake.functions.times import at
 from ledgerlake.schemas import PENDING, USER_ROLE
 from ledgerlake.sources.tables import distinct_ledger
 
@@ -81,7 +82,7 @@ def stagnant_portfolios(portfolios: DataFrame, users: DataFrame, ledger: DataFra
     read; the anti join keeps never-traded portfolios.
     """
     since = as_of - timedelta(days=days)
-    active = (ledger.where(F.col("transaction_date") > F.lit(since).cast("timestamp_ntz"))
+    active = (ledger.where(F.col("transaction_date") > at(since))
               .select("portfolio_id").distinct())
     return (portfolios.select("portfolio_id", "user_id", F.col("name").alias("p_name"))
             .join(active, "portfolio_id", "left_anti")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import exceeds_fraction, notional, ratio, to_cents
 from ledgerlake.functions.text import ci_ai
+from ledgerlake.functions.times import at
 from ledgerlake.operators.ranking import rank_desc
 from ledgerlake.operators.valuation import portfolio_market_value, priced_holdings
 
@@ -71,7 +72,7 @@ def price_shock(assets: DataFrame, scenario: str, as_of: datetime) -> DataFrame:
     return (assets.withColumn("_new", shocked)
             .withColumn("last_updated",
                         F.when(F.col("_new") != F.col("current_price"),
-                               F.lit(as_of).cast("timestamp_ntz")).otherwise(F.col("last_updated")))
+                               at(as_of)).otherwise(F.col("last_updated")))
             .withColumn("current_price", F.col("_new")).drop("_new"))
 
 

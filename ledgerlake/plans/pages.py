@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.codes import role_name
 from ledgerlake.functions.money import notional, to_cents
+from ledgerlake.functions.times import at
 from ledgerlake.operators import reports as R
 from ledgerlake.operators import risk as K
 from ledgerlake.operators import valuation as V
@@ -146,7 +147,7 @@ def compliance_alerts(ledger: DataFrame, holdings: DataFrame, assets: DataFrame,
                            & (F.col("position_value") > F.col("_total") * F.lit(Decimal(threshold))))
                     .select(F.lit("CONCENTRATION").alias("alert_type"), "portfolio_id",
                             F.col("asset_id").alias("ref_id")))
-    active = (ledger.where(F.col("transaction_date") > F.lit(since).cast("timestamp_ntz"))
+    active = (ledger.where(F.col("transaction_date") > at(since))
               .select("portfolio_id").distinct())
     stagnant = (portfolios.select("portfolio_id").join(active, "portfolio_id", "left_anti")
                 .select(F.lit("STAGNANT").alias("alert_type"), "portfolio_id",
