@@ -75,3 +75,21 @@ def test_command_line_lists_and_runs_jobs(spark, small, capsys):
     out = new_work_dir(spark, "test_cli")
     assert main(["users_by_role", small, out]) == 0
     assert spark.read.parquet(out).count() == 2
+
+
+def test_appending_the_same_batch_twice_stores_each_transaction_once(spark, odd):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.plans.snapshots import append_to_store
+    from ledgerlake.session import new_work_dir
+    from ledgerlake.sources.tables import read_ledger_store, read_table
+
+    ledger = read_table(spark, odd, "trade_ledger")
+    store = new_work_dir(spark, "test_append")
+    append_to_store(spark, ledger, store)
+    first = read_ledger_store(spark, store).count()
+    append_to_store(spark, ledger, store)
+    stored = read_ledger_store(spark, store)
+    assert stored.count() == first == ledger.select("transaction_id").distinct().count()
+    assert stored.where(F.col("month").isNull()).count() == \
+        ledger.where(F.col("transaction_date").isNull()).select("transaction_id").distinct().count()
