@@ -199,3 +199,45 @@ def test_incremental_update_revalues_only_touched_portfolios(spark, small):
     again = incremental_update(spark, t["holdings"], t["trade_ledger"], t["assets"],
                                t["portfolios"], store)
     assert again.where(F.col("touched")).count() == 0
+
+
+def brute_force_outcomes(rows):
+    """Outcome and after-state of every distinct transaction, by a decimal loop."""
+    state, seen, out = {}, set(), {}
+    for tx, pid, aid, typ, q, p in sorted(rows, key=lambda r: r[0]):
+        if tx in seen:
+            continue
+        seen.add(tx)
+        k = (pid, aid)
+        if q is None or q <= 0 or typ not in (1, 2):
+            outcome = "SKIPPED"
+        elif typ == 1:
+            if k not in state:
+                state[k], outcome = (q, p), "OPENED"
+            else:
+                qq, a = state[k]
+                state[k] = (qq + q, ((qq * a + q * p) / (qq + q)).quantize(D("0.01"), ROUND_HALF_UP))
+                outcome = "ADDED"
+        elif k not in state:
+            outcome = "NO_POSITION"
+        elif q > state[k][0]:
+            outcome = "OVERSELL"
+        elif state[k][0] - q <= D("0.0001"):
+            del state[k]
+            outcome = "CLOSED"
+        else:
+            state[k], outcome = (state[k][0] - q, state[k][1]), "REDUCED"
+        after = state.get(k)
+        out[tx] = (pid, aid, outcome, after[0] if after else None, after[1] if after else None)
+    return out
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_outcomes_match_decimal_loop_on_the_tables(spark, data_root, dataset):
+    import os
+    led = read_table(spark, os.path.join(data_root, dataset), "trade_ledger")
+    rows = [(r.transaction_id, r.portfolio_id, r.asset_id, r.type_id, r.quantity, r.price_per_unit)
+            for r in led.collect()]
+    got = {r.transaction_id: (r.portfolio_id, r.asset_id, r.outcome, r.quantity_after, r.average_after)
+           for r in P.trade_outcomes(led).collect()}
+    assert got == brute_force_outcomes(rows)
