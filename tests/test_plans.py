@@ -93,3 +93,9 @@ def test_appending_the_same_batch_twice_stores_each_transaction_once(spark, odd)
     assert stored.count() == first == ledger.select("transaction_id").distinct().count()
     assert stored.where(F.col("month").isNull()).count() == \
         ledger.where(F.col("transaction_date").isNull()).select("transaction_id").distinct().count()
+
+
+def test_page_sections_reuse_shared_exchanges(spark, small):
+    df = pages.admin_intel_job(spark, small)
+    df.collect()
+    assert "ReusedExchange" in plan_of(df)   # the executed plan, after adaptive re-planning
