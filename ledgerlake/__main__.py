@@ -4,8 +4,8 @@
     python -m ledgerlake --list
 
 ROOT holds one Parquet file per table (``trade_ledger.parquet``, ...); the
-result is written to OUT as Parquet. Jobs that also write snapshots or
-quarantines put them under ``spark.checkpoint.dir``.
+result is written to OUT as Parquet, which must not exist yet. Jobs that
+also write snapshots or quarantines put them under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.print_usage(sys.stderr)
         return 2
     spark = build_session(args.master, shuffle_partitions=args.partitions)
-    jobs[args.job](spark, args.root).write.mode("overwrite").parquet(args.out)
+    jobs[args.job](spark, args.root).write.parquet(args.out)
     return 0
 
 

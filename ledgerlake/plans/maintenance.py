@@ -1,7 +1,8 @@
 """Integrity, workflow and migration jobs over a folder of tables.
 
 Jobs that produce tables write them under a fresh folder of the shared
-work root (``spark.checkpoint.dir``) and return their report frame; the
+work root (``spark.checkpoint.dir``), never over existing files, and return
+their report frame; the
 written outputs are read back from storage, so each step's lineage is cut
 and a lost executor recomputes from files, not from the start.
 """
@@ -29,7 +30,7 @@ AS_OF = datetime(2026, 1, 1)
 def write_and_read(spark: SparkSession, df: DataFrame, path: str,
                    partition_by: list[str] | None = None) -> DataFrame:
     """Write a frame as Parquet and return it read back from storage."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -155,7 +156,7 @@ def export_news_dump(spark: SparkSession, root: str) -> DataFrame:
     """market_news as INSERT lines, written as text files."""
     lines = write_sql_dump(read_table(spark, root, "market_news"), "market_news")
     out = new_work_dir(spark, "export_sql_dump")
-    lines.write.mode("overwrite").text(f"{out}/market_news_sql")
+    lines.write.text(f"{out}/market_news_sql")
     return spark.read.text(f"{out}/market_news_sql").withColumnRenamed("value", "line")
 
 

@@ -168,16 +168,14 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 def price_shock(spark: SparkSession, root: str) -> DataFrame:
     """Reprice assets under TECH_BOOM and write the repriced assets table."""
     out = f"{new_work_dir(spark, 'price_shock')}/assets"
-    K.price_shock(read_table(spark, root, "assets"), "TECH_BOOM", AS_OF) \
-        .write.mode("overwrite").parquet(out)
+    K.price_shock(read_table(spark, root, "assets"), "TECH_BOOM", AS_OF).write.parquet(out)
     return spark.read.parquet(out).select("asset_id", "current_price", "last_updated")
 
 
 def oracle_repricing(spark: SparkSession, root: str) -> DataFrame:
     """TECH_BOOM shock, written, then the concentration of every position at it."""
     out = f"{new_work_dir(spark, 'oracle_repricing')}/assets"
-    K.price_shock(read_table(spark, root, "assets"), "TECH_BOOM", AS_OF) \
-        .write.mode("overwrite").parquet(out)
+    K.price_shock(read_table(spark, root, "assets"), "TECH_BOOM", AS_OF).write.parquet(out)
     shocked = spark.read.parquet(out)
     return K.shocked_concentration(read_table(spark, root, "holdings"), shocked,
                                    read_table(spark, root, "portfolios"),

@@ -2,19 +2,19 @@
 idempotent ledger appends and typed loads.
 
 Parquet has no transactions, so every job derives its outputs from one
-materialised intermediate and writes them to fixed paths under a store
-folder; a rerun overwrites the same paths, and progress markers let a
-stopped run resume instead of starting over.
+materialised intermediate and writes them into a new run folder under the
+store; an append-only log of records says which run folder is current and
+how far a replay got. Nothing is overwritten or deleted: a rerun adds a
+newer snapshot, and a stopped run resumes from its last record.
 """
 
 from __future__ import annotations
 
-import json
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from ledgerlake.operators import positions as P
 from ledgerlake.operators.ranking import row_positions
@@ -22,28 +22,17 @@ from ledgerlake.operators.valuation import portfolio_market_value, refresh_portf
 from ledgerlake.schemas import ALL_TABLES, SCHEMAS
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.tables import SchemaMismatch, read_table
-from ledgerlake.sources.writes import count_all, write_parquet_all
+from ledgerlake.sources.writes import (append_record, count_all, has_data, read_records,
+                                       write_parquet_all)
 
 AS_OF = datetime(2026, 1, 1)
 
+_POSITIONS_DDL = ("portfolio_id long, asset_id long, quantity decimal(15,4), "
+                  "average_buy_price decimal(15,2)")
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
 
-
-def _write_marker(spark: SparkSession, path: str, payload: dict) -> None:
-    spark.createDataFrame([(json.dumps(payload),)], "value string") \
-        .coalesce(1).write.mode("overwrite").text(path)
-
-
-def _read_marker(spark: SparkSession, path: str) -> dict | None:
-    if not _exists(spark, path):
-        return None
-    return json.loads(spark.read.text(path).first()[0])
+def _run_id() -> str:
+    return uuid.uuid4().hex
 
 
 # End of day ----------------------------------------------------------------
@@ -52,16 +41,25 @@ def end_of_day(spark: SparkSession, ledger: DataFrame, assets: DataFrame,
                portfolios: DataFrame, store: str, as_of: datetime) -> DataFrame:
     """Rebuild positions from the whole ledger and value every portfolio.
 
-    Writes ``holdings`` and ``portfolio_values`` under ``as_of=<date>``;
-    a rerun for the same as_of replaces both.
+    Writes ``holdings`` and ``portfolio_values`` for ``as_of`` into a new
+    run folder and records it; a rerun for the same as_of records a newer
+    run, which ``read_snapshot`` then returns.
     """
-    tag = f"as_of={as_of:%Y-%m-%d}"
-    holdings = P.replay_holdings(ledger)
-    holdings.write.mode("overwrite").parquet(f"{store}/holdings/{tag}")
-    holdings = spark.read.parquet(f"{store}/holdings/{tag}")
-    values = portfolio_market_value(portfolios, holdings, assets)
-    values.write.mode("overwrite").parquet(f"{store}/portfolio_values/{tag}")
-    return spark.read.parquet(f"{store}/portfolio_values/{tag}")
+    run = f"{store}/as_of={as_of:%Y-%m-%d}/run={_run_id()}"
+    P.replay_holdings(ledger).write.parquet(f"{run}/holdings")
+    holdings = spark.read.parquet(f"{run}/holdings")
+    portfolio_market_value(portfolios, holdings, assets).write.parquet(f"{run}/portfolio_values")
+    append_record(spark, f"{store}/_log", {"as_of": f"{as_of:%Y-%m-%d}", "run": run})
+    return spark.read.parquet(f"{run}/portfolio_values")
+
+
+def read_snapshot(spark: SparkSession, store: str, as_of: datetime, table: str) -> DataFrame:
+    """The latest recorded end-of-day ``holdings`` or ``portfolio_values``."""
+    runs = [r["run"] for r in read_records(spark, f"{store}/_log")
+            if r["as_of"] == f"{as_of:%Y-%m-%d}"]
+    if not runs:
+        raise FileNotFoundError(f"no snapshot for {as_of:%Y-%m-%d} in {store}")
+    return spark.read.parquet(f"{runs[-1]}/{table}")
 
 
 def end_of_day_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -77,30 +75,32 @@ def incremental_update(spark: SparkSession, holdings: DataFrame, ledger: DataFra
                        assets: DataFrame, portfolios: DataFrame, store: str) -> DataFrame:
     """Upsert ledger trades into the holdings snapshot; revalue touched portfolios.
 
-    The store keeps the current holdings and the last applied
+    The store's log records each version's holdings and the last applied
     transaction_id. A rerun, or a restart after a stop, applies only trades
-    above that id to the stored snapshot, so nothing is applied twice.
+    above that id to the latest recorded holdings, so nothing is applied
+    twice; a run stopped before its record leaves only an unrecorded folder.
     """
-    mark = _read_marker(spark, f"{store}/applied")
+    log = read_records(spark, f"{store}/_log")
+    mark = log[-1] if log else None
     if mark is not None:
-        opening = spark.read.parquet(f"{store}/holdings/v={mark['version']}")
+        opening = spark.read.parquet(mark["holdings"])
         ledger = ledger.where(F.col("transaction_id") > F.lit(mark["upto"]))
         version = mark["version"] + 1
     else:
         opening, version = holdings, 1
-    run = f"{store}/runs/v={version}"
-    P.fold_ledger(ledger, opening, "final").write.mode("overwrite").parquet(f"{run}/final")
+    run = f"{store}/v={version}/run={_run_id()}"
+    P.fold_ledger(ledger, opening, "final").write.parquet(f"{run}/final")
     keys = spark.read.parquet(f"{run}/final")
-    keys.where(F.col("quantity").isNotNull()).drop("touched") \
-        .write.mode("overwrite").parquet(f"{store}/holdings/v={version}")
-    final = spark.read.parquet(f"{store}/holdings/v={version}")
-    values = refresh_portfolio_values(portfolios, final, assets,
-                                      keys.where(F.col("touched")).select("portfolio_id"))
-    values.write.mode("overwrite").parquet(f"{run}/portfolio_values")
+    keys.where(F.col("quantity").isNotNull()).drop("touched").write.parquet(f"{run}/holdings")
+    final = spark.read.parquet(f"{run}/holdings")
+    refresh_portfolio_values(portfolios, final, assets,
+                             keys.where(F.col("touched")).select("portfolio_id")) \
+        .write.parquet(f"{run}/portfolio_values")
     applied = [x for x in (ledger.agg(F.max("transaction_id")).first()[0],
                            mark["upto"] if mark else None) if x is not None]
-    _write_marker(spark, f"{store}/applied",
-                  {"version": version, "upto": max(applied) if applied else -(2 ** 63)})
+    append_record(spark, f"{store}/_log",
+                  {"version": version, "holdings": f"{run}/holdings",
+                   "upto": max(applied) if applied else -(2 ** 63)})
     return spark.read.parquet(f"{run}/portfolio_values")
 
 
@@ -135,16 +135,19 @@ def chunked_replay(spark: SparkSession, ledger: DataFrame, store: str, range_row
                    stop_after: int | None = None) -> DataFrame:
     """Replay the ledger range by range, checkpointing the state after each.
 
-    Range boundaries are fixed on the first run and kept in the store. A
-    restart continues after the last completed range; ``stop_after`` ends
-    the run early after that many ranges, as a stop would.
+    Range boundaries are fixed by the first run and logged in the store.
+    Each range's state goes to a new folder and is logged when complete; a
+    restart continues after the last logged range. ``stop_after`` ends the
+    run early after that many ranges, as a stop would.
     """
-    plan = _read_marker(spark, f"{store}/plan")
-    if plan is None:
-        plan = {"bounds": range_bounds(ledger, range_rows), "done": 0}
-        _write_marker(spark, f"{store}/plan", plan)
-    bounds = plan["bounds"]
-    done = (_read_marker(spark, f"{store}/progress") or {"done": 0})["done"]
+    plans = read_records(spark, f"{store}/_plan")
+    if not plans:
+        append_record(spark, f"{store}/_plan", {"bounds": range_bounds(ledger, range_rows)})
+        plans = read_records(spark, f"{store}/_plan")
+    bounds = plans[0]["bounds"]
+    progress = read_records(spark, f"{store}/_progress")
+    done = max((r["done"] for r in progress), default=0)
+    state_path = max(progress, key=lambda r: r["done"])["state"] if progress else None
     ran = 0
     for i in range(done, len(bounds)):
         if stop_after is not None and ran >= stop_after:
@@ -154,16 +157,14 @@ def chunked_replay(spark: SparkSession, ledger: DataFrame, store: str, range_row
         part = ledger.where(F.col("transaction_id") >= lo)
         if hi is not None:
             part = part.where(F.col("transaction_id") < hi)
-        state = spark.read.parquet(f"{store}/state/r={i - 1}") if i > 0 else None
-        P.fold_ledger(part, state, "positions").write.mode("overwrite") \
-            .parquet(f"{store}/state/r={i}")
-        _write_marker(spark, f"{store}/progress", {"done": i + 1})
+        state = spark.read.parquet(state_path) if state_path else None
+        state_path = f"{store}/state/r={i}/run={_run_id()}"
+        P.fold_ledger(part, state, "positions").write.parquet(state_path)
+        append_record(spark, f"{store}/_progress", {"done": i + 1, "state": state_path})
         ran += 1
-    final = (_read_marker(spark, f"{store}/progress") or {"done": 0})["done"]
-    if final == 0:
-        return spark.createDataFrame([], "portfolio_id long, asset_id long, "
-                                     "quantity decimal(15,4), average_buy_price decimal(15,2)")
-    return spark.read.parquet(f"{store}/state/r={final - 1}")
+    if state_path is None:
+        return spark.createDataFrame([], _POSITIONS_DDL)
+    return spark.read.parquet(state_path)
 
 
 def chunked_ledger_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +186,7 @@ def append_to_store(spark: SparkSession, batch: DataFrame, store: str) -> DataFr
     """
     batch = (batch.dropDuplicates(["transaction_id"])
              .withColumn("month", F.trunc("transaction_date", "month")))
-    if _exists(spark, store):
+    if has_data(spark, store):
         months = [r[0] for r in batch.select("month").distinct().collect()]
         stored = spark.read.parquet(store)
         known = stored.where(F.col("month").isin([m for m in months if m is not None])

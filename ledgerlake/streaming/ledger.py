@@ -1,8 +1,8 @@
 """Ledger streams: exactly-once ingest, large-trade alerts, daily volume.
 
 Each micro-batch is handled by ``foreachBatch`` with its batch id. Output
-is written to its own ``batch_id=N`` folder in overwrite mode, so a
-retried batch replaces exactly its own files. A batch
+is written once into its own ``batch_id=N`` folder: a retried batch whose
+output is already there writes nothing, and nothing is ever overwritten. A batch
 de-duplicates its rows and drops transactions that earlier batches already
 stored, reading only the trade months the batch touches; that keeps every
 transaction once across retries and restarts without unbounded stream
@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 
 from ledgerlake.functions.money import notional
 from ledgerlake.operators.reports import HIGH_VALUE_THRESHOLD
+from ledgerlake.sources.writes import has_data, write_once
 from ledgerlake.streaming.positions import read_ledger_stream
 
 LEDGER_COLUMNS = ["transaction_id", "request_id", "portfolio_id", "asset_id", "type_id",
@@ -40,7 +41,7 @@ def store_new_rows(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
     spark = batch.sparkSession
     rows = (batch.dropDuplicates(["transaction_id"])
             .withColumn("month", F.trunc("transaction_date", "month"))).persist()
-    stored = _stored(spark, store)
+    stored = _stored(spark, store) if has_data(spark, store) else None
     if stored is not None:
         months = [r[0] for r in rows.select("month").distinct().collect()]
         in_months = F.col("month").isin([m for m in months if m is not None])
@@ -48,9 +49,12 @@ def store_new_rows(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
             in_months = in_months | F.col("month").isNull()
         earlier = stored.where(in_months & (F.col("batch_id") < batch_id)).select("transaction_id")
         rows = rows.join(earlier, "transaction_id", "left_anti")
-    rows.write.mode("overwrite").partitionBy("month").parquet(f"{store}/batch_id={batch_id}")
+    target = f"{store}/batch_id={batch_id}"
+    write_once(rows, target, partition_by=["month"])
     rows.unpersist()
-    return spark.read.parquet(store).where(F.col("batch_id") == batch_id)
+    if has_data(spark, target):
+        return spark.read.parquet(target).drop("attempt")
+    return rows.limit(0)
 
 
 def _run(spark: SparkSession, source_dir: str, checkpoint: str, handler,
@@ -83,8 +87,8 @@ def run_high_value_alerts(spark: SparkSession, source_dir: str, sink: str, check
         if earlier is not None:
             big = big.join(earlier.where(F.col("batch_id") < batch_id).select("transaction_id"),
                            "transaction_id", "left_anti")
-        (big.select("transaction_id", "portfolio_id", "notional", "transaction_date")
-         .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"))
+        write_once(big.select("transaction_id", "portfolio_id", "notional", "transaction_date"),
+                   f"{sink}/batch_id={batch_id}")
 
     _run(spark, source_dir, checkpoint, handle, files_per_batch)
 
@@ -106,12 +110,12 @@ def run_daily_volume(spark: SparkSession, source_dir: str, store: str, sink: str
         deltas = (new.where(F.col("transaction_date").isNotNull())
                   .groupBy(F.to_date("transaction_date").alias("day"))
                   .agg(F.sum(notional()).alias("day_vol")))
-        deltas.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        write_once(deltas, f"{sink}/batch_id={batch_id}")
 
     _run(spark, source_dir, checkpoint, handle, files_per_batch)
 
 
 def daily_volume(spark: SparkSession, sink: str) -> DataFrame:
     """Current gross notional per day: the sum of all batches' deltas."""
-    return (spark.read.parquet(sink).groupBy("day")
+    return (spark.read.parquet(sink).drop("attempt").groupBy("day")
             .agg(F.sum("day_vol").cast("decimal(38,6)").alias("day_vol")))

@@ -8,9 +8,9 @@ applies its trades in transaction_id order; a trade whose id is not above
 the last one applied for its position is flagged and skipped, so a
 replayed file or a retried batch never applies twice.
 
-The sink is written once per micro-batch id, so a retried batch rewrites
-the same files: positions that changed, and the market value of every
-portfolio that was touched.
+The sink is written once per micro-batch id (a retried batch whose output
+is already there writes nothing): positions that changed, and the market
+value of every portfolio that was touched.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from ledgerlake.functions.money import (CENT_SCALE, QTY_SCALE, money_from_cents,
                                         qty_from_units, scaled_units, to_cents)
 from ledgerlake.operators.positions import CHANGING_OUTCOMES, step
 from ledgerlake.schemas import SCHEMAS
+from ledgerlake.sources.writes import write_once
 
 _STATE_SCHEMA = ("assets array<long>, qty array<long>, avg array<long>, "
                  "is_open array<boolean>, last_tx array<long>")
@@ -120,7 +121,7 @@ def run_position_stream(spark: SparkSession, source_dir: str, assets: DataFrame,
              .otherwise(F.lit(0).cast("decimal(15,4)")).alias("quantity"),
             F.when(F.col("is_open"), money_from_cents(F.col("a"))).alias("average_buy_price"),
             "changed", "stale_trades", "last_tx")
-        positions.write.mode("overwrite").parquet(f"{sink}/positions/batch_id={batch_id}")
+        write_once(positions, f"{sink}/positions/batch_id={batch_id}")
         touched = batch.where(F.col("changed")).select("portfolio_id").distinct()
         open_now = batch.where(F.col("is_open")).select(
             "portfolio_id", "asset_id", qty_from_units(F.col("q")).alias("quantity"))
@@ -129,7 +130,7 @@ def run_position_stream(spark: SparkSession, source_dir: str, assets: DataFrame,
                  .agg(to_cents(F.sum(notional("quantity", "current_price"))).alias("_v")))
         values = touched.join(worth, "portfolio_id", "left").select(
             "portfolio_id", F.coalesce("_v", to_cents(F.lit(0))).alias("total_value"))
-        values.write.mode("overwrite").parquet(f"{sink}/values/batch_id={batch_id}")
+        write_once(values, f"{sink}/values/batch_id={batch_id}")
         batch.unpersist()
 
     query = (position_updates(read_ledger_stream(spark, source_dir, files_per_batch))
@@ -140,7 +141,7 @@ def run_position_stream(spark: SparkSession, source_dir: str, assets: DataFrame,
 
 def latest_positions(spark: SparkSession, sink: str) -> DataFrame:
     """Each position's latest emitted state: open, or quantity 0 when closed."""
-    emitted = spark.read.parquet(f"{sink}/positions").where(F.col("changed"))
+    emitted = spark.read.parquet(f"{sink}/positions").drop("attempt").where(F.col("changed"))
     latest = (emitted.groupBy("portfolio_id", "asset_id")
               .agg(F.max_by(F.struct("quantity", "average_buy_price"), "batch_id").alias("_s")))
     return latest.select("portfolio_id", "asset_id", F.col("_s.quantity").alias("quantity"),
@@ -149,6 +150,6 @@ def latest_positions(spark: SparkSession, sink: str) -> DataFrame:
 
 def latest_values(spark: SparkSession, sink: str) -> DataFrame:
     """Each touched portfolio's value after the last batch that touched it."""
-    values = spark.read.parquet(f"{sink}/values")
+    values = spark.read.parquet(f"{sink}/values").drop("attempt")
     return (values.groupBy("portfolio_id")
             .agg(F.max_by("total_value", "batch_id").alias("total_value")))

@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ledgerlake.functions.money import (CENT_SCALE, QTY_SCALE, money_from_cents, qty_from_units,
                                         scaled_units)
 from ledgerlake.schemas import ADMIN_ROLE, APPROVED, PENDING, REJECTED, SCHEMAS
+from ledgerlake.sources.writes import write_once
 
 _EVENT_COLUMNS = ["request_id", "kind", "seq", "user_id", "portfolio_id", "asset_id", "type_id",
                   "q", "p", "status_id", "created_at", "action", "is_admin"]
@@ -101,7 +102,7 @@ def run_request_queue(spark: SparkSession, requests_dir: str, decisions_dir: str
                  .option("maxFilesPerTrigger", files_per_batch).parquet(decisions_dir))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        write_once(batch, f"{sink}/batch_id={batch_id}")
 
     query = (queue_updates(requests, decisions, users).writeStream.foreachBatch(write_batch)
              .outputMode("update").option("checkpointLocation", checkpoint)
@@ -111,7 +112,7 @@ def run_request_queue(spark: SparkSession, requests_dir: str, decisions_dir: str
 
 def pending_queue(spark: SparkSession, sink: str) -> DataFrame:
     """Requests whose latest state is pending."""
-    latest = (spark.read.parquet(sink).groupBy("request_id")
+    latest = (spark.read.parquet(sink).drop("attempt").groupBy("request_id")
               .agg(F.max_by(F.struct("*"), "batch_id").alias("_s")))
     return (latest.select("_s.*").where(F.col("in_queue"))
             .select("request_id", "user_id", "portfolio_id", "asset_id", "type_id",

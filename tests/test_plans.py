@@ -99,3 +99,28 @@ def test_page_sections_reuse_shared_exchanges(spark, small):
     df = pages.admin_intel_job(spark, small)
     df.collect()
     assert "ReusedExchange" in plan_of(df)   # the executed plan, after adaptive re-planning
+
+
+def test_writes_never_replace_earlier_output(spark, small):
+    from datetime import datetime
+
+    from ledgerlake.plans.snapshots import end_of_day, read_snapshot
+    from ledgerlake.session import new_work_dir
+    from ledgerlake.sources.tables import read_table
+    from ledgerlake.sources.writes import write_once
+
+    target = f"{new_work_dir(spark, 'test_once')}/batch_id=0"
+    assert write_once(spark.range(5), target) is True
+    assert write_once(spark.range(7), target) is False   # a retry finds the output there
+    assert spark.read.parquet(target).count() == 5
+
+    store = new_work_dir(spark, "test_eod")
+    t = {n: read_table(spark, small, n) for n in ("trade_ledger", "assets", "portfolios")}
+    day = datetime(2026, 1, 1)
+    end_of_day(spark, t["trade_ledger"], t["assets"], t["portfolios"], store, day)
+    end_of_day(spark, t["trade_ledger"].where("transaction_id < 0"), t["assets"],
+               t["portfolios"], store, day)
+    latest = read_snapshot(spark, store, day, "holdings")
+    assert latest.count() == 0                            # the rerun's (empty) snapshot is current
+    # The first run's snapshot is still there, next to the rerun's.
+    assert spark.read.parquet(f"{store}/as_of=2026-01-01/run=*/holdings").count() > 0
