@@ -206,3 +206,15 @@ def test_ranks_within_keys_match_sql_window_ranks(spark):
         "CASE WHEN v IS NULL THEN NULL ELSE dense_rank() OVER (PARTITION BY k ORDER BY v DESC) END AS d")
     got = sorted((r.id, r.r, r.d) for r in ours.collect())
     assert got == sorted((r.id, r.r, r.d) for r in want.collect())
+
+
+def test_register_users_with_colliding_existing_names(spark):
+    # Made-up accounts: two existing users already collide ignoring case.
+    users = frame(spark, "users", [(1, "Bob", "b1@x.test", "h", 2, None),
+                                   (2, "bob", "b2@x.test", "h", 2, None)])
+    portfolios = frame(spark, "portfolios", [])
+    applicants = spark.createDataFrame([(1, "BOB", "new@x.test", "h"), (2, "amy", "a@x.test", "h")],
+                                       "seq long, username string, email string, password_hash string")
+    out = W.register_users(users, portfolios, applicants, T0)
+    assert sorted((r.seq, r.reason) for r in out["rejects"].collect()) == [(1, "USERNAME_TAKEN")]
+    assert [r.username for r in out["users"].collect()] == ["amy"]
