@@ -241,3 +241,34 @@ def test_outcomes_match_decimal_loop_on_the_tables(spark, data_root, dataset):
     got = {r.transaction_id: (r.portfolio_id, r.asset_id, r.outcome, r.quantity_after, r.average_after)
            for r in P.trade_outcomes(led).collect()}
     assert got == brute_force_outcomes(rows)
+
+
+@pytest.mark.parametrize("stops", [[1, 1, 1], [2, 3], [4]], ids=["one-by-one", "two-then-three", "four"])
+def test_chunked_replay_survives_any_pattern_of_stops(spark, small, stops):
+    led = read_table(spark, small, "trade_ledger")
+    store = new_work_dir(spark, "test_chunked_pattern")
+    for n in stops:
+        chunked_replay(spark, led, store, 1000, stop_after=n)
+    resumed = chunked_replay(spark, led, store, 1000)
+    assert positions_of(resumed) == positions_of(P.replay_holdings(led))
+
+
+opening_row = st.tuples(st.integers(1, 3), st.integers(1, 4), st.integers(0, 30_000),
+                        st.integers(1, 100_000))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(trade, min_size=2, max_size=50), st.lists(opening_row, max_size=8),
+       st.integers(0, 50))
+def test_apply_in_any_two_ranges_equals_apply_once(spark, trades, opening, cut):
+    rows = [(i + 1, None, pid, aid, typ, D(q).scaleb(-2), D(p).scaleb(-2), None)
+            for i, (typ, pid, aid, q, p) in enumerate(trades)]
+    ledger_df = spark.createDataFrame(rows, SCHEMAS["trade_ledger"])
+    seen = {}
+    for pid, aid, q, a in opening:
+        seen.setdefault((pid, aid), (pid, aid, D(q).scaleb(-4), D(a).scaleb(-2)))
+    holdings = spark.createDataFrame(list(seen.values()), SCHEMAS["holdings"])
+    once = positions_of(P.apply_trades(holdings, ledger_df))
+    first = P.apply_trades(holdings, ledger_df.where(f"transaction_id <= {cut}"))
+    twice = positions_of(P.apply_trades(first, ledger_df.where(f"transaction_id > {cut}")))
+    assert once == twice
