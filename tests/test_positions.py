@@ -272,3 +272,15 @@ def test_apply_in_any_two_ranges_equals_apply_once(spark, trades, opening, cut):
     first = P.apply_trades(holdings, ledger_df.where(f"transaction_id <= {cut}"))
     twice = positions_of(P.apply_trades(first, ledger_df.where(f"transaction_id > {cut}")))
     assert once == twice
+
+
+def test_replay_ignores_transaction_dates(spark, small):
+    from pyspark.sql import functions as F
+
+    led = read_table(spark, small, "trade_ledger")
+    scrambled = led.withColumn(
+        "transaction_date",
+        F.when(F.col("transaction_id") % 3 == 0, F.lit(None).cast("timestamp_ntz"))
+         .otherwise(F.timestamp_seconds(F.pmod(F.xxhash64("transaction_id"), F.lit(10**9)))
+                    .cast("timestamp_ntz")))
+    assert positions_of(P.replay_holdings(scrambled)) == positions_of(P.replay_holdings(led))

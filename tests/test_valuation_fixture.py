@@ -113,3 +113,14 @@ def test_concentration_against_stored_values(book):
     risk = {r.asset_id: (round(r.concentration_pct, 6), r.risk_profile)
             for r in K.concentration_risk(h, a, p, u, basis="stored").collect()}
     assert risk == {1: (0.59009, "CRITICAL"), 3: (0.56892, "CRITICAL")}
+
+
+def test_symbol_patterns_ignore_case(spark):
+    # Made-up symbols in mixed case.
+    assets = spark.createDataFrame([(1, "ABC.NS", "A", "Equity", D("1.00"), None),
+                                    (2, "abd.ns", "B", "Equity", D("1.00"), None),
+                                    (3, "ABC.BO", "C", "Equity", D("1.00"), None),
+                                    (4, "XNS", "D", "Equity", D("1.00"), None)], SCHEMAS["assets"])
+    for pattern in ("%.NS", "%.ns", "%.Ns"):
+        assert sorted(r.asset_id for r in R.asset_universe(assets, pattern).collect()) == [1, 2]
+    assert sorted(r.asset_id for r in R.asset_universe(assets, "ab_.%").collect()) == [1, 2, 3]
