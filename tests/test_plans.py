@@ -124,3 +124,19 @@ def test_writes_never_replace_earlier_output(spark, small):
     assert latest.count() == 0                            # the rerun's (empty) snapshot is current
     # The first run's snapshot is still there, next to the rerun's.
     assert spark.read.parquet(f"{store}/as_of=2026-01-01/run=*/holdings").count() > 0
+
+
+def test_command_line_refuses_an_existing_output(spark, small):
+    from pyspark.errors import AnalysisException
+
+    from ledgerlake.__main__ import main
+    from ledgerlake.session import new_work_dir
+
+    out = new_work_dir(spark, "test_cli_twice")
+    assert main(["users_by_role", small, out]) == 0
+    try:
+        main(["users_by_role", small, out])
+    except AnalysisException:
+        assert spark.read.parquet(out).count() == 2   # the first result is untouched
+        return
+    raise AssertionError("an existing output was written over")
