@@ -1,0 +1,33 @@
+"""Connected components of a table of links, without gathering it anywhere."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlake.session import ensure_checkpoint_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """`(node, component)` for every node of `links(a, b)`; a component is named by its lowest node.
+
+    Each round every node hears the lowest name among its neighbours and then
+    takes over the name its own name has by now, which halves the distance
+    left to go. Rounds are checkpointed, so a lost executor costs one round.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    both = links.select("a", "b").union(links.select("b", "a")).where("a <> b").checkpoint()
+    names = both.groupBy("a").agg(F.min("b").alias("b")).select(
+        F.col("a").alias("node"), F.least("a", "b").alias("component")).checkpoint()
+    moved = 1
+    while moved:
+        heard = (both.join(names.withColumnRenamed("node", "b"), "b")
+                 .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("heard")))
+        nearer = names.join(heard, "node").select(
+            "node", F.col("component").alias("was"), F.least("component", "heard").alias("component"))
+        onward = names.select(F.col("node").alias("component"), F.col("component").alias("onward"))
+        names = nearer.join(onward, "component").select(
+            "node", "was", F.least("component", "onward").alias("component")).checkpoint()
+        moved = names.where("component <> was").count()
+        names = names.select("node", "component")
+    return names
