@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.decontamination import benchmark_quotes
 from ledgerlake.llm.license_scan import known_licenses, scan_licenses
+from ledgerlake.llm.line_dedup import repeated_lines
+from ledgerlake.llm.mixing import labelled_domains, mixing_rates
 from ledgerlake.llm.near_duplicates import near_duplicates
+from ledgerlake.llm.page_text import main_text
 from ledgerlake.llm.quality_classifier import classify_quality
+from ledgerlake.llm.quality_rules import judge
 from ledgerlake.llm.secret_scan import RULES, by_rules, listed, scan_versions
 from ledgerlake.llm.sharding import shard
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.tables import table_path
 
+# Shares of tokens that a training mixture should have.
+MIXTURE = {"clean": 0.95, "toxic": 0.04, "rough": 0.01}
+
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
@@ -64,3 +71,27 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     return found.select(F.col("path").alias("doc_id"), *counts,
                         F.sha2(listed(by_rules(F.col("found"), basic)), 256).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
+
+
+def document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every document that stand earlier in the corpus, equal or nearly so."""
+    return repeated_lines(read(spark, root, "documents"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text(read(spark, root, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Text counts of every document and whether the learnt quality rules keep it."""
+    judged, _ = judge(read(spark, root, "documents"), read(spark, root, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "n_exclamations")
+
+
+def document_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often to take every document for the corpus to meet `MIXTURE`."""
+    docs = read(spark, root, "documents").select("doc_id", "source", "text")
+    return mixing_rates(docs, labelled_domains(read(spark, root, "labels")), MIXTURE)

@@ -27,6 +27,7 @@ from ledgerlake.session import ensure_checkpoint_dir
 WORDS, THRESHOLD = 5, 0.8
 BANDS, ROWS = 20, 4          # finds a pair at the threshold with probability 0.99997
 SHINGLES_AT_ONCE = 300_000   # bounds the memory of a task
+BIN_CHARS = 8_000_000        # likewise, of tasks that compare groups
 
 
 def signatures(bags: list[np.ndarray], registers: int) -> np.ndarray:
@@ -130,30 +131,59 @@ def similar(pairs: DataFrame, texts: DataFrame, words: int, threshold: float) ->
             .where(F.col("similarity") >= threshold).select("a", "b", "similarity"))
 
 
-def shared_enough(texts: DataFrame, words: int, threshold: float) -> DataFrame:
-    """Ids of the texts that could still have a partner among `texts`.
+def linked_astray(near: DataFrame, words: int, threshold: float, bin_chars: int = BIN_CHARS) -> DataFrame:
+    """Links `(a, b)` between texts of different groups that met around one pivot.
 
-    A partner at `threshold` holds at least that share of a text's shingles,
-    so a text with fewer shingles found elsewhere has none.
+    `near(main, text_id, group, text)` holds the texts around each main group;
+    those outside of it are compared with all others. Each task gets a bin of
+    about `bin_chars` characters and finds overlaps through an index of the
+    bin's shingles, so no pairs are written out. A crowd larger than a bin is
+    cut into blocks, and every block of strays meets every block of texts. One
+    link is kept from a text to each other group.
     """
-    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    stray = F.col("group") != F.col("main")
+    crowds = near.groupBy("main").agg(F.sum(F.length("text")).alias("chars"),
+                                      F.sum(F.when(stray, F.length("text")).otherwise(0)).alias("stray_chars"))
+    crowds = crowds.withColumns({"blocks": F.ceil(F.col("chars") / bin_chars),
+                                 "stray_blocks": F.ceil(F.col("stray_chars") / bin_chars)})
+    volume = crowds.agg(F.sum(F.expr("chars * stray_blocks + stray_chars * blocks"))).first()[0] or 0
+    bins = volume // bin_chars + 1
+
+    def block(count: str):
+        return F.pmod(F.xxhash64("text_id"), F.greatest(F.col(count), F.lit(1)))
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col(count), F.lit(1)) - 1))
+
+    placed = near.join(crowds, "main")
+    texts = placed.select("main", F.lit(False).alias("stray"), block("blocks").alias("block"),
+                          every("stray_blocks").alias("stray_block"), "text_id", "group", "text")
+    strays = placed.where(stray).select("main", F.lit(True).alias("stray"), every("blocks").alias("block"),
+                                        block("stray_blocks").alias("stray_block"), "text_id", "group", "text")
+
+    def compare(bin_: pd.DataFrame) -> pd.DataFrame:
         hashes = WordHashes()
-        for batch in batches:
-            for start in range(0, len(batch), 200):
-                part = batch.iloc[start : start + 200]
-                bags = [numbered(shingles(hashes.of(text.split()), words)) for text in part["text"]]
-                sizes = [len(bag) for bag in bags]
-                yield pd.DataFrame({"text_id": np.repeat(part["text_id"].to_numpy(), sizes),
-                                    "size": np.repeat(sizes, sizes),
-                                    "shingle": np.concatenate(bags).view(np.int64)})
-
-    each = texts.mapInPandas(spread, "text_id binary, size long, shingle long")
-    # A shingle of one text alone has equal lowest and highest owners; only texts with many of those matter.
-    alone = (each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("text_id").alias("text_id"),
-                                         F.min("size").alias("size")).where("n = 1")
-             .groupBy("text_id").agg(F.count("*").alias("alone"), F.min("size").alias("size"))
-             .where(F.col("size") - F.col("alone") < threshold * F.col("size")))
-    return texts.select("text_id").join(alone, "text_id", "left_anti")
+        bin_ = bin_.drop_duplicates(["stray", "text_id"])
+        bags = [numbered(shingles(hashes.of(text.split()), words)) for text in bin_["text"]]
+        sizes, groups = np.array([len(bag) for bag in bags]), pd.factorize(bin_["group"])[0]
+        ids, is_stray = bin_["text_id"].to_numpy(), bin_["stray"].to_numpy()
+        still = np.flatnonzero(~is_stray)
+        values = np.concatenate([bags[k] for k in still]) if len(still) else np.zeros(0, np.uint64)
+        order = np.argsort(values, kind="stable")
+        values, owners = values[order], np.repeat(still, sizes[still])[order]
+        links = []
+        for k in np.flatnonzero(is_stray):
+            low, high = np.searchsorted(values, bags[k], "left"), np.searchsorted(values, bags[k], "right")
+            runs = high - low
+            hits = owners[np.repeat(high - np.cumsum(runs), runs) + np.arange(runs.sum())]
+            shared = np.bincount(hits, minlength=len(bags))
+            alike = np.flatnonzero((shared >= threshold * (sizes + sizes[k] - shared)) & (groups != groups[k]) & (shared > 0))
+            links += [(ids[k], ids[alike[first]]) for first in np.unique(groups[alike], return_index=True)[1]]
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    return (texts.union(strays)
+            .groupBy(F.pmod(F.xxhash64("main", "block", "stray_block"), F.lit(bins)).alias("bin"))
+            .applyInPandas(compare, "a binary, b binary"))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: float = THRESHOLD,
@@ -169,8 +199,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: float = THRE
 
     Copies become one text first. In each band every text is compared with
     the text of that band that has most copies. What is then still apart is
-    compared across the groups of its band, after the texts that cannot have
-    any partner are set aside; so no group is paired out in full.
+    compared across the groups around that text, through an index and without
+    writing out pairs.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     signed = sign(docs, words, bands, rows).checkpoint()
@@ -194,14 +224,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: float = THRE
 
     inside = named(named(members, "text_id", "group"), "pivot", "main")
     apart = inside.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    open_ = inside.join(apart.select("band"), "band").checkpoint()
-    able = shared_enough(texts.join(open_.select("text_id").distinct(), "text_id"), words, threshold)
-    open_ = open_.join(able, "text_id").select("band", "text_id", "group", "main").checkpoint()
-    astray = open_.where("group <> main").select("band", F.col("text_id").alias("a"), F.col("group").alias("from"))
-    across = (astray.join(open_.select("band", F.col("text_id").alias("b"), F.col("group").alias("to")),
-                          "band").where(F.col("from") != F.col("to"))
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = near.select("a", "b").union(similar(across, texts, words, threshold).select("a", "b"))
+    around = inside.join(apart, "band").select("main", "text_id", "group").distinct().join(texts, "text_id").checkpoint()
+    links = near.select("a", "b").union(linked_astray(around, words, threshold))
 
     classes = signed.join(connected_components(links).withColumnRenamed("node", "text_id"), "text_id", "left") \
         .select("doc_id", F.coalesce("component", "text_id").alias("class")).checkpoint()

@@ -103,11 +103,11 @@ def labelled_sample(labels: DataFrame, label: str, texts: int = TRAINING_TEXTS)
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str, texts: int = TRAINING_TEXTS,
-        fitted: Callable[[list], np.ndarray] | None = None) -> np.ndarray:
+        fitted: Callable[[list], np.ndarray] | None = None, features: type = Features) -> np.ndarray:
     """Learn weights for a 0/1 `label` of `labels` from the texts of `docs`.
 
     The model is fitted on a sample of at most `texts` labelled documents, so
-    one task can hold their features; only the weights reach the driver.
+    one task can hold their `features`; only the weights reach the driver.
     `fitted` turns the examples into weights and defaults to one binary model.
     Without a labelled text the weights are zero.
     """
@@ -115,9 +115,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, texts: int = TRAINING_TE
     fitted = fitted or (lambda examples: train(examples, size))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        features = Features()
+        extractor = features()
         for batch in batches:
-            found = [features.of(text) for text in batch["text"]]
+            found = [extractor.of(text) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"],
                                 "index": [index.astype(np.int32) for index, _ in found],
                                 "share": [values.astype(np.float32) for _, values in found]})
