@@ -77,7 +77,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
              .where(F.col("line").rlike(r"\S")))
     path = new_work_dir(spark, "lines")
     (lines.groupBy("line").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "line_no")).alias("first"))
-     .withColumn("id", F.monotonically_increasing_id()).write.parquet(path))
+     .withColumn("id", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path))
     distinct = spark.read.parquet(path)
 
     pairs = near_lines(distinct.select("id", "line"), max_edits, min_chars)
