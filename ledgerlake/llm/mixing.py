@@ -21,16 +21,30 @@ from ledgerlake.llm.words import WordHashes, mix
 from ledgerlake.session import ensure_checkpoint_dir
 
 
+class FoldedHashes(WordHashes):
+    """Hash of a word without case and closing punctuation, remembered by the word as written."""
+
+    def __init__(self):
+        super().__init__()
+        self.folded = WordHashes()
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= self.limit:
+            self.clear()
+        value = self[word] = self.folded[word.lower().strip(".,")]
+        return value
+
+
 class WordPresence:
     """Which words and word shapes a text has; one rare word can decide a domain."""
 
     def __init__(self, bits: int = BITS):
         self.mask = np.uint64((1 << bits) - 1)
-        self.words, self.shapes = WordHashes(), ShapeHashes()
+        self.words, self.shapes = FoldedHashes(), ShapeHashes()
 
     def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        distinct = sorted(set((text or "").split()))
-        words = np.unique(mix(self.words.of([word.lower().strip(".,") for word in distinct])) & self.mask)
+        distinct = list(set((text or "").split()))
+        words = np.unique(mix(self.words.of(distinct)) & self.mask)
         shapes, counts = np.unique(mix(self.shapes.of(distinct)) & self.mask, return_counts=True)
         index = np.concatenate([words, shapes]).astype(np.int64)
         return np.r_[0, index], np.r_[1.0, np.ones(len(words)), 3 * counts / max(1, len(distinct))]
