@@ -86,6 +86,11 @@ def incremental_update(spark: SparkSession, holdings: DataFrame, ledger: DataFra
         opening = spark.read.parquet(mark["holdings"])
         ledger = ledger.where(F.col("transaction_id") > F.lit(mark["upto"]))
         version = mark["version"] + 1
+        # Values of earlier runs stand until a later run touches their portfolio.
+        known = spark.read.parquet(mark["values"]).select("portfolio_id", F.lit(True).alias("_known"),
+                                                          F.col("total_value").alias("_value"))
+        portfolios = portfolios.join(known, "portfolio_id", "left").withColumn(
+            "total_value", F.when(F.col("_known"), F.col("_value")).otherwise(F.col("total_value"))).drop("_known", "_value")
     else:
         opening, version = holdings, 1
     run = f"{store}/v={version}/run={_run_id()}"
@@ -100,6 +105,7 @@ def incremental_update(spark: SparkSession, holdings: DataFrame, ledger: DataFra
                            mark["upto"] if mark else None) if x is not None]
     append_record(spark, f"{store}/_log",
                   {"version": version, "holdings": f"{run}/holdings",
+                   "values": f"{run}/portfolio_values",
                    "upto": max(applied) if applied else -(2 ** 63)})
     return spark.read.parquet(f"{run}/portfolio_values")
 

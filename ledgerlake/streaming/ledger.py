@@ -15,24 +15,16 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from ledgerlake.functions.money import notional
 from ledgerlake.operators.reports import HIGH_VALUE_THRESHOLD
-from ledgerlake.sources.writes import has_data, write_once
+from ledgerlake.sources.writes import read_finished, write_once
 from ledgerlake.streaming.positions import read_ledger_stream
 
 LEDGER_COLUMNS = ["transaction_id", "request_id", "portfolio_id", "asset_id", "type_id",
                   "quantity", "price_per_unit", "transaction_date"]
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def store_new_rows(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
     """Append this batch's unseen transactions to the month-partitioned store.
 
@@ -41,7 +33,7 @@ def store_new_rows(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
     spark = batch.sparkSession
     rows = (batch.dropDuplicates(["transaction_id"])
             .withColumn("month", F.trunc("transaction_date", "month"))).persist()
-    stored = _stored(spark, store) if has_data(spark, store) else None
+    stored = read_finished(spark, store)
     if stored is not None:
         months = [r[0] for r in rows.select("month").distinct().collect()]
         in_months = F.col("month").isin([m for m in months if m is not None])
@@ -52,9 +44,8 @@ def store_new_rows(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
     target = f"{store}/batch_id={batch_id}"
     write_once(rows, target, partition_by=["month"])
     rows.unpersist()
-    if has_data(spark, target):
-        return spark.read.parquet(target).drop("attempt")
-    return rows.limit(0)
+    stored = read_finished(spark, store)
+    return rows.limit(0) if stored is None else stored.where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 def _run(spark: SparkSession, source_dir: str, checkpoint: str, handler,
@@ -73,7 +64,7 @@ def run_ingest(spark: SparkSession, source_dir: str, store: str, checkpoint: str
 
 
 def stored_ledger(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select(*LEDGER_COLUMNS)
+    return read_finished(spark, store).select(*LEDGER_COLUMNS)
 
 
 def run_high_value_alerts(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
@@ -83,7 +74,7 @@ def run_high_value_alerts(spark: SparkSession, source_dir: str, sink: str, check
         big = (batch.withColumn("notional", notional())
                .where(F.col("notional") > F.lit(Decimal(threshold)))
                .dropDuplicates(["transaction_id"]))
-        earlier = _stored(spark, sink)
+        earlier = read_finished(spark, sink)
         if earlier is not None:
             big = big.join(earlier.where(F.col("batch_id") < batch_id).select("transaction_id"),
                            "transaction_id", "left_anti")
@@ -94,7 +85,7 @@ def run_high_value_alerts(spark: SparkSession, source_dir: str, sink: str, check
 
 
 def alerts(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select("transaction_id", "portfolio_id", "notional",
+    return read_finished(spark, sink).select("transaction_id", "portfolio_id", "notional",
                                            "transaction_date")
 
 
@@ -117,5 +108,5 @@ def run_daily_volume(spark: SparkSession, source_dir: str, store: str, sink: str
 
 def daily_volume(spark: SparkSession, sink: str) -> DataFrame:
     """Current gross notional per day: the sum of all batches' deltas."""
-    return (spark.read.parquet(sink).drop("attempt").groupBy("day")
+    return (read_finished(spark, sink).groupBy("day")
             .agg(F.sum("day_vol").cast("decimal(38,6)").alias("day_vol")))

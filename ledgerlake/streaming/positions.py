@@ -27,7 +27,7 @@ from ledgerlake.functions.money import (CENT_SCALE, QTY_SCALE, money_from_cents,
                                         qty_from_units, scaled_units, to_cents)
 from ledgerlake.operators.positions import CHANGING_OUTCOMES, step
 from ledgerlake.schemas import SCHEMAS
-from ledgerlake.sources.writes import write_once
+from ledgerlake.sources.writes import read_finished, write_once
 
 _STATE_SCHEMA = ("assets array<long>, qty array<long>, avg array<long>, "
                  "is_open array<boolean>, last_tx array<long>")
@@ -141,7 +141,7 @@ def run_position_stream(spark: SparkSession, source_dir: str, assets: DataFrame,
 
 def latest_positions(spark: SparkSession, sink: str) -> DataFrame:
     """Each position's latest emitted state: open, or quantity 0 when closed."""
-    emitted = spark.read.parquet(f"{sink}/positions").drop("attempt").where(F.col("changed"))
+    emitted = read_finished(spark, f"{sink}/positions").where(F.col("changed"))
     latest = (emitted.groupBy("portfolio_id", "asset_id")
               .agg(F.max_by(F.struct("quantity", "average_buy_price"), "batch_id").alias("_s")))
     return latest.select("portfolio_id", "asset_id", F.col("_s.quantity").alias("quantity"),
@@ -150,6 +150,6 @@ def latest_positions(spark: SparkSession, sink: str) -> DataFrame:
 
 def latest_values(spark: SparkSession, sink: str) -> DataFrame:
     """Each touched portfolio's value after the last batch that touched it."""
-    values = spark.read.parquet(f"{sink}/values").drop("attempt")
+    values = read_finished(spark, f"{sink}/values")
     return (values.groupBy("portfolio_id")
             .agg(F.max_by("total_value", "batch_id").alias("total_value")))

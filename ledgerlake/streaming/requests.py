@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ledgerlake.functions.money import (CENT_SCALE, QTY_SCALE, money_from_cents, qty_from_units,
                                         scaled_units)
 from ledgerlake.schemas import ADMIN_ROLE, APPROVED, PENDING, REJECTED, SCHEMAS
-from ledgerlake.sources.writes import write_once
+from ledgerlake.sources.writes import read_finished, write_once
 
 _EVENT_COLUMNS = ["request_id", "kind", "seq", "user_id", "portfolio_id", "asset_id", "type_id",
                   "q", "p", "status_id", "created_at", "action", "is_admin"]
@@ -76,7 +76,8 @@ def queue_updates(requests: DataFrame, decisions: DataFrame, users: DataFrame) -
     """Merge request and decision streams into per-request status updates."""
     admins = users.where(F.col("role_id") == ADMIN_ROLE).select(
         F.col("user_id").alias("admin_id"), F.lit(True).alias("_admin"))
-    none = {"long": F.lit(None).cast("long"), "int": F.lit(None).cast("int")}
+    # Zeros, as nulls would turn the other side's ids and amounts into floats.
+    none = {"long": F.lit(0).cast("long"), "int": F.lit(0)}
     req = requests.select(
         "request_id", F.lit(0).alias("kind"), none["long"].alias("seq"), "user_id",
         "portfolio_id", "asset_id", "type_id", scaled_units(F.col("quantity"), QTY_SCALE).alias("q"),
@@ -112,7 +113,7 @@ def run_request_queue(spark: SparkSession, requests_dir: str, decisions_dir: str
 
 def pending_queue(spark: SparkSession, sink: str) -> DataFrame:
     """Requests whose latest state is pending."""
-    latest = (spark.read.parquet(sink).drop("attempt").groupBy("request_id")
+    latest = (read_finished(spark, sink).groupBy("request_id")
               .agg(F.max_by(F.struct("*"), "batch_id").alias("_s")))
     return (latest.select("_s.*").where(F.col("in_queue"))
             .select("request_id", "user_id", "portfolio_id", "asset_id", "type_id",
