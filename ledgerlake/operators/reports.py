@@ -65,11 +65,14 @@ def top_assets_by_volume(ledger: DataFrame, assets: DataFrame, distinct: bool =
 
 
 def daily_volume(ledger: DataFrame, n: int = 14, distinct: bool = False) -> DataFrame:
-    """Gross notional on each of the n latest dates that have trades."""
-    trades = distinct_ledger(
-        ledger.where(F.col("transaction_date").isNotNull())
-        .select("transaction_id", F.to_date("transaction_date").alias("day"),
-                notional().alias("notional")), distinct)
+    """Gross notional on each of the n latest dates that have trades.
+
+    The dates are found first, so only their trades are shuffled.
+    """
+    dated = ledger.where(F.col("transaction_date").isNotNull()).withColumn("day", F.to_date("transaction_date"))
+    latest = dated.select("day").distinct().orderBy(F.col("day").desc()).limit(n)
+    trades = distinct_ledger(dated.select("transaction_id", "day", notional().alias("notional"))
+                             .join(latest, "day", "left_semi"), distinct)
     return (trades.groupBy("day").agg(F.sum("notional").cast("decimal(38,6)").alias("day_vol"))
             .orderBy(F.col("day").desc()).limit(n))
 
@@ -109,16 +112,20 @@ def ledger_detail(ledger: DataFrame, portfolios: DataFrame, assets: DataFrame,
 
 def ledger_page(ledger: DataFrame, portfolios: DataFrame, assets: DataFrame,
                 page: int = 1, per_page: int = 50) -> DataFrame:
-    """One page of the denormalised ledger, newest first."""
+    """One page of the denormalised ledger, newest first.
+
+    The keys down to the page's end are picked partition by partition,
+    whatever the page; details are joined to the page's own rows alone.
+    """
     first = (page - 1) * per_page
     last = page * per_page
     w = Window.orderBy(*_newest_trades())
-    head = (_named_trades(ledger, portfolios, assets)
-            .withColumn("_r", F.dense_rank().over(w))
-            .where(F.col("_r") <= last)
-            .dropDuplicates(["transaction_id"]))
-    return (head.withColumn("position", F.row_number().over(w).cast("long"))
-            .where(F.col("position") > first)
+    named = _named_trades(ledger, portfolios, assets)
+    keys = (named.select("transaction_id", "transaction_date").distinct()
+            .orderBy(*_newest_trades()).limit(last)
+            .withColumn("position", F.row_number().over(w).cast("long"))
+            .where(F.col("position") > first).select("transaction_id", "position"))
+    return (named.join(keys, "transaction_id").dropDuplicates(["transaction_id"]).orderBy("position")
             .select("position", "transaction_id", "portfolio_name", "symbol", "type_name",
                     "quantity", "price_per_unit", "transaction_date", "origin"))
 

@@ -203,6 +203,7 @@ def migrate_legacy_dump(spark: SparkSession, root: str) -> DataFrame:
     ledger, r4 = M.migrate_transactions(tuples)
     news = M.migrate_news(tuples, assets)
     items, r6 = M.pass_through(tuples, "watchlist_items")
+    passed, unknown = M.other_tables(tuples)
     outputs = {"users": users.drop(*strip), "holdings": holdings.drop(*strip),
                "trade_requests": requests.drop(*strip), "trade_ledger": ledger.drop(*strip),
                "market_news": news["market_news"], "market_news_assets": news["market_news_assets"],
@@ -210,7 +211,8 @@ def migrate_legacy_dump(spark: SparkSession, root: str) -> DataFrame:
     rejects = {"users": r1, "holdings": r2, "trade_requests": r3, "trade_ledger": r4,
                "market_news": news["rejects"], "watchlist_items": r6}
     write_parquet_all({**{f"{folder}/{n}": df for n, df in outputs.items()},
-                       f"{folder}/rejected_tuples": M.union_rejects(list(rejects.values())),
+                       f"{folder}/rejected_tuples": M.union_rejects([*rejects.values(), unknown]),
+                       f"{folder}/passed_on": passed,
                        f"{folder}/unknown_symbols": news["unknown_symbols"]})
     written = {n: spark.read.parquet(f"{folder}/{n}") for n in outputs}
     violations = I.integrity_scan({k: v for k, v in written.items() if k in CORE_TABLES})
@@ -220,8 +222,13 @@ def migrate_legacy_dump(spark: SparkSession, root: str) -> DataFrame:
     rej = [rejects[n].agg(F.count(F.lit(1)).alias("rows_rejected"))
            .select(F.lit(n).alias("table_name"), "rows_rejected") for n in rejects]
     report = M.union_rejects(counts).join(M.union_rejects(rej), "table_name", "left")
-    return report.select("table_name", "rows_written",
-                         F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected"))
+    report = report.select("table_name", "rows_written",
+                           F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected"))
+    none = F.lit(0).cast("long")
+    return (report.unionByName(passed.groupBy("table_name").agg(F.count("*").alias("rows_written"))
+                               .withColumn("rows_rejected", none))
+            .unionByName(unknown.groupBy("table_name").agg(F.count("*").alias("rows_rejected"))
+                         .withColumn("rows_written", none)))
 
 
 # Sketches ----------------------------------------------------------------
