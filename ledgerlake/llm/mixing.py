@@ -15,23 +15,26 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from ledgerlake.llm.quality_classifier import BITS, ShapeHashes, fit, probability, train
-from ledgerlake.llm.words import WordHashes, mix
+from ledgerlake.llm.quality_classifier import BITS, fit, probability, train, word_shape
+from ledgerlake.llm.words import WordHashes
 from ledgerlake.session import ensure_checkpoint_dir
 
 
-class FoldedHashes(WordHashes):
-    """Hash of a word without case and closing punctuation, remembered by the word as written."""
+class WordCodes(WordHashes):
+    """For every word as written: a hash of it without case and closing
+    punctuation in the low half, and one of its shape in the high half."""
 
-    def __init__(self):
+    def __init__(self, bits: int):
         super().__init__()
-        self.folded = WordHashes()
+        self.mask, self.by_shape = (1 << bits) - 1, WordHashes()
 
     def __missing__(self, word: str) -> int:
         if len(self) >= self.limit:
             self.clear()
-        value = self[word] = self.folded[word.lower().strip(".,")]
+        shape = self.by_shape["\0" + word_shape(word)] & self.mask
+        value = self[word] = xxh3_64_intdigest(word.lower().strip(".,")) & self.mask | shape << 32
         return value
 
 
@@ -39,15 +42,14 @@ class WordPresence:
     """Which words and word shapes a text has; one rare word can decide a domain."""
 
     def __init__(self, bits: int = BITS):
-        self.mask = np.uint64((1 << bits) - 1)
-        self.words, self.shapes = FoldedHashes(), ShapeHashes()
+        self.codes = WordCodes(bits)
 
     def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        distinct = list(set((text or "").split()))
-        words = np.unique(mix(self.words.of(distinct)) & self.mask)
-        shapes, counts = np.unique(mix(self.shapes.of(distinct)) & self.mask, return_counts=True)
-        index = np.concatenate([words, shapes]).astype(np.int64)
-        return np.r_[0, index], np.r_[1.0, np.ones(len(words)), 3 * counts / max(1, len(distinct))]
+        codes = self.codes.of(list(set((text or "").split())))
+        words = np.unique(codes & np.uint64(0xFFFFFFFF))
+        shapes, counts = np.unique(codes >> np.uint64(32), return_counts=True)
+        index = np.concatenate([[0], words.astype(np.int64), shapes.astype(np.int64)])
+        return index, np.concatenate([np.ones(1 + len(words)), 3 * counts / max(1, len(codes))])
 
 
 def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
