@@ -45,7 +45,10 @@ class WordPresence:
         self.codes = WordCodes(bits)
 
     def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        codes = self.codes.of(list(set((text or "").split())))
+        return self.of_words((text or "").split())
+
+    def of_words(self, split: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        codes = self.codes.of(list(set(split)))
         words = np.unique(codes & np.uint64(0xFFFFFFFF))
         shapes, counts = np.unique(codes >> np.uint64(32), return_counts=True)
         index = np.concatenate([[0], words.astype(np.int64), shapes.astype(np.int64)])
@@ -67,18 +70,19 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str])
                                      alpha=0.5, l1=0.02) for code in range(len(domains))])
 
     weights = fit(docs, taught, "code", fitted=one_each, features=WordPresence)
-    weights = np.resize(weights, len(domains) * size).reshape(len(domains), size)
+    weights = np.ascontiguousarray(np.resize(weights, len(domains) * size).reshape(len(domains), size).T)
 
     @F.pandas_udf("struct<tokens:long,posteriors:array<double>>")
     def belongs(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         features = WordPresence()
         for texts in batches:
-            shares = []
-            for text in texts:
-                index, values = features.of(text)
-                found = np.array([probability(margin) for margin in weights[:, index] @ values])
-                shares.append(found / found.sum())
-            yield pd.DataFrame({"tokens": [len((text or "").split()) for text in texts], "posteriors": shares})
+            tokens, margins = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(domains)))
+            for row, text in enumerate(texts):
+                split = (text or "").split()
+                index, values = features.of_words(split)
+                tokens[row], margins[row] = len(split), values @ weights[index]
+            found = probability(margins)
+            yield pd.DataFrame({"tokens": tokens, "posteriors": list(found / found.sum(axis=1, keepdims=True))})
 
     return docs.withColumn("_belongs", belongs("text")).withColumns(
         {"tokens": F.col("_belongs.tokens"), "posteriors": F.col("_belongs.posteriors")}).drop("_belongs")

@@ -91,8 +91,9 @@ def train(examples: Iterable[tuple[np.ndarray, np.ndarray, int]], size: int, pas
     return weights(np.arange(size)).astype(np.float32)
 
 
-def probability(margin: float) -> float:
-    return float(1 / (1 + np.exp(-np.clip(margin, -35, 35))))
+def probability(margin):
+    """The logistic function, of one margin or an array of them."""
+    return 1 / (1 + np.exp(-np.clip(margin, -35, 35)))
 
 
 def labelled_sample(labels: DataFrame, label: str, texts: int = TRAINING_TEXTS) -> DataFrame:
