@@ -244,12 +244,12 @@ def news_with_symbols(news: DataFrame, links: DataFrame, assets: DataFrame) -> D
                     .alias("related_asset_symbols")))
 
 
-def latest_news(news: DataFrame, n: int = 5) -> DataFrame:
-    """The n newest stories."""
+def latest_news(news: DataFrame, n: int = 5, more: tuple[str, ...] = ()) -> DataFrame:
+    """The n newest stories, with the columns of `news` named in `more`."""
     order = [F.col("published_at").desc_nulls_last(), F.col("news_id").desc()]
     return (news.orderBy(*order).limit(n)
             .select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
-                    "news_id", "headline", "source", "published_at"))
+                    "news_id", "headline", "source", "published_at", *more))
 
 
 def recent_audit(audit_logs: DataFrame, n: int = 20) -> DataFrame:

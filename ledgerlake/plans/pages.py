@@ -33,13 +33,23 @@ def _top_list(df: DataFrame, key: str, rank: str, fields: list[str], name: str)
 def user_dashboard(users: DataFrame, portfolios: DataFrame, holdings: DataFrame,
                    assets: DataFrame, news: DataFrame, links: DataFrame,
                    requests: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One dashboard row per user, built for all users at once.
-
-    Profile, portfolios at cost, unrealised totals and labels, the ten
-    largest positions, ten newest requests and trades, and the five newest
-    stories with their symbols. Every list is bounded by its n.
+    """The dashboards of all users at once: a row for each of a user's portfolios.
+
+    The row has the portfolio at cost with all its marked positions (one for
+    each asset at most), and of its owner the profile, unrealised totals and
+    labels, the ten largest positions, ten newest requests and trades, and the
+    five newest stories with their symbols. A user without a portfolio has one
+    row. A row for each user would gather all positions of an owner of most
+    portfolios in one task.
     """
-    cost = (V.portfolio_cost_basis(portfolios, holdings).groupBy("user_id")
+    by_portfolio = V.portfolio_cost_basis(portfolios, holdings)
+    marked = V.holding_metrics(holdings, assets, portfolios).groupBy("portfolio_id").agg(
+        F.array_sort(F.collect_list(F.struct("asset_id", "symbol", "quantity", "total_holding_value",
+                                             "pl_percentage"))).alias("positions"))
+    owned = by_portfolio.join(marked, "portfolio_id", "left").select(
+        "user_id", "portfolio_id", F.col("name").alias("portfolio_name"),
+        F.col("cost_basis").alias("portfolio_cost"), F.coalesce("positions", F.array()).alias("positions"))
+    cost = (by_portfolio.groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("n_portfolios"),
                  F.sum("cost_basis").cast("decimal(38,6)").alias("cost_basis")))
     pnl = V.performance_labels(V.user_totals(users, portfolios, holdings, assets))
@@ -50,8 +60,7 @@ def user_dashboard(users: DataFrame, portfolios: DataFrame, holdings: DataFrame,
     trades = _top_list(R.recent_transactions(ledger, portfolios, assets), "user_id", "rank",
                        ["transaction_id", "symbol", "transaction_type", "quantity",
                         "price_per_unit", "transaction_date"], "recent_trades")
-    stories = R.latest_news(R.news_with_symbols(news, links, assets)
-                            .select("news_id", "headline", "source", "published_at"))
+    stories = R.latest_news(R.news_with_symbols(news, links, assets), more=("related_asset_symbols",))
     headlines = [r.asDict() for r in stories.collect()]   # at most five rows
     news_col = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in h.items()]) for h in headlines]) \
         if headlines else F.array()
@@ -62,7 +71,8 @@ def user_dashboard(users: DataFrame, portfolios: DataFrame, holdings: DataFrame,
             .join(reqs, "user_id", "left").join(trades, "user_id", "left")
             .withColumn("n_portfolios", F.coalesce("n_portfolios", F.lit(0)).cast("long"))
             .withColumn("cost_basis", F.coalesce("cost_basis", zero))
-            .withColumn("latest_news", news_col))
+            .withColumn("latest_news", news_col)
+            .join(owned, "user_id", "left"))
 
 
 def user_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
@@ -167,12 +177,13 @@ def compliance_alerts_job(spark: SparkSession, root: str) -> DataFrame:
                              t["trade_requests"], AS_OF - timedelta(days=30))
 
 
-def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Temp views for every table and the two reporting views."""
+def register_views(tables: dict[str, DataFrame], text: str) -> None:
+    """Temp views for every table and, if `text` names it, the ranking view, which takes jobs to build."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    K.portfolio_rankings(tables["portfolios"], tables["users"], tables["holdings"],
-                         tables["assets"]).createOrReplaceTempView("portfolio_rankings")
+    if "portfolio_rankings" in text.lower():
+        K.portfolio_rankings(tables["portfolios"], tables["users"], tables["holdings"],
+                             tables["assets"]).createOrReplaceTempView("portfolio_rankings")
     K.concentration_risk(tables["holdings"], tables["assets"], tables["portfolios"],
                          tables["users"]).createOrReplaceTempView("concentration_risk")
 
@@ -180,7 +191,7 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
 def adhoc_sql(spark: SparkSession, tables: dict[str, DataFrame], text: str,
               args: dict | None = None) -> DataFrame:
     """Run a user's query (Spark SQL, named parameters) over tables and views."""
-    register_views(spark, tables)
+    register_views(tables, text)
     return spark.sql(text, args or {})
 
 

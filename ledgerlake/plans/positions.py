@@ -14,3 +14,8 @@ def replay_holdings(spark: SparkSession, root: str) -> DataFrame:
 
 def trade_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return P.trade_outcomes(read_table(spark, root, "trade_ledger"))
+
+
+def realized_pnl(spark: SparkSession, root: str) -> DataFrame:
+    """Realised profit of every position that the ledger reduced or closed."""
+    return P.realized_pnl(read_table(spark, root, "holdings"), read_table(spark, root, "trade_ledger"))

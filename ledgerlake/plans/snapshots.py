@@ -198,7 +198,8 @@ def append_to_store(spark: SparkSession, batch: DataFrame, store: str) -> DataFr
         known = stored.where(F.col("month").isin([m for m in months if m is not None])
                              | (F.col("month").isNull() if None in months else F.lit(False)))
         batch = batch.join(known.select("transaction_id"), "transaction_id", "left_anti")
-    batch.write.mode("append").partitionBy("month").parquet(store)
+    # Few files for each month, and a month with most trades still spreads over tasks.
+    batch.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(store)
     return batch
 
 
@@ -218,17 +219,20 @@ def load_tables(spark: SparkSession, root: str, out: str | None = None) -> DataF
     """Typed read of every table, NOT NULL validation, quarantine, write.
 
     A file whose columns or types differ from the declared schema is
-    refused whole. Valid rows are written unchanged; invalid rows go to a
-    quarantine table with their table and reason.
+    refused whole: its counts are null and its quarantine table tells why.
+    Valid rows are written unchanged; invalid rows go to a quarantine table
+    with their table and reason.
     """
     out = out or new_work_dir(spark, "load_tables")
-    reports = []
+    refused = set()
     outputs = {}
     for name in ALL_TABLES:
         try:
             df = read_table(spark, root, name, check=True)
-        except SchemaMismatch:
-            reports.append((name, None))
+        except SchemaMismatch as mismatch:
+            refused.add(name)
+            outputs[f"{out}/quarantine/{name}"] = spark.createDataFrame(
+                [(name, f"SCHEMA:{mismatch}", None)], "table_name string, reason string, row string")
             continue
         required = [f.name for f in SCHEMAS[name].fields if not f.nullable]
         missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]))
@@ -239,13 +243,13 @@ def load_tables(spark: SparkSession, root: str, out: str | None = None) -> DataF
             .select(F.lit(name).alias("table_name"),
                     F.concat(F.lit("NOT_NULL:"), F.array_join("_missing", ",")).alias("reason"),
                     F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row")))
-        reports.append((name, True))
     write_parquet_all(outputs)
-    loaded = [name for name, ok in reports if ok]
+    loaded = [name for name in ALL_TABLES if name not in refused]
     counts = count_all({f"{kind}/{name}": spark.read.parquet(f"{out}/{kind}/{name}")
                         for name in loaded for kind in ("tables", "quarantine")})
     rows = [(name, counts[f"tables/{name}"] + counts[f"quarantine/{name}"],
              counts[f"tables/{name}"], counts[f"quarantine/{name}"]) for name in loaded]
+    rows += [(name, None, None, None) for name in refused]
     return spark.createDataFrame(
         rows, "table_name string, rows_read long, rows_valid long, rows_rejected long")
 

@@ -42,7 +42,7 @@ def store_new_rows(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
         earlier = stored.where(in_months & (F.col("batch_id") < batch_id)).select("transaction_id")
         rows = rows.join(earlier, "transaction_id", "left_anti")
     target = f"{store}/batch_id={batch_id}"
-    write_once(rows, target, partition_by=["month"])
+    write_once(rows.hint("rebalance", "month"), target, partition_by=["month"])
     rows.unpersist()
     stored = read_finished(spark, store)
     return rows.limit(0) if stored is None else stored.where(F.col("batch_id") == batch_id).drop("batch_id")
@@ -73,13 +73,16 @@ def run_high_value_alerts(spark: SparkSession, source_dir: str, sink: str, check
     def handle(batch: DataFrame, batch_id: int) -> None:
         big = (batch.withColumn("notional", notional())
                .where(F.col("notional") > F.lit(Decimal(threshold)))
-               .dropDuplicates(["transaction_id"]))
+               .dropDuplicates(["transaction_id"])).persist()
         earlier = read_finished(spark, sink)
         if earlier is not None:
-            big = big.join(earlier.where(F.col("batch_id") < batch_id).select("transaction_id"),
-                           "transaction_id", "left_anti")
+            # Ids rise over time, so the batch's range skips the files of most earlier alerts.
+            low, high = big.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+            known = earlier.where((F.col("batch_id") < batch_id) & F.col("transaction_id").between(low, high))
+            big = big.join(known.select("transaction_id"), "transaction_id", "left_anti")
         write_once(big.select("transaction_id", "portfolio_id", "notional", "transaction_date"),
                    f"{sink}/batch_id={batch_id}")
+        big.unpersist()
 
     _run(spark, source_dir, checkpoint, handle, files_per_batch)
 

@@ -33,7 +33,17 @@ def test_dashboard_lists_equal_their_reports(spark, odd):
     board = pages.user_dashboard(t["users"], t["portfolios"], t["holdings"], t["assets"],
                                  t["market_news"], t["market_news_assets"], t["trade_requests"],
                                  t["trade_ledger"]).collect()
-    assert len(board) == t["users"].count()
+    portfolios = t["portfolios"].join(t["users"], "user_id", "left_semi")   # others are on nobody's dashboard
+    owned = {(r.portfolio_id, r.name): r.cost_basis
+             for r in V.portfolio_cost_basis(portfolios, t["holdings"]).collect()}
+    assert {(r.portfolio_id, r.portfolio_name): r.portfolio_cost for r in board if r.portfolio_id is not None} == owned
+    marked = sorted((r.portfolio_id, r.asset_id, r.total_holding_value)
+                    for r in V.holding_metrics(t["holdings"], t["assets"], portfolios).collect())
+    assert sorted((r.portfolio_id, p.asset_id, p.total_holding_value) for r in board for p in r.positions or []) == marked
+    symbols = {r.news_id: r.related_asset_symbols for r in
+               R.news_with_symbols(t["market_news"], t["market_news_assets"], t["assets"]).collect()}
+    assert all(symbols[story.news_id] == story.related_asset_symbols for story in board[0].latest_news)
+    assert {r.user_id for r in board} == {r.user_id for r in t["users"].collect()}
     tops = {}
     for r in V.top_holdings(t["holdings"], t["assets"], t["portfolios"]).collect():
         tops.setdefault(r.user_id, []).append((r.rank, r.portfolio_id, r.symbol, r.value))
@@ -48,3 +58,10 @@ def test_dashboard_lists_equal_their_reports(spark, odd):
             sorted(trades.get(row.user_id, []))
         assert row.total_pl == pnl[row.user_id]
         assert len(row.latest_news) == min(5, t["market_news"].count())
+
+
+def test_adhoc_query_equals_its_operators(spark, small):
+    found = {r.risk_profile: r.positions for r in pages.adhoc_sql_job(spark, small).collect()}
+    t = read_tables(spark, small, TABLES)
+    risky = K.concentration_risk(t["holdings"], t["assets"], t["portfolios"], t["users"])
+    assert found and found == {r.risk_profile: r["count"] for r in risky.groupBy("risk_profile").count().collect()}

@@ -8,7 +8,9 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from ledgerlake.plans import pages, reports
+from ledgerlake.plans import pages, reports, snapshots
+from ledgerlake.schemas import ALL_TABLES
+from ledgerlake.sources.tables import read_table, table_path
 
 BATCH_JOBS = [reports.holding_metrics, reports.concentration_risk, reports.portfolio_rankings,
               reports.high_value_trades, reports.top_assets_by_volume, reports.daily_volume,
@@ -140,3 +142,20 @@ def test_command_line_refuses_an_existing_output(spark, small):
         assert spark.read.parquet(out).count() == 2   # the first result is untouched
         return
     raise AssertionError("an existing output was written over")
+
+
+def test_load_reports_refused_tables(spark, small, tmp_path):
+    for name in ALL_TABLES:
+        table = spark.read.parquet(table_path(small, name)).limit(5)
+        (table.withColumnRenamed("symbol", "ticker") if name == "assets" else table).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    report = {r.table_name: r for r in snapshots.load_tables(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()}
+    assert set(report) == set(ALL_TABLES) and report["assets"].rows_read is None and report["users"].rows_read == 5
+    refused = spark.read.parquet(f"{tmp_path}/out/quarantine/assets").collect()
+    assert len(refused) == 1 and refused[0].reason.startswith("SCHEMA:")
+
+
+def test_store_has_few_files_for_each_month(spark, small, tmp_path):
+    ledger = read_table(spark, small, "trade_ledger").repartition(32)
+    snapshots.append_to_store(spark, ledger, f"{tmp_path}/store")
+    for month in (tmp_path / "store").glob("month=*"):
+        assert len(list(month.glob("*.parquet"))) <= 2

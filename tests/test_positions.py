@@ -284,3 +284,32 @@ def test_replay_ignores_transaction_dates(spark, small):
          .otherwise(F.timestamp_seconds(F.pmod(F.xxhash64("transaction_id"), F.lit(10**9)))
                     .cast("timestamp_ntz")))
     assert positions_of(P.replay_holdings(scrambled)) == positions_of(P.replay_holdings(led))
+
+
+def test_realized_pnl_equals_a_plain_loop(spark, odd):
+    from decimal import ROUND_HALF_UP
+
+    from ledgerlake.plans.positions import realized_pnl
+    from ledgerlake.sources.tables import read_table
+
+    held = {(r.portfolio_id, r.asset_id): (r.quantity, r.average_buy_price)
+            for r in read_table(spark, odd, "holdings").collect()}
+    trades = {r.transaction_id: r for r in read_table(spark, odd, "trade_ledger").collect()}
+    sales = {}
+    for _, r in sorted(trades.items()):
+        key, q, p = (r.portfolio_id, r.asset_id), r.quantity, r.price_per_unit
+        have, paid = held.get(key, (None, None))
+        if q <= 0 or r.type_id not in (1, 2):
+            continue
+        if r.type_id == 1:
+            held[key] = (q, p) if have is None else (
+                have + q, ((have * paid + q * p) / (have + q)).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        elif have is not None and q <= have:
+            n, sold, proceeds, cost = sales.get(key, (0, 0, 0, 0))
+            sales[key] = n + 1, sold + q, proceeds + q * p, cost + q * paid
+            held[key] = (have - q, paid)
+            if have - q <= Decimal("0.0001"):
+                del held[key]
+    found = {(r.portfolio_id, r.asset_id): tuple(r)[2:] for r in realized_pnl(spark, odd).collect()}
+    assert found and found == {key: (n, sold, proceeds, cost, proceeds - cost, held.get(key, (0,))[0])
+                               for key, (n, sold, proceeds, cost) in sales.items()}
