@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
@@ -73,25 +73,26 @@ def band_keys(points: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def sign(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
-    """`(doc_id, text_id, bands)`: texts with the same words in order share a text_id."""
+    """`(doc_id, _text_key, text_id, bands)`: texts with the same words in order share a text_id."""
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
 
-        def flush(ids, bags, keys):
+        def flush(rows_, bags, keys):
             filled = [k for k, bag in enumerate(bags) if len(bag)]
             found: list = [[]] * len(bags)
             if filled:
                 rows_of = band_keys(signatures([bags[k] for k in filled], bands * rows), bands, rows)
                 for k, row in zip(filled, rows_of, strict=True):
                     found[k] = row
-            return pd.DataFrame({"doc_id": pd.array(ids, "Int64"), "text_id": keys, "bands": found})
+            ids, text_keys = zip(*rows_, strict=True)
+            return pd.DataFrame({"doc_id": pd.array(ids, "Int64"), "_text_key": text_keys, "text_id": keys, "bands": found})
 
         for batch in batches:
             ids, bags, keys, held = [], [], [], 0
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
+            for doc_id, text_key, text in zip(batch["doc_id"].astype("Int64"), batch["_text_key"], batch["text"], strict=True):
                 split = (text or "").split()
                 bag = shingles(hashes.of(split), words)
-                ids.append(doc_id)
+                ids.append((doc_id, _text_key))
                 bags.append(bag)
                 keys.append(hash_text(split))
                 held += len(bag)
@@ -101,8 +102,18 @@ def sign(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
             if ids:
                 yield flush(ids, bags, keys)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        signed, "doc_id long, text_id binary, bands array<long>")
+    return keyed(docs).select("doc_id", "_text_key", "text").mapInPandas(
+        signed, "doc_id long, _text_key long, text_id binary, bands array<long>")
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """`docs` with `_text_key`; an id may repeat with another text, so only both together name a text."""
+    return docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "_text_key": F.xxhash64("text")})
+
+
+def same_row(left: DataFrame, right: DataFrame) -> Column:
+    """Rows of two tables with the same doc_id, or none, and the same _text_key."""
+    return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["_text_key"] == right["_text_key"])
 
 
 def hash_text(words: list[str]) -> bytes:
@@ -186,16 +197,8 @@ def linked_astray(near: DataFrame, words: int, threshold: float, bin_chars: int
             .applyInPandas(compare, "a binary, b binary"))
 
 
-def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: float = THRESHOLD,
-                    bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """`(doc_id, class_id)` for every row: documents linked by near-equal texts share a class.
-
-    Two texts are linked if the multisets of their `words`-word shingles have
-    a weighted Jaccard similarity of `threshold` or more; links carry on, and
-    a class is named by its lowest doc_id. A text of fewer words is one
-    shingle of all of them. Texts without words (empty, blank or null) equal
-    each other. Repeated rows stay, in the same class; a null doc_id gets the
-    class of its text, or null if no copy has an id.
+def classify(docs: DataFrame, words: int, threshold: float, bands: int, rows: int) -> DataFrame:
+    """`(doc_id, _text_key, class)` for every row of `docs`.
 
     Copies become one text first. In each band every text is compared with
     the text of that band that has most copies. What is then still apart is
@@ -204,14 +207,15 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: float = THRE
     """
     ensure_checkpoint_dir(docs.sparkSession)
     signed = sign(docs, words, bands, rows).checkpoint()
-    distinct = signed.groupBy("text_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"),
-                                             F.first("bands").alias("bands"))
-    banded = distinct.select("text_id", "copies", "doc_id", F.explode("bands").alias("band"))
+    distinct = signed.groupBy("text_id").agg(F.count("*").alias("copies"), F.first("bands").alias("bands"),
+                                             F.max(F.struct("doc_id", "_text_key")).alias("at"))
+    banded = distinct.select("text_id", "copies", "at", F.explode("bands").alias("band"))
     shared = (banded.groupBy("band").agg(F.count("*").alias("n"), F.max(F.struct("copies", "text_id")).alias("most"))
               .where("n > 1").select("band", F.col("most.text_id").alias("pivot")))
-    members = banded.join(shared, "band").select("band", "text_id", "doc_id", "pivot").checkpoint()
-    wanted = members.select("text_id", "doc_id").distinct()
-    texts = (docs.select("doc_id", "text").join(wanted, "doc_id")
+    members = banded.join(shared, "band").select("band", "text_id", "at", "pivot").checkpoint()
+    wanted = members.select("text_id", "at.doc_id", "at._text_key").distinct()
+    stored = keyed(docs.select("doc_id", "text"))
+    texts = (stored.join(wanted, same_row(stored, wanted))
              .groupBy("text_id").agg(F.first("text").alias("text")).checkpoint())
 
     near = similar(members.where("text_id <> pivot").select(F.col("pivot").alias("a"), F.col("text_id").alias("b"))
@@ -227,14 +231,42 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: float = THRE
     around = inside.join(apart, "band").select("main", "text_id", "group").distinct().join(texts, "text_id").checkpoint()
     links = near.select("a", "b").union(linked_astray(around, words, threshold))
 
-    classes = signed.join(connected_components(links).withColumnRenamed("node", "text_id"), "text_id", "left") \
-        .select("doc_id", F.coalesce("component", "text_id").alias("class")).checkpoint()
+    return signed.join(connected_components(links).withColumnRenamed("node", "text_id"), "text_id", "left") \
+        .select("doc_id", "_text_key", F.coalesce("component", "text_id").alias("class")).checkpoint()
+
+
+def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: float = THRESHOLD,
+                    bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """`(doc_id, class_id)` for every row: documents linked by near-equal texts share a class.
+
+    Two texts are linked if the multisets of their `words`-word shingles have
+    a weighted Jaccard similarity of `threshold` or more; links carry on, and
+    a class is named by its lowest doc_id. A text of fewer words is one
+    shingle of all of them. Texts without words (empty, blank or null) equal
+    each other. Repeated rows stay, in the same class; an id that repeats with
+    another text has the class of each; a null doc_id gets the class of its
+    text, or null if no copy has an id.
+    """
+    classes = classify(docs, words, threshold, bands, rows).select("doc_id", "class")
     lowest = classes.groupBy("class").agg(F.min("doc_id").alias("class_id"))
     return classes.join(lowest, "class").select("doc_id", "class_id")
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """`docs` with the document of lowest id of every class; rows without an id stay."""
-    found = near_duplicates(docs, **options)
-    return docs.join(found.where("doc_id <> class_id").select("doc_id").distinct(), "doc_id", "left_anti") \
-        .select(docs.columns)
+def drop_near_duplicates(docs: DataFrame, words: int = WORDS, threshold: float = THRESHOLD,
+                         bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """`docs` with one row of every class: that of lowest doc_id, and of its repeated rows one.
+
+    A row without an id stays only if no row of its class has one.
+    """
+    classes = classify(docs, words, threshold, bands, rows)
+    row = F.struct(F.col("doc_id").isNull(), "doc_id", "_text_key")
+    first = classes.groupBy("class").agg(F.min(row).alias("first"))
+    counted = classes.groupBy("class", "doc_id", "_text_key").agg(F.count("*").alias("times"))
+    judged = counted.join(first, "class").select("doc_id", "_text_key", "times", (row == F.col("first")).alias("stays"))
+    stored = keyed(docs)
+    others, repeated = judged.where("not stays"), judged.where("stays and times > 1")
+    kept = stored.join(others, same_row(stored, others), "left_anti")
+    if not repeated.isEmpty():
+        single = kept.join(repeated, same_row(kept, repeated), "left_anti")
+        kept = single.union(kept.join(repeated, same_row(kept, repeated), "left_semi").dropDuplicates(["doc_id", "_text_key"]))
+    return kept.select(docs.columns)
