@@ -92,7 +92,7 @@ def sign(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
             for doc_id, text_key, text in zip(batch["doc_id"].astype("Int64"), batch["_text_key"], batch["text"], strict=True):
                 split = (text or "").split()
                 bag = shingles(hashes.of(split), words)
-                ids.append((doc_id, _text_key))
+                ids.append((doc_id, text_key))
                 bags.append(bag)
                 keys.append(hash_text(split))
                 held += len(bag)
