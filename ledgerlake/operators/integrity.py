@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.text import ci_ai
-from ledgerlake.schemas import ROLE_NAMES, SCHEMAS, STATUS_NAMES, TYPE_NAMES, not_null_columns
+from ledgerlake.functions.text import ci_ai, trim_edges
+from ledgerlake.schemas import (ADMIN_ROLE, APPROVED, ROLE_NAMES, SCHEMAS, STATUS_NAMES, TYPE_NAMES,
+                                not_null_columns)
 
 # Tables whose row rules are checked.
 ROW_RULE_TABLES = ["users", "assets", "portfolios", "holdings", "trade_requests",
@@ -234,6 +235,51 @@ def settlement_reconciliation(requests: DataFrame, ledger: DataFrame) -> DataFra
             .unionByName(duplicate).unionByName(mismatch))
 
 
+def audit_reconciliation(audit_logs: DataFrame, requests: DataFrame, users: DataFrame) -> DataFrame:
+    """Approved requests against the approvals in the audit trail, one row for each issue.
+
+    An approval that no entry names (MISSING_ENTRY); entries for a request
+    that is not approved or does not exist (NOT_APPROVED, UNKNOWN_REQUEST),
+    by someone who is no administrator (NOT_ADMIN), or repeated for one
+    request (DUPLICATE_ENTRY).
+    """
+    digits = F.regexp_extract(trim_edges("action"), r"(?i)^approved trade request #([0-9]{1,18})$", 1)
+    entries = (audit_logs.select("log_id", "admin_id", F.when(digits != "", digits).cast("long").alias("request_id"))
+               .where(F.col("request_id").isNotNull()))
+    named = entries.groupBy("request_id").agg(F.count("*").alias("n"))
+    no_entry = F.lit(None).cast("long").alias("log_id")
+
+    def issue(name: str, rows: DataFrame, log_id: Column | str = "log_id") -> DataFrame:
+        return rows.select(F.lit(name).alias("issue"), "request_id", log_id)
+
+    approved = requests.where(F.col("status_id") == APPROVED).select("request_id")
+    against = entries.join(requests.select("request_id", F.coalesce("status_id", F.lit(0)).alias("status")), "request_id", "left")
+    # Few people write the trail, so those without the role are found first.
+    admins = users.where(F.col("role_id") == ADMIN_ROLE).select(F.col("user_id").alias("admin_id"))
+    others = entries.select("admin_id").distinct().join(admins, "admin_id", "left_anti").withColumnRenamed("admin_id", "_other")
+    return reduce(DataFrame.unionByName, [
+        issue("MISSING_ENTRY", approved.join(named, "request_id", "left_anti"), no_entry),
+        issue("NOT_APPROVED", against.where(F.col("status") != APPROVED)),
+        issue("UNKNOWN_REQUEST", against.where(F.col("status").isNull())),
+        issue("DUPLICATE_ENTRY", named.where("n >= 2"), no_entry),
+        issue("NOT_ADMIN", entries.join(others, F.col("admin_id").eqNullSafe(F.col("_other")), "left_semi"))])
+
+
+AUDIT_RECONCILIATION_SQL = """
+WITH e AS (SELECT log_id, admin_id, CAST(regexp_extract(lower(trim(action)), '^approved trade request #([0-9]{1,18})$', 1) AS BIGINT) AS request_id
+           FROM audit_logs WHERE regexp_matches(lower(trim(action)), '^approved trade request #[0-9]{1,18}$'))
+SELECT 'MISSING_ENTRY' AS issue, request_id, CAST(NULL AS BIGINT) AS log_id FROM trade_requests
+WHERE status_id = 2 AND request_id NOT IN (SELECT request_id FROM e)
+UNION ALL SELECT 'NOT_APPROVED', e.request_id, log_id FROM e JOIN trade_requests r ON r.request_id = e.request_id
+WHERE r.status_id IS DISTINCT FROM 2
+UNION ALL SELECT 'UNKNOWN_REQUEST', request_id, log_id FROM e
+WHERE NOT EXISTS (SELECT 1 FROM trade_requests r WHERE r.request_id = e.request_id)
+UNION ALL SELECT 'DUPLICATE_ENTRY', request_id, NULL FROM e GROUP BY request_id HAVING count(*) >= 2
+UNION ALL SELECT 'NOT_ADMIN', request_id, log_id FROM e
+WHERE NOT EXISTS (SELECT 1 FROM users u WHERE u.user_id = e.admin_id AND u.role_id = 1)
+"""
+
+
 # Dependants of each parent table: (child table, child column, parent column, action).
 # 'cascade' deletes the child rows; 'set_null' clears the reference.
 DEPENDANTS = {

@@ -18,7 +18,9 @@ from ledgerlake.operators import integrity as I
 from ledgerlake.operators import migration as M
 from ledgerlake.operators import sketches as S
 from ledgerlake.operators import workflow as W
-from ledgerlake.schemas import CORE_TABLES
+from ledgerlake.operators.positions import apply_trades
+from ledgerlake.operators.valuation import portfolio_market_value
+from ledgerlake.schemas import CORE_TABLES, PENDING
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.sqldump import read_sql_dump, write_sql_dump
 from ledgerlake.sources.tables import read_table, read_tables
@@ -63,6 +65,11 @@ def settlement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                                        read_table(spark, root, "trade_ledger"))
 
 
+def audit_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root, ["audit_logs", "trade_requests", "users"])
+    return I.audit_reconciliation(t["audit_logs"], t["trade_requests"], t["users"])
+
+
 def purge_orphan_portfolios(spark: SparkSession, root: str) -> DataFrame:
     """Delete portfolios whose owner does not exist, cascading to their rows.
 
@@ -113,6 +120,40 @@ def settle_requests(spark: SparkSession, root: str) -> DataFrame:
     return outcomes
 
 
+def close_trading_day(spark: SparkSession, root: str) -> DataFrame:
+    """Settle decisions, update positions, revalue portfolios and queue new tickets.
+
+    Writes the tables as they stand at the end of the day, and refused
+    decisions and tickets beside them. Returns one row for each portfolio.
+    """
+    t = read_tables(spark, root, ["request_decisions", "trade_requests", "order_tickets", "trade_ledger",
+                                  "holdings", "portfolios", "assets", "users", "audit_logs"])
+    out = new_work_dir(spark, "close_trading_day")
+    before = write_and_read(spark, apply_trades(t["holdings"], t["trade_ledger"]), f"{out}/holdings_before")
+    outcomes = write_and_read(spark, W.settle_requests(
+        t["request_decisions"], t["trade_requests"], t["users"], t["holdings"], t["trade_ledger"], before), f"{out}/outcomes")
+    tickets = write_and_read(spark, W.submit_requests(t["order_tickets"], t["assets"], t["portfolios"], t["users"]),
+                             f"{out}/tickets")
+    settled = W.settlement_outputs(outcomes, t["request_decisions"], t["trade_requests"], t["trade_ledger"], t["audit_logs"])
+    settled["trade_requests"] = settled["trade_requests"].unionByName(W.new_requests(tickets, t["trade_requests"]))
+    settled["refused_tickets"] = tickets.where(F.col("outcome") != W.ACCEPTED)
+    write_parquet_all({f"{out}/{name}": df for name, df in settled.items()})
+    holdings = write_and_read(spark, apply_trades(before, spark.read.parquet(f"{out}/new_trades")), f"{out}/holdings")
+    values = write_and_read(spark, portfolio_market_value(t["portfolios"], holdings, t["assets"]), f"{out}/portfolio_values")
+
+    done = outcomes.join(t["trade_requests"].select("request_id", "portfolio_id"), "request_id").groupBy("portfolio_id").agg(
+        F.count_if(F.col("outcome") == W.APPROVED_OUTCOME).alias("n_approved"),
+        F.count_if(F.col("outcome") == W.REJECTED_OUTCOME).alias("n_rejected"))
+    waiting = (spark.read.parquet(f"{out}/trade_requests").where(F.col("status_id") == PENDING)
+               .groupBy("portfolio_id").agg(F.count("*").alias("n_pending")))
+    held = holdings.groupBy("portfolio_id").agg(F.count("*").alias("n_positions"))
+    day = values.select("portfolio_id", "total_value")
+    for counted in (done, waiting, held):
+        day = day.join(counted, "portfolio_id", "left")
+    counts = ["n_approved", "n_rejected", "n_pending", "n_positions"]
+    return day.select("portfolio_id", *(F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counts), "total_value")
+
+
 def ensure_default_portfolios(spark: SparkSession, root: str) -> DataFrame:
     users, portfolios = read_table(spark, root, "users"), read_table(spark, root, "portfolios")
     added = W.ensure_default_portfolios(users, portfolios)

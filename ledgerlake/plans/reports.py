@@ -6,10 +6,11 @@ tables, so a scheduler can run any of them by name.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.operators import market as M
 from ledgerlake.operators import reports as R
 from ledgerlake.operators import risk as K
 from ledgerlake.operators import valuation as V
@@ -180,3 +181,16 @@ def oracle_repricing(spark: SparkSession, root: str) -> DataFrame:
     return K.shocked_concentration(read_table(spark, root, "holdings"), shocked,
                                    read_table(spark, root, "portfolios"),
                                    read_table(spark, root, "users"))
+
+
+def asset_price_bars(spark: SparkSession, root: str) -> DataFrame:
+    return M.asset_price_bars(*_t(spark, root, "trade_ledger"))
+
+
+def news_trade_impact(spark: SparkSession, root: str) -> DataFrame:
+    return M.news_trade_impact(*_t(spark, root, "market_news", "market_news_assets", "trade_ledger"))
+
+
+def portfolio_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end positions, cost and value of every portfolio over the ledger's two years."""
+    return M.portfolio_value_history(*_t(spark, root, "holdings", "trade_ledger", "portfolios"), date(2024, 1, 1), 24)

@@ -14,7 +14,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from ledgerlake.operators import integrity, reports, risk, valuation
+from ledgerlake.operators import integrity, market, reports, risk, valuation
 from ledgerlake.plans import maintenance, pages, snapshots
 from ledgerlake.plans import reports as jobs
 
@@ -65,6 +65,9 @@ PAIRS = {
     "check_foreign_keys": (maintenance.check_foreign_keys, integrity.CHECK_FOREIGN_KEYS_SQL),
     "settlement_reconciliation": (maintenance.settlement_reconciliation,
                                   integrity.SETTLEMENT_RECONCILIATION_SQL),
+    "audit_reconciliation": (maintenance.audit_reconciliation, integrity.AUDIT_RECONCILIATION_SQL),
+    "asset_price_bars": (jobs.asset_price_bars, market.ASSET_PRICE_BARS_SQL),
+    "news_trade_impact": (jobs.news_trade_impact, market.NEWS_TRADE_IMPACT_SQL),
     "compliance_alerts": (pages.compliance_alerts_job, pages.COMPLIANCE_ALERTS_SQL),
     "append_ledger": (snapshots.append_ledger, snapshots.APPEND_LEDGER_SQL),
     "load_tables": (snapshots.load_tables, snapshots.LOAD_TABLES_SQL),
