@@ -18,6 +18,7 @@ from ledgerlake.operators import risk as K
 from ledgerlake.operators import valuation as V
 from ledgerlake.operators.reports import HIGH_VALUE_THRESHOLD
 from ledgerlake.schemas import CORE_TABLES
+from ledgerlake.session import new_work_dir
 from ledgerlake.sources.tables import distinct_ledger, read_tables
 
 AS_OF = datetime(2026, 1, 1)
@@ -90,16 +91,16 @@ def _section(df: DataFrame, name: str, label, amount, order: list) -> DataFrame:
 
 
 def admin_intel(users: DataFrame, portfolios: DataFrame, holdings: DataFrame, assets: DataFrame,
-                ledger: DataFrame, audit_logs: DataFrame, as_of: datetime) -> DataFrame:
+                ledger: DataFrame, audit_logs: DataFrame, as_of: datetime, distinct: bool = False) -> DataFrame:
     """The administrator's analytics page as one (section, position, label, amount) table.
 
     Each section is a small bounded result (statistics, a top-k or a
     per-type or per-role aggregate) of an operator over whole tables, so
-    the union is small however large the tables are. The ledger is
-    de-duplicated once and shared by the ledger sections, so it is
-    shuffled once.
+    the union is small however large the tables are. Three sections read the
+    ledger; with ``distinct=True``, a ledger without repeated rows, none of
+    them shuffles it whole.
     """
-    trades = distinct_ledger(ledger)
+    trades = distinct_ledger(ledger, distinct)
     values = V.portfolio_market_value(portfolios, holdings, assets)
     stats = V.portfolio_value_stats(values)
     sections = [
@@ -112,7 +113,7 @@ def admin_intel(users: DataFrame, portfolios: DataFrame, holdings: DataFrame, as
                  F.col("total_value"), ["asset_type"]),
         _section(V.asset_popularity(assets, holdings).where(F.col("rank") <= 10), "popularity",
                  F.concat_ws(":", "symbol", "sentiment"), F.col("watch_count"), ["rank"]),
-        _section(R.high_value_trades(trades, portfolios, users).limit(10), "large_trades",
+        _section(R.high_value_trades(trades, portfolios, users, distinct=True).limit(10), "large_trades",
                  F.concat_ws(" ", "username", "transaction_type"), F.col("notional"),
                  [F.col("transaction_date").desc_nulls_last(), F.col("transaction_id").desc()]),
         _section(K.leaderboard(portfolios, users, holdings, assets), "leaders",
@@ -120,9 +121,9 @@ def admin_intel(users: DataFrame, portfolios: DataFrame, holdings: DataFrame, as
         _section(R.above_mean_assets(assets), "above_mean_assets", F.col("symbol"),
                  F.col("current_price"), [F.col("current_price").desc(), "asset_id"]),
         _section(R.recent_audit(audit_logs), "audit", F.col("action"), F.lit(None), ["position"]),
-        _section(R.top_assets_by_volume(trades, assets).where(F.col("rank") <= 10), "asset_volume",
+        _section(R.top_assets_by_volume(trades, assets, distinct=True).where(F.col("rank") <= 10), "asset_volume",
                  F.col("symbol"), F.col("vol"), ["rank"]),
-        _section(R.daily_volume(trades), "daily_volume", F.col("day"), F.col("day_vol"),
+        _section(R.daily_volume(trades, distinct=True), "daily_volume", F.col("day"), F.col("day_vol"),
                  [F.col("day").desc()]),
         _section(R.stagnant_portfolios(portfolios, users, ledger, as_of)
                  .orderBy("portfolio_id").limit(20), "stagnant",
@@ -137,8 +138,12 @@ def admin_intel(users: DataFrame, portfolios: DataFrame, holdings: DataFrame, as
 def admin_intel_job(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, ["users", "portfolios", "holdings", "assets", "trade_ledger",
                                   "audit_logs"])
+    narrow = distinct_ledger(t["trade_ledger"].select(
+        "transaction_id", "portfolio_id", "asset_id", "type_id", "quantity", "price_per_unit", "transaction_date"))
+    path = f"{new_work_dir(spark, 'admin_intel')}/ledger"
+    narrow.write.parquet(path)   # repeated rows are dropped once, for all sections
     return admin_intel(t["users"], t["portfolios"], t["holdings"], t["assets"],
-                       t["trade_ledger"], t["audit_logs"], AS_OF)
+                       spark.read.parquet(path), t["audit_logs"], AS_OF, distinct=True)
 
 
 def compliance_alerts(ledger: DataFrame, holdings: DataFrame, assets: DataFrame,

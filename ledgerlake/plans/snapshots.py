@@ -128,41 +128,41 @@ def apply_trades(spark: SparkSession, root: str) -> DataFrame:
 
 # Chunked replay --------------------------------------------------------------
 
-def range_bounds(ledger: DataFrame, range_rows: int) -> list[int]:
-    """First transaction_id of each range of ``range_rows`` distinct ids."""
+def range_bounds(ledger: DataFrame, range_rows: int) -> DataFrame:
+    """`(range, first)`: number, from 0, and first transaction_id of each range of ``range_rows`` ids."""
     ids = ledger.select("transaction_id").distinct()
-    starts = (row_positions(ids, "transaction_id")
-              .where((F.col("position") - 1) % range_rows == 0)
-              .select("transaction_id").orderBy("transaction_id"))
-    return [r[0] for r in starts.collect()]
+    return (row_positions(ids, "transaction_id")
+            .where((F.col("position") - 1) % range_rows == 0)
+            .select(F.floor((F.col("position") - 1) / range_rows).alias("range"), F.col("transaction_id").alias("first")))
 
 
 def chunked_replay(spark: SparkSession, ledger: DataFrame, store: str, range_rows: int,
                    stop_after: int | None = None) -> DataFrame:
     """Replay the ledger range by range, checkpointing the state after each.
 
-    Range boundaries are fixed by the first run and logged in the store.
+    Range boundaries are fixed by the first run and written to the store.
     Each range's state goes to a new folder and is logged when complete; a
     restart continues after the last logged range. ``stop_after`` ends the
     run early after that many ranges, as a stop would.
     """
     plans = read_records(spark, f"{store}/_plan")
     if not plans:
-        append_record(spark, f"{store}/_plan", {"bounds": range_bounds(ledger, range_rows)})
+        path = f"{store}/bounds/run={_run_id()}"
+        range_bounds(ledger, range_rows).write.parquet(path)
+        append_record(spark, f"{store}/_plan", {"bounds": path, "ranges": spark.read.parquet(path).count()})
         plans = read_records(spark, f"{store}/_plan")
-    bounds = plans[0]["bounds"]
+    bounds, ranges = spark.read.parquet(plans[0]["bounds"]), plans[0]["ranges"]
     progress = read_records(spark, f"{store}/_progress")
     done = max((r["done"] for r in progress), default=0)
     state_path = max(progress, key=lambda r: r["done"])["state"] if progress else None
     ran = 0
-    for i in range(done, len(bounds)):
+    for i in range(done, ranges):
         if stop_after is not None and ran >= stop_after:
             break
-        lo = bounds[i]
-        hi = bounds[i + 1] if i + 1 < len(bounds) else None
-        part = ledger.where(F.col("transaction_id") >= lo)
-        if hi is not None:
-            part = part.where(F.col("transaction_id") < hi)
+        edges = sorted(row["first"] for row in bounds.where(F.col("range").isin(i, i + 1)).collect())
+        part = ledger.where(F.col("transaction_id") >= edges[0])
+        if len(edges) > 1:
+            part = part.where(F.col("transaction_id") < edges[1])
         state = spark.read.parquet(state_path) if state_path else None
         state_path = f"{store}/state/r={i}/run={_run_id()}"
         P.fold_ledger(part, state, "positions").write.parquet(state_path)

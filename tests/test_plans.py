@@ -100,7 +100,17 @@ def test_appending_the_same_batch_twice_stores_each_transaction_once(spark, odd)
 def test_page_sections_reuse_shared_exchanges(spark, small):
     df = pages.admin_intel_job(spark, small)
     df.collect()
-    assert "ReusedExchange" in plan_of(df)   # the executed plan, after adaptive re-planning
+    plan = plan_of(df)   # the executed plan, after adaptive re-planning
+    assert "ReusedExchange" in plan
+    assert "hashpartitioning(transaction_id" not in plan   # repeated trades are already gone
+
+
+def test_the_integrity_scan_holds_every_finding(spark, odd):
+    from ledgerlake.plans import maintenance as jobs
+
+    found = {row.check: row["count"] for row in jobs.integrity_scan(spark, odd).groupBy("check").count().collect()}
+    assert found == {"ROW_RULE": jobs.check_rows(spark, odd).count(), "UNIQUE": jobs.check_unique(spark, odd).count(),
+                     "FOREIGN_KEY": jobs.check_foreign_keys(spark, odd).count()}
 
 
 def test_writes_never_replace_earlier_output(spark, small):
