@@ -5,6 +5,10 @@ A line within `max_edits` edits of another keeps at least one of the other's
 it allow. Segments are indexed by line length, number and content; every line
 probes the index of its own and the shorter lengths with the substrings that
 could be such a segment, and a banded edit distance decides.
+
+Segments of short lines would be a few characters that many lines share. Short
+lines meet instead where deleting up to `max_edits` characters from each leaves
+the same text, as it does for any two lines that close.
 """
 
 from __future__ import annotations
@@ -14,7 +18,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.session import new_work_dir
 
-MAX_EDITS, MIN_CHARS = 2, 20
+MAX_EDITS = 2
+SHORT_CHARS = 20   # shorter lines are compared by what deletions leave of them
 
 
 def _segment(length: Column, number: int, count: int) -> tuple[Column, Column]:
@@ -39,14 +44,36 @@ def _keys(line: Column, max_edits: int) -> tuple[list[Column], list[Column]]:
     return entries, probes
 
 
-def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def _left_over(line: Column, deletions: int) -> Column:
+    """All texts that up to `deletions` deleted characters leave of a line."""
+    def without_one(text: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(text)), lambda at: F.concat(
+            F.substring(text, F.lit(1), at - 1), F.substring(text, at + 1, F.length(text))))
+
+    texts = F.array(line)
+    for _ in range(deletions):
+        texts = F.array_distinct(F.concat(texts, F.flatten(F.transform(texts, without_one))))
+    return texts
+
+
+def _near_short_lines(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Pairs `(a, b)` as in `near_lines`, possibly repeated, by what deletions leave of both lines."""
+    keys = lines.select("id", "line", F.explode(_left_over(F.col("line"), max_edits)).alias("rest")).select(
+        "id", "line", F.xxhash64("rest").alias("key"))
+    left, right = keys.toDF("a", "line_a", "key"), keys.toDF("b", "line_b", "key")
+    close = F.levenshtein("line_a", "line_b", max_edits).between(0, max_edits)
+    return left.join(right, (left["key"] == right["key"]) & (F.col("a") < F.col("b")) & close).select("a", "b")
+
+
+def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Pairs `(a, b)` of the ids of `lines(id, line)`, all different, at most `max_edits` edits apart.
 
-    Each pair comes once. Lines under `min_chars` characters have no partner:
-    an edit changes what so short a line says.
+    Each pair comes once.
     """
     entries, probes = _keys(F.col("line"), max_edits)
-    long_enough = lines.where(F.length("line") >= max(min_chars, max_edits + 1))
+    short = max(SHORT_CHARS, 2 * max_edits + 1)
+    # The longest short lines are in both comparisons, since their partners may be longer.
+    long_enough = lines.where(F.length("line") >= short - max_edits)
     keys = long_enough.select("id", F.explode(F.array(
         *(F.struct(key.alias("key"), F.lit(indexed).alias("indexed"))
           for indexed, some in ((True, entries), (False, probes)) for key in some))).alias("at")).select("id", "at.*")
@@ -58,11 +85,12 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MI
     right = texts.select("key", "indexed", F.col("id").alias("b"), F.col("line").alias("line_b"))
     once = (F.col("a") != F.col("b")) & (~F.col("indexed") | (F.col("a") < F.col("b")))
     close = F.levenshtein("line_a", "line_b", max_edits).between(0, max_edits)
-    return left.join(right, (left["key"] == right["key"]) & once & close).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = left.join(right, (left["key"] == right["key"]) & once & close).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return pairs.union(_near_short_lines(lines.where(F.length("line") < short), max_edits)).distinct()
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """`(doc_id, n_lines, n_links, repeated)` for every doc_id of `docs`.
 
     `repeated` lists the numbers (from 0) of the lines that stand earlier in
@@ -80,7 +108,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
      .withColumn("id", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path))
     distinct = spark.read.parquet(path)
 
-    pairs = near_lines(distinct.select("id", "line"), max_edits, min_chars)
+    pairs = near_lines(distinct.select("id", "line"), max_edits)
     both = pairs.union(pairs.select("b", "a")).toDF("id", "other")
     firsts = distinct.select(F.col("id").alias("other"), F.col("first").alias("other_first"))
     linked = both.join(firsts, "other").groupBy("id").agg(F.count("*").alias("links"), F.min("other_first").alias("earlier"))
