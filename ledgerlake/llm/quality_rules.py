@@ -143,10 +143,12 @@ def learn_rules(labelled: DataFrame, most: int = 12, longest: int = 4) -> list[R
     """
     rows = labelled.where("quality is not null").withColumns(
         {"bad": F.col("quality") == 0, "prunes": F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0})
-    points = F.array(*(F.lit(step / 100) for step in range(1, 100)))
-    quantiles = rows.agg(*(F.percentile_approx(F.expr(by), points, 10_000).alias(measure)
-                           for measure, by in MEASURES.items())).first()
-    cuts = {measure: sorted(set(quantiles[measure] or [])) for measure in MEASURES}
+    # Quantiles of either kind, with its least and greatest value: the rarer kind has cuts of its own,
+    # and a gap between the kinds always has one at its edge.
+    points = F.array(*(F.lit(step / 100) for step in range(101)))
+    quantiles = rows.groupBy("bad").agg(*(F.percentile_approx(F.expr(by), points, 10_000).alias(measure)
+                                          for measure, by in MEASURES.items())).collect()
+    cuts = {measure: sorted({cut for kind in quantiles for cut in kind[measure] or []}) for measure in MEASURES}
     rules: list[Rule] = []
     while any(cuts.values()) and len(rules) < most:
         left = rows.where(verdict(rules))
