@@ -8,6 +8,8 @@ digests of known licence texts and notices with one join.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,7 +47,7 @@ OPENINGS = ("Licensed under", "Released under", "Distributed under", "Available
             "This software is licensed under", "This software is released under", "This project is licensed under",
             "SPDX-License-Identifier:")
 
-# Whole texts of short licences.
+# Whole texts of short licences; longer ones are files in the folder licenses, named by licence.
 TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -66,6 +68,35 @@ CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION W
 SOFTWARE.""",
 }
 
+# Titles that files put above texts that have none of their own.
+HEADINGS = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License", "BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License", "BSD License"),
+}
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def usual_forms(name: str, text: str) -> set[str]:
+    """A licence text as files have it: with or without a title, numbers, reserved rights and advice on its use."""
+    forms = {text}
+    if _TERMS_END in text:
+        terms = text[:text.index(_TERMS_END)]
+        # The copyright line of the advice is often filled in, and then left out of the canonical text.
+        forms |= {terms, terms + _TERMS_END, re.sub(r"(?m)^.*Copyright [\[{]yyyy[\]}].*$", "", text)}
+    if name.startswith("BSD"):
+        forms |= {re.sub(r"(?m)^\s*\d\.", "", form) for form in forms}
+        forms |= {f"All rights reserved.\n{form}" for form in forms}
+    forms |= {form.replace("http://", "https://") for form in forms} | {form.replace("https://", "http://") for form in forms}
+    return forms | {f"{heading}\n{form}" for heading in HEADINGS.get(name, ()) for form in forms}
+
+
+def license_texts() -> dict[str, str]:
+    """Whole texts by licence."""
+    stored = (entry for entry in files("ledgerlake.llm").joinpath("licenses").iterdir() if entry.name.endswith(".txt"))
+    return TEXTS | {entry.name.removesuffix(".txt"): entry.read_text("utf-8") for entry in stored}
+
 
 def canonical(text: Column) -> Column:
     """One form for all spellings of a licence text."""
@@ -85,7 +116,8 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     """`(license, text)` of the built-in licence texts and notices."""
     notices = [(name, f"{opening} {called}") for name, calls in NAMES.items()
                for opening, called in product(OPENINGS, calls)]
-    return spark.createDataFrame([*TEXTS.items(), *notices], "license string, text string")
+    whole = [(name, form) for name, text in license_texts().items() for form in sorted(usual_forms(name, text))]
+    return spark.createDataFrame([*whole, *notices], "license string, text string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
