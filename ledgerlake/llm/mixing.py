@@ -10,6 +10,7 @@ domains and cut it off at zero, until expected totals meet the targets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -88,14 +89,49 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str])
         {"tokens": F.col("_belongs.tokens"), "posteriors": F.col("_belongs.posteriors")}).drop("_belongs")
 
 
+def _reachable_total(weighed: DataFrame, share: list[float], most: float, close: float) -> float:
+    """The largest total of tokens whose domains meet `share` as well as any smaller total's would, at rates up to `most`.
+
+    Documents with nearly equal posteriors are summed up first, into at most
+    some ten thousand groups.
+    """
+    levels = max(n for n in range(2, 51) if n == 2 or comb(n + len(share) - 1, n) <= 10_000)
+    parts = [F.sum(F.col("tokens") * F.get("posteriors", F.lit(k))) for k in range(len(share))]
+    cell = F.transform("posteriors", lambda part: F.round(part * levels).cast("int"))
+    groups = weighed.where("tokens > 0").groupBy(cell).agg(F.array(*parts).alias("parts")).collect()
+    tokens = np.array([row["parts"] for row in groups]).reshape(-1, len(share))
+    start, wanted = tokens.sum(axis=0), np.array(share)
+    there, every = start > 0, tokens.sum()
+    if not every:
+        return 0.0
+    posteriors = tokens / tokens.sum(axis=1, keepdims=True)
+
+    def miss(total: float) -> float:
+        rate = np.full(len(tokens), min(most, total / every))
+        for _ in range(1000):
+            off = np.where(there, (rate @ tokens - total * wanted) / np.where(there, start, 1), 0)
+            rate = np.clip(rate - posteriors @ off, 0, most)
+        return np.abs(rate @ tokens - total * wanted)[there].max() / total
+
+    if miss(every) <= close:
+        return every
+    low, high = 0.0, every
+    least = miss(every * 1e-3)
+    for _ in range(12):
+        middle = (low + high) / 2
+        low, high = (middle, high) if miss(middle) <= least + close else (low, middle)
+    return low or every
+
+
 def fit_rates(weighed: DataFrame, targets: dict[str, float], most: float | None = None,
               close: float = 1e-3, steps: int = 60) -> Column:
     """The rate of each row of `weighed(tokens, posteriors)`, as an expression over these columns.
 
     Rates start at one and stay between zero and `most`. Expected tokens by
     domain meet the shares `targets` of all tokens within `close`, or come as
-    near as `most` and the posteriors allow. A domain without tokens is left
-    out.
+    near as the posteriors allow. Where `most` keeps a domain from growing to
+    its share, the shares are those of a smaller total. A domain without tokens
+    is left out.
     """
     share = [weight / sum(targets.values()) for weight in targets.values()]
     rate = F.lit(1.0)
@@ -105,7 +141,7 @@ def fit_rates(weighed: DataFrame, targets: dict[str, float], most: float | None
         return [value or 0.0 for value in row]
 
     start = now = totals(rate)
-    every = sum(start)
+    every = sum(start) if most is None else _reachable_total(weighed, share, float(most), close)
     for _ in range(steps if every else 0):
         misses = [(have - every * part) / first if first else 0.0
                   for have, part, first in zip(now, share, start, strict=True)]
