@@ -144,6 +144,7 @@ def benchmark_quotes(docs: DataFrame, benchmark: DataFrame, words: int = WORDS,
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """`docs` without the documents that quote a benchmark item; rows without an id stay."""
-    quoting = benchmark_quotes(docs, benchmark, **options).select("doc_id").distinct()
-    return docs.join(quoting, "doc_id", "left_anti").select(docs.columns)
+    """`docs` without the rows whose text quotes a benchmark item, whatever their ids."""
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    quoting = benchmark_quotes(keyed.select(F.col("_text_key").alias("doc_id"), "text"), benchmark, **options)
+    return keyed.join(quoting.select(F.col("doc_id").alias("_text_key")).distinct(), "_text_key", "left_anti").select(docs.columns)
