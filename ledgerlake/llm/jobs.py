@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.collocations import collocations
 from ledgerlake.llm.decontamination import benchmark_quotes
+from ledgerlake.llm.filter_audit import audit_text_filters
 from ledgerlake.llm.license_scan import known_licenses, scan_licenses
 from ledgerlake.llm.line_dedup import repeated_lines
 from ledgerlake.llm.mixing import labelled_domains, mixing_rates
@@ -15,6 +17,7 @@ from ledgerlake.llm.quality_classifier import classify_quality
 from ledgerlake.llm.quality_rules import judge
 from ledgerlake.llm.secret_scan import RULES, by_rules, listed, scan_versions
 from ledgerlake.llm.sharding import shard
+from ledgerlake.llm.web_archives import archive_and_read
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.tables import table_path
 
@@ -95,3 +98,19 @@ def document_rates(spark: SparkSession, root: str) -> DataFrame:
     """How often to take every document for the corpus to meet `MIXTURE`."""
     docs = read(spark, root, "documents").select("doc_id", "source", "text")
     return mixing_rates(docs, labelled_domains(read(spark, root, "labels")), MIXTURE)
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Fixed expressions of every language: words that stand together more often than chance would have it."""
+    return collocations(read(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """What a compressed web archive of all pages holds: size and digest of every payload, and where it is stored."""
+    return archive_and_read(read(spark, root, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes from every source, in every order of the five."""
+    return audit_text_filters(read(spark, root, "documents"), read(spark, root, "labels"))
