@@ -37,17 +37,19 @@ def windows(docs: DataFrame) -> DataFrame:
 def phrase_counts(docs: DataFrame, at_least: int) -> DataFrame:
     """`(lang, w1, w2, w3, n)` of all phrases found `at_least` times, and one row without words for all of a language.
 
-    Pairs are summed from triples and words from pairs, so texts are read once.
+    Shorter phrases are summed from the counted triples they begin, so texts are read and sorted out once.
     """
-    counts = windows(docs).groupBy("lang", *WORDS).agg(F.count("*").alias("n"))
-    found = []
-    for size in (3, 2, 1, 0):
-        whole = F.col(WORDS[size - 1]).isNotNull() & (F.col("n") >= at_least) if size else F.lit(True)
-        found.append(counts.where(whole).select(
-            "lang", *(F.col(word) if k < size else F.lit(None).cast("string").alias(word) for k, word in enumerate(WORDS)), "n"))
-        if size:
-            counts = counts.groupBy("lang", *WORDS[: size - 1]).agg(F.sum("n").alias("n"))
-    return found[0].union(found[1]).union(found[2]).union(found[3])
+    triples = windows(docs).groupBy("lang", *WORDS).agg(F.count("*").alias("n"))
+
+    def beginning(size: int) -> Column:
+        words = [F.col(word) if k < size else F.lit(None).cast("string") for k, word in enumerate(WORDS)]
+        return F.struct(*(word.alias(name) for word, name in zip(words, WORDS, strict=True)))
+
+    phrases = F.array_compact(F.array(
+        beginning(0), beginning(1), F.when(F.col("w2").isNotNull(), beginning(2)),
+        F.when(F.col("w3").isNotNull() & (F.col("n") >= at_least), beginning(3))))
+    return (triples.select("lang", "n", F.inline(phrases)).groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
+            .where(F.col("w1").isNull() | (F.col("n") >= at_least)))
 
 
 def with_beginnings(phrases: DataFrame, order: list[Column], names: tuple[str, str, str]) -> DataFrame:

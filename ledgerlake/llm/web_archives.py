@@ -154,7 +154,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
 
 
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
-    """The page records of `archives(archive, bytes)`, checked against their digests.
+    """The page records of `archives(archive, records, bytes)`, checked against their digests.
 
     `payload_bytes` and `payload_digest` are those of the full payload, also
     for revisits; these have no `html`, and without `payloads` no record has.
@@ -162,18 +162,20 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path in batch["archive"]:
+            for path, expected in zip(batch["archive"], batch["records"], strict=True):
                 files, name = FileSystem.from_uri(path)
                 with files.open_input_stream(name, compression=None, buffer_size=1 << 20) as stream:
-                    rows, held = [], 0
+                    rows, held, found = [], 0, 0
                     for headers, block in records_of(stream):
                         if headers["warc-type"] not in ("response", "revisit"):
                             continue
                         rows.append(row_of(headers, block))
-                        held += len(block)
+                        held, found = held + len(block), found + 1
                         if held > 4_000_000:
                             yield frame(rows)
                             rows, held = [], 0
+                    if found != expected:
+                        raise ValueError(f"{path} has {found} page records instead of {expected}")
                     yield frame(rows)
 
     def row_of(headers: dict[str, str], block: bytes) -> tuple:
@@ -195,7 +197,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     # The index is a few short rows; each task should get its share of the archives, not of the index.
     total = archives.agg(F.sum("bytes")).first()[0] or 0
     tasks = max(archives.sparkSession.sparkContext.defaultParallelism, total // 64_000_000)
-    return archives.select("archive").repartition(tasks, "archive").mapInPandas(read, _RECORD)
+    return archives.select("archive", "records").repartition(tasks, "archive").mapInPandas(read, _RECORD)
 
 
 def archive_and_read(pages: DataFrame) -> DataFrame:

@@ -85,6 +85,8 @@ def test_archives_hold_every_page_once(spark):
     urls = {row.page_id: row.url for row in found}
     assert urls[7] == "https://a.example/7?q=a%20b" and urls[200] is None and urls[201] == "https://a.example/%C3%A9%20x%0D%0A"
     assert archives.agg(F.sum("records")).first()[0] == len(rows)
+    with pytest.raises(Exception, match="page records instead of"):   # an archive that lost its end
+        read_archives(archives.withColumn("records", F.col("records") + 1)).collect()
     assert read_archives(write_archives(pages_of(spark, []), new_work_dir(spark, "test-archives"))).count() == 0
 
 
@@ -95,9 +97,6 @@ def test_archive_starts_with_its_dictionary():
     assert [block for _, block in records_of(io.BytesIO(b"".join(frames)))] == [b"%04d" % number for number in range(5000)]
     few = list(compressed(records[:2]))
     assert len(few) == 2 and [block for _, block in records_of(io.BytesIO(b"".join(few)))] == [b"0000", b"0001"]
-    whole = b"".join(frames)
-    with pytest.raises(ValueError, match="breaks off"):
-        list(records_of(io.BytesIO(whole[: -len(frames[-1]) // 2])))
 
 
 def test_filter_audit_equals_taking_every_order(spark):
