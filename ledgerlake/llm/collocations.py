@@ -11,45 +11,86 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.session import ensure_checkpoint_dir
 
 WORDS = ["w1", "w2", "w3"]
+WORDS_AT_ONCE = 1_000_000   # bounds the memory of a task
+SLICE_BYTES = 4_000_000     # likewise, for very long texts
 
+# Capital letters become small and tabs spaces; a full stop stands for all that ends a piece, so no word holds one.
+_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz .........")
 
-def windows(docs: DataFrame) -> DataFrame:
-    """`(lang, w1, w2, w3)` for every word of `docs` with the two after it, null past the end of a piece.
 
-    Capital letters A to Z become small; punctuation and line ends cut texts into pieces.
-    """
-    text = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    pieces = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
-                         F.explode(F.split(text, r"[.,;:!?\x0A-\x0D]+")).alias("piece"))
-    words = F.col("words")
-    return (pieces.select("lang", F.array_remove(F.split("piece", r"[\x20\x09]+"), "").alias("words"))
-            .select("lang", F.inline(F.arrays_zip(words.alias("w1"), F.slice(words, 2, F.size(words)).alias("w2"),
-                                                  F.slice(words, 3, F.size(words)).alias("w3"))).alias(*WORDS)))
+class Numbers(dict):
+    """A number for every key looked up, in order of appearance."""
 
+    def __missing__(self, key) -> int:
+        value = self[key] = len(self)
+        return value
+
+
+def slices(text: str) -> Iterator[list[bytes]]:
+    """The words of a text, with b"." between pieces and at the end, some megabytes at a time."""
+    plain, start = text.encode().translate(_PLAIN) + b".", 0
+    while start < len(plain):
+        end = plain.find(b".", min(start + SLICE_BYTES, len(plain) - 1)) + 1
+        yield plain[start:end].replace(b".", b" . ").split()
+        start = end
 
-def phrase_counts(docs: DataFrame, at_least: int) -> DataFrame:
-    """`(lang, w1, w2, w3, n)` of all phrases found `at_least` times, and one row without words for all of a language.
 
-    Shorter phrases are summed from the counted triples they begin, so texts are read and sorted out once.
+def count_phrases(words: np.ndarray, langs: np.ndarray, spelt: list[bytes], names: list[str]) -> pa.Table:
+    """`(phrase, n)` of all phrases of up to three `words`, numbers into `spelt` where 0 ends a piece.
+
+    A phrase is written as language, tab and words; the one without words
+    counts all words of a language. Phrases that begin alike are neighbours.
     """
-    triples = windows(docs).groupBy("lang", *WORDS).agg(F.count("*").alias("n"))
+    ends = np.append(words, [0, 0])
+    at = np.flatnonzero(words)
+    spelt_words = pa.array(spelt, pa.binary()).cast(pa.string())
+    texts = pc.binary_join_element_wise(pa.array(names, pa.string()), "", "\t")
+    counts, group = np.bincount(langs[at], minlength=len(names)), langs[at].astype(np.int64)
+    found = [pa.table({"phrase": texts, "n": counts})]
+    for further, joint in enumerate(("", " ", " ")):
+        codes, group, counts = np.unique(group << 32 | ends[at + further], return_inverse=True, return_counts=True)
+        texts = pc.binary_join_element_wise(texts.take(codes >> 32), spelt_words.take(codes & 0xFFFFFFFF), joint)
+        found.append(pa.table({"phrase": texts, "n": counts}))
+        goes_on = ends[at + further + 1] > 0
+        at, group = at[goes_on], group[goes_on]
+    return pa.concat_tables(found)
 
-    def beginning(size: int) -> Column:
-        words = [F.col(word) if k < size else F.lit(None).cast("string") for k, word in enumerate(WORDS)]
-        return F.struct(*(word.alias(name) for word, name in zip(words, WORDS, strict=True)))
 
-    phrases = F.array_compact(F.array(
-        beginning(0), beginning(1), F.when(F.col("w2").isNotNull(), beginning(2)),
-        F.when(F.col("w3").isNotNull() & (F.col("n") >= at_least), beginning(3))))
-    return (triples.select("lang", "n", F.inline(phrases)).groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
-            .where(F.col("w1").isNull() | (F.col("n") >= at_least)))
+def phrase_counts(docs: DataFrame, at_least: int) -> DataFrame:
+    """`(lang, w1, w2, w3, n)` of all phrases found `at_least` times, and one row without words for all of a language."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelt, names, words, langs, held = Numbers({b".": 0}), Numbers(), [], [], 0
+        for batch in batches:
+            for lang, text in zip(batch["lang"], batch["text"], strict=True):
+                for split in slices(text.as_py() or ""):
+                    words.append(np.fromiter(map(spelt.__getitem__, split), np.int64, len(split)))
+                    langs.append(np.full(len(split), names[lang.as_py()], np.int32))
+                    held += len(split)
+                    if held >= WORDS_AT_ONCE:
+                        yield from count_phrases(np.concatenate(words), np.concatenate(langs), list(spelt), list(names)).to_batches(100_000)
+                        spelt, names, words, langs, held = Numbers({b".": 0}), Numbers(), [], [], 0
+        if held:
+            yield from count_phrases(np.concatenate(words), np.concatenate(langs), list(spelt), list(names)).to_batches(100_000)
+
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
+    # Counts were already combined where they arose; dealing them out before the sum spares combining them again.
+    counts = (docs.select(lang.alias("lang"), "text").mapInArrow(count, "phrase string, n long")
+              .repartition("phrase").groupBy("phrase").agg(F.sum("n").alias("n")))
+    found, words = F.col("phrase"), F.substring_index("phrase", "\t", -1)
+    words_or_none = F.when(words != "", F.split(words, " "))
+    return (counts.where((F.col("n") >= at_least) | found.endswith("\t"))
+            .select(found.substr(F.lit(1), F.length(found) - F.length(words) - 1).alias("lang"),
+                    *(F.get(words_or_none, F.lit(k)).alias(word) for k, word in enumerate(WORDS)), "n"))
 
 
 def with_beginnings(phrases: DataFrame, order: list[Column], names: tuple[str, str, str]) -> DataFrame:
