@@ -15,13 +15,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ledgerlake.session import ensure_checkpoint_dir
 
 WORDS = ["w1", "w2", "w3"]
 WORDS_AT_ONCE = 1_000_000   # bounds the memory of a task
+FILTER_BITS = 1 << 27       # 16 MB, whatever the size of the corpus
 SLICE_BYTES = 4_000_000     # likewise, for very long texts
 
 # Capital letters become small and tabs spaces; a full stop stands for all that ends a piece, so no word holds one.
@@ -45,52 +48,98 @@ def slices(text: str) -> Iterator[list[bytes]]:
         start = end
 
 
-def count_phrases(words: np.ndarray, langs: np.ndarray, spelt: list[bytes], names: list[str]) -> pa.Table:
-    """`(phrase, n)` of all phrases of up to three `words`, numbers into `spelt` where 0 ends a piece.
-
-    A phrase is written as language, tab and words; the one without words
-    counts all words of a language. Phrases that begin alike are neighbours.
-    """
-    ends = np.append(words, [0, 0])
-    at = np.flatnonzero(words)
-    spelt_words = pa.array(spelt, pa.binary()).cast(pa.string())
-    texts = pc.binary_join_element_wise(pa.array(names, pa.string()), "", "\t")
-    counts, group = np.bincount(langs[at], minlength=len(names)), langs[at].astype(np.int64)
-    found = [pa.table({"phrase": texts, "n": counts})]
-    for further, joint in enumerate(("", " ", " ")):
-        codes, group, counts = np.unique(group << 32 | ends[at + further], return_inverse=True, return_counts=True)
-        texts = pc.binary_join_element_wise(texts.take(codes >> 32), spelt_words.take(codes & 0xFFFFFFFF), joint)
-        found.append(pa.table({"phrase": texts, "n": counts}))
-        goes_on = ends[at + further + 1] > 0
-        at, group = at[goes_on], group[goes_on]
-    return pa.concat_tables(found)
-
-
-def phrase_counts(docs: DataFrame, at_least: int) -> DataFrame:
-    """`(lang, w1, w2, w3, n)` of all phrases found `at_least` times, and one row without words for all of a language."""
+class Batch:
+    """Words of many texts as numbers, with what it takes to spell phrases of them."""
+
+    def __init__(self):
+        self.spelt, self.names, self.words, self.langs, self.held = Numbers({b".": 0}), Numbers(), [], [], 0
+
+    def add(self, lang: str, split: list[bytes]) -> None:
+        self.words.append(np.fromiter(map(self.spelt.__getitem__, split), np.int64, len(split)))
+        self.langs.append(np.full(len(split), self.names[lang], np.int32))
+        self.held += len(split)
+
+    def phrases(self, frequent: np.ndarray | None) -> pa.Table:
+        """`(phrase, n)` of all phrases of up to two words or, given `frequent` pairs, of those triples whose pairs may be frequent.
+
+        A phrase is written as language, tab and words; the one without words
+        counts all words of a language. Phrases that begin alike are neighbours.
+        """
+        words, langs = np.append(np.concatenate(self.words), [0, 0]), np.concatenate(self.langs)
+        spelt = pa.array(list(self.spelt), pa.binary()).cast(pa.string())
+        texts = pc.binary_join_element_wise(pa.array(list(self.names), pa.string()), "", "\t")
+        at = np.flatnonzero(words)
+        counts, group = np.bincount(langs[at], minlength=len(self.names)), langs[at].astype(np.int64)
+        found = [pa.table({"phrase": texts, "n": counts})]
+
+        def longer(size: int) -> None:
+            nonlocal texts, counts, group
+            codes, group, counts = np.unique(group << 32 | words[at + size - 1], return_inverse=True, return_counts=True)
+            texts = pc.binary_join_element_wise(texts.take(codes >> 32), spelt.take(codes & 0xFFFFFFFF), " " if size > 1 else "")
+            found.append(pa.table({"phrase": texts, "n": counts}))
+
+        longer(1)
+        follows = words[at + 1] > 0
+        at, group = at[follows], group[follows]
+        longer(2)
+        if frequent is None:
+            return pa.concat_tables(found)
+        places = np.fromiter((xxh64_intdigest(text, 42) for text in texts.to_pylist()), np.uint64, len(texts)).view(np.int64) & (FILTER_BITS - 1)
+        may_be = np.zeros(len(words), bool)
+        may_be[at] = (frequent[places >> 6] >> (places & 63) & 1)[group] > 0
+        both = may_be[at] & may_be[at + 1]
+        at, group = at[both], group[both]
+        longer(3)
+        return found[-1]
+
+
+def count_phrases(docs: DataFrame, at_least: int, frequent: Broadcast | None = None) -> DataFrame:
+    """`(phrase, n)` of phrases found `at_least` times, as in `Batch.phrases`, and of those without words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelt, names, words, langs, held = Numbers({b".": 0}), Numbers(), [], [], 0
+        pairs = frequent.value if frequent else None
+        held = Batch()
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
                 for split in slices(text.as_py() or ""):
-                    words.append(np.fromiter(map(spelt.__getitem__, split), np.int64, len(split)))
-                    langs.append(np.full(len(split), names[lang.as_py()], np.int32))
-                    held += len(split)
-                    if held >= WORDS_AT_ONCE:
-                        yield from count_phrases(np.concatenate(words), np.concatenate(langs), list(spelt), list(names)).to_batches(100_000)
-                        spelt, names, words, langs, held = Numbers({b".": 0}), Numbers(), [], [], 0
-        if held:
-            yield from count_phrases(np.concatenate(words), np.concatenate(langs), list(spelt), list(names)).to_batches(100_000)
+                    held.add(lang.as_py(), split)
+                    if held.held >= WORDS_AT_ONCE:
+                        yield from held.phrases(pairs).to_batches(100_000)
+                        held = Batch()
+        if held.held:
+            yield from held.phrases(pairs).to_batches(100_000)
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     # Counts were already combined where they arose; dealing them out before the sum spares combining them again.
-    counts = (docs.select(lang.alias("lang"), "text").mapInArrow(count, "phrase string, n long")
-              .repartition("phrase").groupBy("phrase").agg(F.sum("n").alias("n")))
+    return (docs.select(lang.alias("lang"), "text").mapInArrow(count, "phrase string, n long")
+            .repartition("phrase").groupBy("phrase").agg(F.sum("n").alias("n"))
+            .where((F.col("n") >= at_least) | F.col("phrase").endswith("\t")))
+
+
+def phrase_filter(phrases: DataFrame) -> np.ndarray:
+    """A bit array of fixed size in which the place of every phrase is set."""
+    place = F.xxhash64("phrase").bitwiseAND(F.lit(FILTER_BITS - 1))
+    cells = (phrases.groupBy(F.shiftright(place, 6).alias("cell"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(xxhash64(phrase) & 63 as int))")).alias("bits")).toArrow())
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return bits
+
+
+def phrase_counts(docs: DataFrame, at_least: int) -> DataFrame:
+    """`(lang, w1, w2, w3, n)` of all phrases found `at_least` times, and one row without words for all of a language.
+
+    A triple is as rare as its rarer pair, so only triples of frequent pairs
+    are dealt out. Which pairs are frequent is told by a filter of fixed size:
+    the more of them there are, the more triples pass in vain, but none is lost.
+    """
+    context = docs.sparkSession.sparkContext
+    short = count_phrases(docs, at_least).checkpoint()
+    frequent = context.broadcast(phrase_filter(short.where("phrase like '% %'")))
+    counts = short.union(count_phrases(docs, at_least, frequent))
     found, words = F.col("phrase"), F.substring_index("phrase", "\t", -1)
     words_or_none = F.when(words != "", F.split(words, " "))
-    return (counts.where((F.col("n") >= at_least) | found.endswith("\t"))
-            .select(found.substr(F.lit(1), F.length(found) - F.length(words) - 1).alias("lang"),
-                    *(F.get(words_or_none, F.lit(k)).alias(word) for k, word in enumerate(WORDS)), "n"))
+    return counts.select(found.substr(F.lit(1), F.length(found) - F.length(words) - 1).alias("lang"),
+                         *(F.get(words_or_none, F.lit(k)).alias(word) for k, word in enumerate(WORDS)), "n")
 
 
 def with_beginnings(phrases: DataFrame, order: list[Column], names: tuple[str, str, str]) -> DataFrame:
