@@ -67,30 +67,33 @@ class Batch:
         """
         words, langs = np.append(np.concatenate(self.words), [0, 0]), np.concatenate(self.langs)
         spelt = pa.array(list(self.spelt), pa.binary()).cast(pa.string())
-        texts = pc.binary_join_element_wise(pa.array(list(self.names), pa.string()), "", "\t")
-        at = np.flatnonzero(words)
-        counts, group = np.bincount(langs[at], minlength=len(self.names)), langs[at].astype(np.int64)
-        found = [pa.table({"phrase": texts, "n": counts})]
+        names = pc.binary_join_element_wise(pa.array(list(self.names), pa.string()), "", "\t")
+
+        def joined(start: pa.Array, *numbers: np.ndarray) -> pa.Array:
+            return pc.binary_join_element_wise(start, *(spelt.take(pa.array(number)) for number in numbers), " ")
 
-        def longer(size: int) -> None:
-            nonlocal texts, counts, group
-            codes, group, counts = np.unique(group << 32 | words[at + size - 1], return_inverse=True, return_counts=True)
-            texts = pc.binary_join_element_wise(texts.take(codes >> 32), spelt.take(codes & 0xFFFFFFFF), " " if size > 1 else "")
-            found.append(pa.table({"phrase": texts, "n": counts}))
+        def longer(group: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
+            codes, group, counts = np.unique(group << 32 | word, return_inverse=True, return_counts=True)
+            return codes >> 32, codes & 0xFFFFFFFF, group, counts
 
-        longer(1)
+        at = np.flatnonzero(words)
+        lang, first, group, counts = longer(langs[at].astype(np.int64), words[at])
+        singles = pc.binary_join_element_wise(names.take(pa.array(lang)), spelt.take(pa.array(first)), "")
         follows = words[at + 1] > 0
-        at, group = at[follows], group[follows]
-        longer(2)
+        at = at[follows]
+        begun, second, group, pair_counts = longer(group[follows], words[at + 1])
         if frequent is None:
-            return pa.concat_tables(found)
-        places = np.fromiter((xxh64_intdigest(text, 42) for text in texts.to_pylist()), np.uint64, len(texts)).view(np.int64) & (FILTER_BITS - 1)
+            parts = [(names, np.bincount(lang, counts, len(names)).astype(np.int64)), (singles, counts),
+                     (joined(singles.take(pa.array(begun)), second), pair_counts)]
+            return pa.concat_tables(pa.table({"phrase": texts, "n": n}) for texts, n in parts)
+        hashed, of_lang = (np.fromiter((xxh64_intdigest(text, 42) for text in texts), np.uint64, len(texts)) for texts in (self.spelt, self.names))
+        places = of_lang[lang[begun]] ^ hashed[first[begun]] >> np.uint64(3) ^ hashed[second] >> np.uint64(7)
+        places = (places & np.uint64(FILTER_BITS - 1)).astype(np.int64)
         may_be = np.zeros(len(words), bool)
         may_be[at] = (frequent[places >> 6] >> (places & 63) & 1)[group] > 0
         both = may_be[at] & may_be[at + 1]
-        at, group = at[both], group[both]
-        longer(3)
-        return found[-1]
+        pair, third, _, counts = longer(group[both], words[at[both] + 2])
+        return pa.table({"phrase": joined(singles.take(pa.array(begun[pair])), second[pair], third), "n": counts})
 
 
 def count_phrases(docs: DataFrame, at_least: int, frequent: Broadcast | None = None) -> DataFrame:
@@ -115,11 +118,12 @@ def count_phrases(docs: DataFrame, at_least: int, frequent: Broadcast | None = N
             .where((F.col("n") >= at_least) | F.col("phrase").endswith("\t")))
 
 
-def phrase_filter(phrases: DataFrame) -> np.ndarray:
-    """A bit array of fixed size in which the place of every phrase is set."""
-    place = F.xxhash64("phrase").bitwiseAND(F.lit(FILTER_BITS - 1))
-    cells = (phrases.groupBy(F.shiftright(place, 6).alias("cell"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(xxhash64(phrase) & 63 as int))")).alias("bits")).toArrow())
+def phrase_filter(pairs: DataFrame) -> np.ndarray:
+    """A bit array of fixed size in which the place of every one of `pairs(lang, w1, w2)` is set."""
+    hashed = F.xxhash64("lang").bitwiseXOR(F.shiftrightunsigned(F.xxhash64("w1"), 3)).bitwiseXOR(F.shiftrightunsigned(F.xxhash64("w2"), 7))
+    place = hashed.bitwiseAND(F.lit(FILTER_BITS - 1))
+    cells = (pairs.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("cell"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toArrow())
     bits = np.zeros(FILTER_BITS // 64, np.int64)
     bits[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     return bits
@@ -132,14 +136,15 @@ def phrase_counts(docs: DataFrame, at_least: int) -> DataFrame:
     are dealt out. Which pairs are frequent is told by a filter of fixed size:
     the more of them there are, the more triples pass in vain, but none is lost.
     """
-    context = docs.sparkSession.sparkContext
-    short = count_phrases(docs, at_least).checkpoint()
-    frequent = context.broadcast(phrase_filter(short.where("phrase like '% %'")))
-    counts = short.union(count_phrases(docs, at_least, frequent))
-    found, words = F.col("phrase"), F.substring_index("phrase", "\t", -1)
-    words_or_none = F.when(words != "", F.split(words, " "))
-    return counts.select(found.substr(F.lit(1), F.length(found) - F.length(words) - 1).alias("lang"),
-                         *(F.get(words_or_none, F.lit(k)).alias(word) for k, word in enumerate(WORDS)), "n")
+    def by_word(counts: DataFrame) -> DataFrame:
+        found, words = F.col("phrase"), F.substring_index("phrase", "\t", -1)
+        words_or_none = F.when(words != "", F.split(words, " "))
+        return counts.select(found.substr(F.lit(1), F.length(found) - F.length(words) - 1).alias("lang"),
+                             *(F.get(words_or_none, F.lit(k)).alias(word) for k, word in enumerate(WORDS)), "n")
+
+    short = by_word(count_phrases(docs, at_least)).checkpoint()
+    frequent = docs.sparkSession.sparkContext.broadcast(phrase_filter(short.where("w2 is not null")))
+    return short.union(by_word(count_phrases(docs, at_least, frequent)))
 
 
 def with_beginnings(phrases: DataFrame, order: list[Column], names: tuple[str, str, str]) -> DataFrame:
