@@ -27,7 +27,7 @@ from ledgerlake.session import ensure_checkpoint_dir
 WORDS, THRESHOLD = 5, 0.8
 BANDS, ROWS = 20, 4          # finds a pair at the threshold with probability 0.99997
 SHINGLES_AT_ONCE = 300_000   # bounds the memory of a task
-BIN_CHARS = 8_000_000        # likewise, of tasks that compare groups
+BIN_CHARS = 2_000_000        # likewise, of tasks that compare groups
 
 
 def signatures(bags: list[np.ndarray], registers: int) -> np.ndarray:
@@ -158,7 +158,7 @@ def linked_astray(near: DataFrame, words: int, threshold: float, bin_chars: int
     crowds = crowds.withColumns({"blocks": F.ceil(F.col("chars") / bin_chars),
                                  "stray_blocks": F.ceil(F.col("stray_chars") / bin_chars)})
     volume = crowds.agg(F.sum(F.expr("chars * stray_blocks + stray_chars * blocks"))).first()[0] or 0
-    bins = volume // bin_chars + 1
+    bins = 2 * volume // bin_chars + 1   # several blocks may fall into one bin
 
     def block(count: str):
         return F.pmod(F.xxhash64("text_id"), F.greatest(F.col(count), F.lit(1)))

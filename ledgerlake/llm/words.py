@@ -14,7 +14,7 @@ _BASE = np.uint64(0x100000001B3)
 class WordHashes(dict):
     """64-bit hash of every word looked up, remembered until `limit` words are held."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 150_000):
         super().__init__()
         self.limit = limit
 
