@@ -1,6 +1,6 @@
 """Shuffle a corpus too large for memory and cut it into shards.
 
-First pass: a seeded hash of each row's place scatters the rows over buckets
+First pass: a seeded hash of each row scatters the rows over buckets
 that fit in memory. Second pass: every bucket gets a Fisher-Yates shuffle and
 is written. Bucket after bucket, the rows are then in uniformly random order,
 and dealing them out in turn gives shards whose row counts differ by one at
@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.session import new_work_dir
+from ledgerlake.session import ensure_checkpoint_dir, new_work_dir
 
-BUCKET_BYTES = 32_000_000
+BUCKET_BYTES = 16_000_000
+MANY_COPIES = 1_000
 
 
 def fisher_yates(rows: int, seed: int) -> np.ndarray:
@@ -29,19 +31,57 @@ def fisher_yates(rows: int, seed: int) -> np.ndarray:
     return order
 
 
+def row_bytes(docs: DataFrame) -> Column:
+    """About what a row takes in memory, from all of its columns."""
+    sizes = [F.lit(16 * len(docs.columns)).cast("long")]
+    for field in docs.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            sizes.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)).cast("long"))
+        elif isinstance(field.dataType, (T.ArrayType, T.StructType)):
+            sizes.append(F.coalesce(F.length(F.to_json(F.struct(field.name))), F.lit(0)).cast("long"))
+    return sum(sizes[1:], sizes[0])
+
+
+def numbered_copies(docs: DataFrame, many: int = MANY_COPIES) -> DataFrame:
+    """`docs` with `_content`, a hash of the whole row, and `_copy`, which tells copies of very frequent rows apart.
+
+    Copies are equal, so those of a row found more than `many` times are made
+    anew from one of them and their number; other rows have the copy 0.
+    """
+    keyed = docs.withColumns({"_content": F.xxhash64(*docs.columns), "_copy": F.lit(0).cast("long")})
+    frequent = keyed.groupBy("_content").agg(F.count("*").alias("_times")).where(F.col("_times") > many).checkpoint()
+    if frequent.isEmpty():
+        return keyed
+    one_each = (keyed.join(frequent, "_content").groupBy("_content", "_times")
+                .agg(F.first(F.struct(*docs.columns)).alias("_row")))
+    again = (one_each.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_times") - 1, F.lit(many))))
+             .repartition("_content", "_part")
+             .withColumn("_copy", F.explode(F.sequence("_part", F.least(F.col("_part") + many, F.col("_times")) - 1))))
+    return keyed.join(frequent, "_content", "left_anti").select(keyed.columns).union(
+        again.select(*(F.col("_row")[name].alias(name) for name in docs.columns), "_content", "_copy"))
+
+
 def shuffled(docs: DataFrame, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """`docs` in random order: written to the shared work folder and read again
-    with `_bucket` and `_place`, the row's place in its bucket's new order."""
+    with `_bucket` and `_place`, the row's place in its bucket's new order.
+
+    A row's bucket follows from its content, and buckets are sorted before
+    they are shuffled, so the order does not depend on how the table is stored
+    or how many tasks there are.
+    """
     spark = docs.sparkSession
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ensure_checkpoint_dir(spark)
+    size = docs.agg(F.sum(row_bytes(docs))).first()[0] or 0
     buckets = size // bucket_bytes + 1
-    scattered = docs.withColumn(
-        "_bucket", F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(seed)), F.lit(buckets)).cast("int"))
-    schema = T.StructType([*scattered.schema.fields, T.StructField("_place", T.LongType())])
+    scattered = numbered_copies(docs).withColumn(
+        "_bucket", F.pmod(F.xxhash64("_content", "_copy", F.lit(seed)), F.lit(buckets)).cast("int"))
+    schema = T.StructType([*docs.schema.fields, T.StructField("_bucket", T.IntegerType()), T.StructField("_place", T.LongType())])
 
     def shuffle(bucket: pa.Table) -> pa.Table:
+        stable = pc.sort_indices(bucket, sort_keys=[("_content", "ascending")])
         order = fisher_yates(len(bucket), hash((seed, bucket["_bucket"][0].as_py())) & (2**63 - 1))
-        return bucket.take(pa.array(order)).append_column("_place", pa.array(range(len(bucket)), pa.int64()))
+        return (bucket.drop_columns(["_content", "_copy"]).take(stable.take(pa.array(order)))
+                .append_column("_place", pa.array(range(len(bucket)), pa.int64())))
 
     path = new_work_dir(spark, "shuffled")
     scattered.groupBy("_bucket").applyInArrow(shuffle, schema).write.parquet(path)
@@ -54,7 +94,7 @@ def shard(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKE
     Row counts of shards differ by one at most. Every row is placed, whatever
     its text or id: repeated rows get places of their own. The same stored
     table and seed give the same shards. An empty table stays empty. Columns
-    of `docs` named shard or slot are replaced.
+    of `docs` named shard or slot are replaced. Maps are not supported.
     """
     rows = shuffled(docs.drop("shard", "slot"), seed, bucket_bytes)
     counts = sorted((row["_bucket"], row["count"]) for row in rows.groupBy("_bucket").count().collect())
@@ -63,7 +103,7 @@ def shard(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKE
     before = spark.createDataFrame([(bucket, start) for (bucket, _), start in zip(counts, starts, strict=False)],
                                    "_bucket int, _before long")
     place = F.col("_before") + F.col("_place")
-    return (rows.join(F.broadcast(before), "_bucket")   # one row for each bucket_bytes of text
+    return (rows.join(F.broadcast(before), "_bucket")   # one row for each bucket_bytes of data
             .withColumns({"shard": F.pmod(place, F.lit(shards)).cast("int"),
                           "slot": F.floor(place / F.lit(shards)).cast("long")})
             .drop("_bucket", "_place", "_before"))
