@@ -75,6 +75,10 @@ HEADINGS = {
     "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License", "BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License", "BSD License"),
 }
+# What follows a copyright notice in licence files, where no line end tells how far the holder's name goes.
+AFTER_NOTICES = ("All rights reserved", "Permission is hereby granted", "Permission to use", "Redistribution and use", "Licensed under",
+                 "Released under", "Everyone is permitted", "This program", "Gnomovision comes", "51 Franklin Street")
+_NOTICE = (r"(?i)(copyright\s*(\(c\)|©|:|\d{4}|[\[{<]yyyy)|©|\(c\)\s*\d{4})[^\n]*?(?=\n|\z|\b(" + "|".join(AFTER_NOTICES) + r")\b)")
 _TERMS_END = "END OF TERMS AND CONDITIONS"
 
 
@@ -83,8 +87,7 @@ def usual_forms(name: str, text: str) -> set[str]:
     forms = {text}
     if _TERMS_END in text:
         terms = text[:text.index(_TERMS_END)]
-        # The copyright line of the advice is often filled in, and then left out of the canonical text.
-        forms |= {terms, terms + _TERMS_END, re.sub(r"(?m)^.*Copyright [\[{]yyyy[\]}].*$", "", text)}
+        forms |= {terms, terms + _TERMS_END}
     if name.startswith("BSD"):
         forms |= {re.sub(r"(?m)^\s*\d\.", "", form) for form in forms}
         forms |= {f"All rights reserved.\n{form}" for form in forms}
@@ -99,8 +102,8 @@ def license_texts() -> dict[str, str]:
 
 
 def canonical(text: Column) -> Column:
-    """One form for all spellings of a licence text."""
-    text = F.regexp_replace(text, r"(?im)^[^\p{L}\p{N}\n]*(copyright\s*(\(c\)|©|:|\d{4})|©|\(c\)).*$", "")
+    """One form for all spellings and line breaks of a licence text, without its copyright notices."""
+    text = F.regexp_replace(text, _NOTICE, " ")
     text = F.regexp_replace(F.regexp_replace(F.lower(text), r"[-'’]", ""), r"[^\p{L}\p{N}]+", " ")
     respelt = text
     for spelling, usual in SPELLINGS.items():

@@ -171,12 +171,14 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     """The documents of `docs` that the rates choose, each at most once.
 
     A document stays if its rate exceeds its place in a fixed pseudo-random
-    order by id; at a rate of one it always does. Rows without an id stay.
+    order by id; at a rate of one it always does. Rows without an id stay, and
+    rows that share an id with another text are judged one by one.
     """
-    rates = mixing_rates(docs.select("doc_id", "text"), labelled, targets, most=1.0)
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    rates = mixing_rates(keyed.select("doc_id", "_text_key", "text"), labelled, targets, most=1.0)
     place = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1_000_003)) / 1_000_003
-    left_out = rates.where(F.col("rate") <= place).select("doc_id").distinct()
-    return docs.join(left_out, "doc_id", "left_anti").select(docs.columns)
+    left_out = rates.where(F.col("rate") <= place).select("doc_id", "_text_key").distinct()
+    return keyed.join(left_out, ["doc_id", "_text_key"], "left_anti").select(docs.columns)
 
 
 def labelled_domains(labels: DataFrame) -> DataFrame:
