@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import maintenance, pages, positions, reports, snapshots
+from ledgerlake.plans import dump_migration, maintenance, pages, positions, reports, snapshots
 from ledgerlake.session import build_session
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -55,8 +55,9 @@ def batch_jobs() -> dict[str, Job]:
                        "settlement_reconciliation", "audit_reconciliation", "close_trading_day", "assign_ids", "submit_requests",
                        "settle_requests", "ensure_default_portfolios", "migrate_users",
                        "migrate_holdings", "migrate_requests", "migrate_transactions",
-                       "migrate_news", "migrate_legacy_dump", "approx_asset_traders",
+                       "migrate_news", "approx_asset_traders",
                        "approx_active_portfolios_by_day", "notional_quantiles"]),
+        (dump_migration, ["migrate_legacy_dump", "migration_reconciliation", "migration_references"]),
     ]:
         jobs.update({name: getattr(module, name) for name in names})
     return jobs

@@ -226,52 +226,6 @@ def migrate_news(spark: SparkSession, root: str) -> DataFrame:
     return out["market_news_assets"]
 
 
-def migrate_legacy_dump(spark: SparkSession, root: str) -> DataFrame:
-    """Whole dump to current tables: parse once, route, check, write, report.
-
-    Returns one row per output table with rows written and rows rejected,
-    plus the integrity violations found in the migrated tables.
-    """
-    folder = new_work_dir(spark, "migrate_legacy_dump")
-    tuples, bad_lines = read_sql_dump(read_table(spark, root, "legacy_dump"))
-    tuples = write_and_read(spark, tuples, f"{folder}/_tuples")
-    bad_lines.write.parquet(f"{folder}/rejected_lines")
-    assets = read_table(spark, root, "assets")
-    strip = ["line_no", "tuple_no"]
-    users, r1 = M.migrate_users(tuples)
-    holdings, r2 = M.migrate_holdings(tuples)
-    requests, r3 = M.migrate_requests(tuples)
-    ledger, r4 = M.migrate_transactions(tuples)
-    news = M.migrate_news(tuples, assets)
-    items, r6 = M.pass_through(tuples, "watchlist_items")
-    passed, unknown = M.other_tables(tuples)
-    outputs = {"users": users.drop(*strip), "holdings": holdings.drop(*strip),
-               "trade_requests": requests.drop(*strip), "trade_ledger": ledger.drop(*strip),
-               "market_news": news["market_news"], "market_news_assets": news["market_news_assets"],
-               "watchlist_items": items.drop(*strip)}
-    rejects = {"users": r1, "holdings": r2, "trade_requests": r3, "trade_ledger": r4,
-               "market_news": news["rejects"], "watchlist_items": r6}
-    write_parquet_all({**{f"{folder}/{n}": df for n, df in outputs.items()},
-                       f"{folder}/rejected_tuples": M.union_rejects([*rejects.values(), unknown]),
-                       f"{folder}/passed_on": passed,
-                       f"{folder}/unknown_symbols": news["unknown_symbols"]})
-    written = {n: spark.read.parquet(f"{folder}/{n}") for n in outputs}
-    violations = I.integrity_scan({k: v for k, v in written.items() if k in CORE_TABLES})
-    violations.write.parquet(f"{folder}/violations")
-    counts = [written[n].agg(F.count(F.lit(1)).alias("rows_written"))
-              .select(F.lit(n).alias("table_name"), "rows_written") for n in outputs]
-    rej = [rejects[n].agg(F.count(F.lit(1)).alias("rows_rejected"))
-           .select(F.lit(n).alias("table_name"), "rows_rejected") for n in rejects]
-    report = M.union_rejects(counts).join(M.union_rejects(rej), "table_name", "left")
-    report = report.select("table_name", "rows_written",
-                           F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected"))
-    none = F.lit(0).cast("long")
-    return (report.unionByName(passed.groupBy("table_name").agg(F.count("*").alias("rows_written"))
-                               .withColumn("rows_rejected", none))
-            .unionByName(unknown.groupBy("table_name").agg(F.count("*").alias("rows_rejected"))
-                         .withColumn("rows_written", none)))
-
-
 # Sketches ----------------------------------------------------------------
 
 def approx_asset_traders(spark: SparkSession, root: str) -> DataFrame:

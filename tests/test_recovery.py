@@ -81,8 +81,7 @@ def test_dump_keeps_every_character(spark):
     lines = write_sql_dump(spark.createDataFrame([(text,) for text in texts], "t string"), "notes")
     tuples, rejects = read_sql_dump(lines.selectExpr("1L line_no", "line"))
     assert rejects.count() == 0 and sorted(row.fields[0] for row in tuples.collect()) == sorted(texts)
-    passed, unknown = migration.other_tables(tuples)
-    assert passed.count() == 0 and {row.reason for row in unknown.collect()} == {"UNKNOWN_TABLE"}
+    assert {row.reason for row in migration.judged_tuples(tuples).collect()} == {"UNKNOWN_TABLE"}
 
 
 def test_a_late_ledger_page_sorts_no_whole_ledger_in_one_task(spark, small):
