@@ -15,12 +15,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ledgerlake.functions.codes import valid_type
+from ledgerlake.functions.money import to_cents
 from ledgerlake.operators import positions as P
 from ledgerlake.operators.ranking import row_positions
-from ledgerlake.operators.valuation import portfolio_market_value, refresh_portfolio_values
-from ledgerlake.schemas import ALL_TABLES, SCHEMAS
+from ledgerlake.operators.valuation import live_values, portfolio_market_value
+from ledgerlake.schemas import ALL_TABLES, MONEY, SCHEMAS
 from ledgerlake.session import new_work_dir
+from ledgerlake.sources.keyed import add_part, add_version, latest_version, read_keyed
 from ledgerlake.sources.tables import SchemaMismatch, read_table
 from ledgerlake.sources.writes import (append_record, count_all, has_data, read_records,
                                        write_parquet_all)
@@ -71,43 +75,55 @@ def end_of_day_positions(spark: SparkSession, root: str) -> DataFrame:
 
 # Incremental upsert ----------------------------------------------------------
 
+_KEY = ["portfolio_id", "asset_id"]
+_VALUES = T.StructType([T.StructField("portfolio_id", T.LongType()), T.StructField("total_value", MONEY)])
+_BEFORE_ALL = -(2 ** 62)   # below every transaction_id
+
+
 def incremental_update(spark: SparkSession, holdings: DataFrame, ledger: DataFrame,
                        assets: DataFrame, portfolios: DataFrame, store: str) -> DataFrame:
-    """Upsert ledger trades into the holdings snapshot; revalue touched portfolios.
-
-    The store's log records each version's holdings and the last applied
-    transaction_id. A rerun, or a restart after a stop, applies only trades
-    above that id to the latest recorded holdings, so nothing is applied
-    twice; a run stopped before its record leaves only an unrecorded folder.
+    """Upsert ledger trades into the stored positions; revalue touched portfolios.
+
+    The first run takes ``holdings`` over into the store. Positions and values
+    are keyed tables there, so a run reads the positions its trades touch and
+    those of touched portfolios, and writes only what changed. The store's log
+    tells the last applied transaction_id: a rerun, or a restart after a stop,
+    applies only later trades, and a run stopped before its record leaves only
+    files nobody reads.
     """
-    log = read_records(spark, f"{store}/_log")
-    mark = log[-1] if log else None
-    if mark is not None:
-        opening = spark.read.parquet(mark["holdings"])
-        ledger = ledger.where(F.col("transaction_id") > F.lit(mark["upto"]))
-        version = mark["version"] + 1
-        # Values of earlier runs stand until a later run touches their portfolio.
-        known = spark.read.parquet(mark["values"]).select("portfolio_id", F.lit(True).alias("_known"),
-                                                          F.col("total_value").alias("_value"))
-        portfolios = portfolios.join(known, "portfolio_id", "left").withColumn(
-            "total_value", F.when(F.col("_known"), F.col("_value")).otherwise(F.col("total_value"))).drop("_known", "_value")
-    else:
-        opening, version = holdings, 1
-    run = f"{store}/v={version}/run={_run_id()}"
-    P.fold_ledger(ledger, opening, "final").write.parquet(f"{run}/final")
-    keys = spark.read.parquet(f"{run}/final")
-    keys.where(F.col("quantity").isNotNull()).drop("touched").write.parquet(f"{run}/holdings")
-    final = spark.read.parquet(f"{run}/holdings")
-    refresh_portfolio_values(portfolios, final, assets,
-                             keys.where(F.col("touched")).select("portfolio_id")) \
-        .write.parquet(f"{run}/portfolio_values")
-    applied = [x for x in (ledger.agg(F.max("transaction_id")).first()[0],
-                           mark["upto"] if mark else None) if x is not None]
-    append_record(spark, f"{store}/_log",
-                  {"version": version, "holdings": f"{run}/holdings",
-                   "values": f"{run}/portfolio_values",
-                   "upto": max(applied) if applied else -(2 ** 63)})
-    return spark.read.parquet(f"{run}/portfolio_values")
+    version, record = latest_version(spark, f"{store}/log")
+    run = f"{store}/run={_run_id()}"
+
+    def grown(name: str, schema: T.StructType, keys: list[str]) -> list[dict]:
+        return add_part(spark, record.get(name, []), f"{run}/{name}", schema, keys, f"{store}/merged")
+
+    if not record:
+        (holdings.dropDuplicates(_KEY)
+         .select(*_KEY, "quantity", "average_buy_price", F.lit(True).alias("is_open"), F.lit(_BEFORE_ALL).alias("last_tx"))
+         .write.parquet(f"{run}/opening"))
+        record = {"upto": _BEFORE_ALL, "positions": add_part(spark, [], f"{run}/opening", P.STATE_SCHEMA, _KEY, f"{store}/merged")}
+    ledger = ledger.where(F.col("transaction_id") > F.lit(record["upto"]))
+    trades = ledger.where(valid_type() & (F.col("quantity") > 0))
+    state = read_keyed(spark, record["positions"], P.STATE_SCHEMA, _KEY, trades.select(*_KEY).distinct())
+    P.advance_positions(state, trades).write.parquet(f"{run}/positions")
+    moved = spark.read.parquet(f"{run}/positions")
+    record = {**record, "positions": grown("positions", P.STATE_SCHEMA, _KEY)}
+
+    # Values of earlier runs stand until a later run touches their portfolio.
+    touched = moved.where("changed").select("portfolio_id").distinct()
+    held = read_keyed(spark, record["positions"], P.STATE_SCHEMA, _KEY, touched).where("is_open")
+    (touched.join(live_values(held, assets), "portfolio_id", "left")
+     .select("portfolio_id", F.coalesce("live_value", to_cents(F.lit(0))).alias("total_value")).write.parquet(f"{run}/values"))
+    last = ledger.agg(F.max("transaction_id")).first()[0]
+    record = {**record, "values": grown("values", _VALUES, ["portfolio_id"]), "upto": record["upto"] if last is None else last}
+    add_version(spark, f"{store}/log", version + 1, record)
+
+    now = spark.read.parquet(f"{run}/values").select("portfolio_id", F.lit(True).alias("touched"))
+    known = read_keyed(spark, record["values"], _VALUES, ["portfolio_id"]).select(
+        "portfolio_id", F.lit(True).alias("known"), F.col("total_value").alias("value"))
+    return portfolios.join(now, "portfolio_id", "left").join(known, "portfolio_id", "left").select(
+        "portfolio_id", F.coalesce("touched", F.lit(False)).alias("touched"),
+        F.when(F.col("known"), F.col("value")).otherwise(F.col("total_value")).alias("total_value"))
 
 
 def incremental_position_update(spark: SparkSession, root: str) -> DataFrame:

@@ -1,51 +1,64 @@
-"""Ledger streams: exactly-once ingest, large-trade alerts, daily volume.
-
-Each micro-batch is handled by ``foreachBatch`` with its batch id. Output
-is written once into its own ``batch_id=N`` folder: a retried batch whose
-output is already there writes nothing, and nothing is ever overwritten. A batch
-de-duplicates its rows and drops transactions that earlier batches already
-stored, reading only the trade months the batch touches; that keeps every
-transaction once across retries and restarts without unbounded stream
-state.
+"""Ledger streams: ingest, large-trade alerts, daily volume.
+
+Trades are stored by month of their date. A micro-batch leaves out what its
+months already hold and reads no other month, so its cost does not grow with
+the batches before it. That also makes a retry safe: whatever the attempt
+before managed to store is found and not stored again.
 """
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.functions.money import notional
 from ledgerlake.operators.reports import HIGH_VALUE_THRESHOLD
-from ledgerlake.sources.writes import read_finished, write_once
+from ledgerlake.schemas import SCHEMAS, TS
+from ledgerlake.sources.keyed import KeyedTable
+from ledgerlake.sources.writes import has_data
 from ledgerlake.streaming.positions import read_ledger_stream
 
-LEDGER_COLUMNS = ["transaction_id", "request_id", "portfolio_id", "asset_id", "type_id",
-                  "quantity", "price_per_unit", "transaction_date"]
+LEDGER_COLUMNS = SCHEMAS["trade_ledger"].names
+ALERTS = T.StructType([T.StructField("transaction_id", T.LongType()), T.StructField("portfolio_id", T.LongType()),
+                       T.StructField("notional", T.DecimalType(31, 6)), T.StructField("transaction_date", TS)])
+VOLUMES = T.StructType([T.StructField("day", T.DateType()), T.StructField("day_vol", T.DecimalType(38, 6))])
+
+
+def read_months(spark: SparkSession, store: str, schema: T.StructType, months: list[date | None]) -> DataFrame:
+    """The rows of some months of a store; other months are not even listed."""
+    stored = spark.createDataFrame([], schema)
+    for month in months:
+        path = f"{store}/month={month or '__HIVE_DEFAULT_PARTITION__'}"
+        if has_data(spark, path):
+            stored = stored.unionByName(spark.read.schema(schema).parquet(path))
+    return stored
 
 
 def store_new_rows(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
     """Append this batch's unseen transactions to the month-partitioned store.
 
-    Returns the rows this batch stored (read back from the store).
+    Returns the rows this batch stored, those of an interrupted attempt
+    included.
     """
     spark = batch.sparkSession
+    schema = T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])
     rows = (batch.dropDuplicates(["transaction_id"])
-            .withColumn("month", F.trunc("transaction_date", "month"))).persist()
-    stored = read_finished(spark, store)
-    if stored is not None:
-        months = [r[0] for r in rows.select("month").distinct().collect()]
-        in_months = F.col("month").isin([m for m in months if m is not None])
-        if None in months:
-            in_months = in_months | F.col("month").isNull()
-        earlier = stored.where(in_months & (F.col("batch_id") < batch_id)).select("transaction_id")
-        rows = rows.join(earlier, "transaction_id", "left_anti")
-    target = f"{store}/batch_id={batch_id}"
-    write_once(rows.hint("rebalance", "month"), target, partition_by=["month"])
+            .withColumns({"batch_id": F.lit(batch_id).cast("long"), "month": F.trunc("transaction_date", "month")})).persist()
+    months = [r[0] for r in rows.select("month").distinct().collect()]
+    known = read_months(spark, store, schema, months).select("transaction_id")
+    new = rows.join(known, "transaction_id", "left_anti")
+    new.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(store)
     rows.unpersist()
-    stored = read_finished(spark, store)
-    return rows.limit(0) if stored is None else stored.where(F.col("batch_id") == batch_id).drop("batch_id")
+    return read_months(spark, store, schema, months).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
+def _stored(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
+    """All rows of a store; none before the first batch."""
+    return spark.read.schema(schema).parquet(store) if has_data(spark, store) else spark.createDataFrame([], schema)
 
 
 def _run(spark: SparkSession, source_dir: str, checkpoint: str, handler,
@@ -64,7 +77,7 @@ def run_ingest(spark: SparkSession, source_dir: str, store: str, checkpoint: str
 
 
 def stored_ledger(spark: SparkSession, store: str) -> DataFrame:
-    return read_finished(spark, store).select(*LEDGER_COLUMNS)
+    return _stored(spark, store, SCHEMAS["trade_ledger"])
 
 
 def run_high_value_alerts(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
@@ -72,44 +85,40 @@ def run_high_value_alerts(spark: SparkSession, source_dir: str, sink: str, check
     """Raise one alert per distinct trade with notional above the threshold."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         big = (batch.withColumn("notional", notional())
-               .where(F.col("notional") > F.lit(Decimal(threshold)))
-               .dropDuplicates(["transaction_id"])).persist()
-        earlier = read_finished(spark, sink)
-        if earlier is not None:
-            # Ids rise over time, so the batch's range skips the files of most earlier alerts.
-            low, high = big.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-            known = earlier.where((F.col("batch_id") < batch_id) & F.col("transaction_id").between(low, high))
-            big = big.join(known.select("transaction_id"), "transaction_id", "left_anti")
-        write_once(big.select("transaction_id", "portfolio_id", "notional", "transaction_date"),
-                   f"{sink}/batch_id={batch_id}")
-        big.unpersist()
+               .where(F.col("notional") > F.lit(Decimal(threshold))))
+        store_new_rows(big.select(*ALERTS.names), batch_id, sink)
 
     _run(spark, source_dir, checkpoint, handle, files_per_batch)
 
 
 def alerts(spark: SparkSession, sink: str) -> DataFrame:
-    return read_finished(spark, sink).select("transaction_id", "portfolio_id", "notional",
-                                           "transaction_date")
+    return _stored(spark, sink, ALERTS)
 
 
 def run_daily_volume(spark: SparkSession, source_dir: str, store: str, sink: str,
                      checkpoint: str, files_per_batch: int = 1) -> None:
-    """Per-day notional deltas of each batch's new transactions.
+    """Add each batch's new transactions to the notional of their days.
 
     Late back-dated trades add to their own day whenever they arrive; no
     watermark drops them.
     """
+    volumes = KeyedTable(spark, sink, VOLUMES, ["day"])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = store_new_rows(batch, batch_id, store)
-        deltas = (new.where(F.col("transaction_date").isNotNull())
-                  .groupBy(F.to_date("transaction_date").alias("day"))
-                  .agg(F.sum(notional()).alias("day_vol")))
-        write_once(deltas, f"{sink}/batch_id={batch_id}")
+        if volumes.done(batch_id):
+            return
+        added = (new.where(F.col("transaction_date").isNotNull())
+                 .groupBy(F.to_date("transaction_date").alias("day"))
+                 .agg(F.sum(notional()).cast("decimal(38,6)").alias("added"))).persist()
+        so_far = added.join(volumes.read(added.select("day")), "day", "left")
+        volumes.put(so_far.select("day", (F.coalesce("day_vol", F.lit(0)) + F.col("added")).cast("decimal(38,6)").alias("day_vol")),
+                    batch_id)
+        added.unpersist()
 
     _run(spark, source_dir, checkpoint, handle, files_per_batch)
 
 
 def daily_volume(spark: SparkSession, sink: str) -> DataFrame:
-    """Current gross notional per day: the sum of all batches' deltas."""
-    return (read_finished(spark, sink).groupBy("day")
-            .agg(F.sum("day_vol").cast("decimal(38,6)").alias("day_vol")))
+    """Current gross notional per day."""
+    return KeyedTable(spark, sink, VOLUMES, ["day"]).read()

@@ -1,100 +1,33 @@
-"""Positions kept current from the ledger read as a stream.
-
-State is kept per portfolio: one entry per asset the portfolio ever held
-(quantity and average cost as exact integers, last applied
-transaction_id). A portfolio holds at most one entry per asset, so the
-state is bounded by the asset count and never expires. Each micro-batch
-applies its trades in transaction_id order; a trade whose id is not above
-the last one applied for its position is flagged and skipped, so a
-replayed file or a retried batch never applies twice.
-
-The sink is written once per micro-batch id (a retried batch whose output
-is already there writes nothing): positions that changed, and the market
-value of every portfolio that was touched.
+"""Positions and portfolio values kept current from the ledger read as a stream.
+
+Both are keyed tables that grow by what a micro-batch changed. A batch reads
+the positions its trades touch, applies the trades in transaction_id order
+and writes the outcome; a portfolio's value moves by what its positions
+gained or lost, so its other positions are not read. Work is dealt out by
+position: a portfolio with most of the trades spreads over all tasks.
+
+A batch counts once its version is in the log. A batch that is retried after
+that writes nothing, and one that stopped before leaves files nobody reads.
+A trade whose id is not above the last one applied to its position is
+flagged and skipped, so a file that arrives again changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from ledgerlake.functions.money import (CENT_SCALE, QTY_SCALE, money_from_cents, notional,
-                                        qty_from_units, scaled_units, to_cents)
-from ledgerlake.operators.positions import CHANGING_OUTCOMES, step
-from ledgerlake.schemas import SCHEMAS
-from ledgerlake.sources.writes import read_finished, write_once
-
-_STATE_SCHEMA = ("assets array<long>, qty array<long>, avg array<long>, "
-                 "is_open array<boolean>, last_tx array<long>")
-_OUT_SCHEMA = ("portfolio_id long, asset_id long, q long, a long, is_open boolean, "
-               "changed boolean, stale_trades long, last_tx long")
-
-
-def _apply_portfolio(key: tuple, batches: Iterator[pd.DataFrame],
-                     state: GroupState) -> Iterator[pd.DataFrame]:
-    portfolio_id = key[0]
-    if state.exists:
-        assets, qty, avg, is_open, last_tx = state.get
-        book = {a: [q, v, o, t] for a, q, v, o, t in zip(assets, qty, avg, is_open, last_tx)}
-    else:
-        book = {}
-    # One group's rows may arrive in several chunks; order them all by id.
-    chunks = list(batches)
-    cols = ["asset_id", "transaction_id", "type_id", "q", "p"]
-    if len(chunks) == 1:
-        arrays = [chunks[0][c].to_numpy() for c in cols]
-    else:
-        arrays = [np.concatenate([ch[c].to_numpy() for ch in chunks]) for c in cols]
-    order = np.argsort(arrays[1], kind="stable")
-    changed: set[int] = set()
-    stale: dict[int, int] = {}
-    for aid, tx, type_id, q, p in zip(*[a[order].tolist() for a in arrays]):
-        entry = book.get(aid)
-        if entry is not None and entry[3] is not None and tx <= entry[3]:
-            stale[aid] = stale.get(aid, 0) + 1
-            continue
-        has = bool(entry and entry[2])
-        cur_q, cur_a = (entry[0], entry[1]) if has else (0, 0)
-        has, cur_q, cur_a, outcome = step(has, cur_q, cur_a, type_id, q, p)
-        if entry is None:
-            entry = [0, 0, False, None]
-            book[aid] = entry
-        entry[3] = tx
-        if outcome in CHANGING_OUTCOMES:
-            entry[0], entry[1], entry[2] = cur_q, cur_a, has
-            changed.add(aid)
-    # Entries that never opened carry only their last id.
-    state.update((list(book), [e[0] for e in book.values()], [e[1] for e in book.values()],
-                  [e[2] for e in book.values()], [e[3] for e in book.values()]))
-    if not changed and not stale:
-        return
-    rows = [(portfolio_id, aid, e[0], e[1], e[2], aid in changed, stale.get(aid, 0), e[3])
-            for aid, e in book.items()
-            if aid in changed or aid in stale or (changed and e[2])]
-    yield pd.DataFrame(rows, columns=["portfolio_id", "asset_id", "q", "a", "is_open", "changed",
-                                      "stale_trades", "last_tx"])
-
-
-def position_updates(trades: DataFrame) -> DataFrame:
-    """Stateful per-portfolio position keeping over a streaming ledger.
-
-    For every portfolio touched in a micro-batch, emits its changed
-    positions (closed ones with is_open false) and all its other open
-    positions, so the batch can revalue it; positions with skipped stale
-    trades are emitted with their count.
-    """
-    events = trades.select(
-        "portfolio_id", "asset_id", "transaction_id", "type_id",
-        scaled_units(F.col("quantity"), QTY_SCALE).alias("q"),
-        scaled_units(F.col("price_per_unit"), CENT_SCALE).alias("p"))
-    return (events.groupBy("portfolio_id")
-            .applyInPandasWithState(_apply_portfolio, _OUT_SCHEMA, _STATE_SCHEMA, "update",
-                                    GroupStateTimeout.NoTimeout))
+from pyspark.sql import types as T
+
+from ledgerlake.functions.money import notional, to_cents
+from ledgerlake.operators.positions import STATE_SCHEMA, advance_positions
+from ledgerlake.schemas import MONEY, SCHEMAS
+from ledgerlake.sources.keyed import add_part, add_version, latest_version, read_keyed
+
+POSITION = ["portfolio_id", "asset_id"]
+VALUES = T.StructType([T.StructField("portfolio_id", T.LongType()), T.StructField("worth", T.DecimalType(38, 6))])
+PRICES = T.StructType([T.StructField("asset_id", T.LongType()), T.StructField("current_price", MONEY)])
 
 
 def read_ledger_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -103,53 +36,96 @@ def read_ledger_stream(spark: SparkSession, source_dir: str, files_per_batch: in
             .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
 
 
+class PositionBook:
+    """The positions and values stored below ``sink``, and how they change."""
+
+    def __init__(self, spark: SparkSession, sink: str):
+        self.spark, self.sink = spark, sink
+        self.version, self.record = latest_version(spark, f"{sink}/log")
+
+    def positions(self, only: DataFrame | None = None) -> DataFrame:
+        return read_keyed(self.spark, self.record.get("positions", []), STATE_SCHEMA, POSITION, only)
+
+    def values(self, only: DataFrame | None = None) -> DataFrame:
+        """``worth``: the exact value of every portfolio that ever changed, at the stored prices."""
+        return read_keyed(self.spark, self.record.get("values", []), VALUES, ["portfolio_id"], only)
+
+    def prices(self) -> DataFrame:
+        path = self.record.get("prices")
+        return self.spark.read.schema(PRICES).parquet(path) if path else self.spark.createDataFrame([], PRICES)
+
+    def _commit(self, **changes) -> None:
+        self.record = {**self.record, **changes}
+        self.version += 1
+        add_version(self.spark, f"{self.sink}/log", self.version, self.record)
+
+    def _moved(self, gains: DataFrame, path: str) -> list[dict]:
+        """Write the new value of every portfolio in ``gains(portfolio_id, gain)``."""
+        gains = gains.groupBy("portfolio_id").agg(F.sum("gain").alias("gain"))
+        old = self.values(gains.select("portfolio_id"))
+        (gains.join(old, "portfolio_id", "left")
+         .select("portfolio_id", (F.coalesce("worth", F.lit(0)) + F.col("gain")).cast("decimal(38,6)").alias("worth"))
+         .write.parquet(path))
+        return add_part(self.spark, self.record.get("values", []), path, VALUES, ["portfolio_id"], f"{self.sink}/merged")
+
+    def reprice(self, assets: DataFrame) -> None:
+        """Take over current prices; only positions in assets whose price changed are read."""
+        new = assets.groupBy("asset_id").agg(F.max("current_price").alias("current_price"))
+        price = {name: F.coalesce(F.col(f"{name}.current_price"), F.lit(0)) for name in ("new", "old")}
+        changed = (new.alias("new").join(self.prices().alias("old"), "asset_id", "full").where(price["new"] != price["old"])
+                   .select("asset_id", (price["new"] - price["old"]).alias("rise"))).persist()
+        if "prices" not in self.record or not changed.isEmpty():
+            run = uuid.uuid4().hex
+            new.write.parquet(f"{self.sink}/prices/{run}")
+            values = self.record.get("values", [])
+            if values:
+                held = self.positions(changed.select("asset_id")).where("is_open").join(changed, "asset_id")
+                values = self._moved(held.select("portfolio_id", notional("quantity", "rise").alias("gain")), f"{self.sink}/repriced/{run}")
+            self._commit(prices=f"{self.sink}/prices/{run}", values=values)
+        changed.unpersist()
+
+    def apply(self, trades: DataFrame, batch_id: int) -> None:
+        """Apply a micro-batch once and write what it changed.
+
+        ``positions`` and ``values`` below the sink have a folder for each
+        batch, with the positions traded and the values of touched portfolios.
+        """
+        if batch_id <= self.record.get("batch_id", -1):
+            return
+        trades = trades.select("portfolio_id", "asset_id", "transaction_id", "type_id", "quantity", "price_per_unit").persist()
+        attempt = f"batch_id={batch_id}/attempt=a{uuid.uuid4().hex}"
+        state = self.positions(trades.select(*POSITION).distinct())
+        advance_positions(state, trades).write.parquet(f"{self.sink}/positions/{attempt}")
+        trades.unpersist()
+        moved = self.spark.read.parquet(f"{self.sink}/positions/{attempt}").where("changed").join(self.prices(), "asset_id", "left")
+        gain = notional(F.col("quantity") - F.col("quantity_before"), F.coalesce("current_price", F.lit(0).cast(MONEY)))
+        values = self._moved(moved.select("portfolio_id", gain.alias("gain")), f"{self.sink}/values/{attempt}")
+        positions = add_part(self.spark, self.record.get("positions", []), f"{self.sink}/positions/{attempt}", STATE_SCHEMA, POSITION,
+                             f"{self.sink}/merged")
+        self._commit(batch_id=batch_id, positions=positions, values=values)
+
+
 def run_position_stream(spark: SparkSession, source_dir: str, assets: DataFrame, sink: str,
                         checkpoint: str, files_per_batch: int = 1) -> None:
     """Run the position stream over all available files, then stop.
 
-    Per micro-batch it writes ``positions/batch_id=N`` (changed positions)
-    and ``values/batch_id=N`` (value of every touched portfolio at current
-    prices). Restarting with the same checkpoint resumes where it stopped.
+    Restarting with the same checkpoint and sink resumes where it stopped;
+    prices that changed in between are taken over first.
     """
-    prices = assets.select("asset_id", "current_price")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        positions = batch.where(F.col("changed") | (F.col("stale_trades") > 0)).select(
-            "portfolio_id", "asset_id",
-            F.when(F.col("is_open"), qty_from_units(F.col("q")))
-             .otherwise(F.lit(0).cast("decimal(15,4)")).alias("quantity"),
-            F.when(F.col("is_open"), money_from_cents(F.col("a"))).alias("average_buy_price"),
-            "changed", "stale_trades", "last_tx")
-        write_once(positions, f"{sink}/positions/batch_id={batch_id}")
-        touched = batch.where(F.col("changed")).select("portfolio_id").distinct()
-        open_now = batch.where(F.col("is_open")).select(
-            "portfolio_id", "asset_id", qty_from_units(F.col("q")).alias("quantity"))
-        worth = (open_now.join(prices, "asset_id")
-                 .groupBy("portfolio_id")
-                 .agg(to_cents(F.sum(notional("quantity", "current_price"))).alias("_v")))
-        values = touched.join(worth, "portfolio_id", "left").select(
-            "portfolio_id", F.coalesce("_v", to_cents(F.lit(0))).alias("total_value"))
-        write_once(values, f"{sink}/values/batch_id={batch_id}")
-        batch.unpersist()
-
-    query = (position_updates(read_ledger_stream(spark, source_dir, files_per_batch))
-             .writeStream.foreachBatch(write_batch).outputMode("update")
+    book = PositionBook(spark, sink)
+    book.reprice(assets)
+    query = (read_ledger_stream(spark, source_dir, files_per_batch)
+             .writeStream.foreachBatch(book.apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def latest_positions(spark: SparkSession, sink: str) -> DataFrame:
-    """Each position's latest emitted state: open, or quantity 0 when closed."""
-    emitted = read_finished(spark, f"{sink}/positions").where(F.col("changed"))
-    latest = (emitted.groupBy("portfolio_id", "asset_id")
-              .agg(F.max_by(F.struct("quantity", "average_buy_price"), "batch_id").alias("_s")))
-    return latest.select("portfolio_id", "asset_id", F.col("_s.quantity").alias("quantity"),
-                         F.col("_s.average_buy_price").alias("average_buy_price"))
+    """Every position that ever opened: its present state, or quantity 0 when closed."""
+    return PositionBook(spark, sink).positions().where(F.col("quantity").isNotNull()).select(
+        *POSITION, "quantity", "average_buy_price")
 
 
 def latest_values(spark: SparkSession, sink: str) -> DataFrame:
-    """Each touched portfolio's value after the last batch that touched it."""
-    values = read_finished(spark, f"{sink}/values")
-    return (values.groupBy("portfolio_id")
-            .agg(F.max_by("total_value", "batch_id").alias("total_value")))
+    """The value of every portfolio whose positions ever changed."""
+    return PositionBook(spark, sink).values().select("portfolio_id", to_cents(F.col("worth")).alias("total_value"))

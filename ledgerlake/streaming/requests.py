@@ -17,12 +17,13 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlake.functions.money import (CENT_SCALE, QTY_SCALE, money_from_cents, qty_from_units,
                                         scaled_units)
-from ledgerlake.schemas import ADMIN_ROLE, APPROVED, PENDING, REJECTED, SCHEMAS
-from ledgerlake.sources.writes import read_finished, write_once
+from ledgerlake.schemas import ADMIN_ROLE, APPROVED, PENDING, REJECTED, SCHEMAS, TS
+from ledgerlake.sources.keyed import KeyedTable
 
 _EVENT_COLUMNS = ["request_id", "kind", "seq", "user_id", "portfolio_id", "asset_id", "type_id",
                   "q", "p", "status_id", "created_at", "action", "is_admin"]
@@ -30,8 +31,10 @@ _STATE_SCHEMA = ("known boolean, status int, user_id long, portfolio_id long, as
                  "type_id int, q long, p long, created_at timestamp_ntz, "
                  "waiting_seq array<long>, waiting_action array<string>, "
                  "waiting_admin array<boolean>")
-_OUT_SCHEMA = ("request_id long, user_id long, portfolio_id long, asset_id long, type_id int, "
-               "q long, p long, created_at timestamp_ntz, status_id int, in_queue boolean")
+_OUT_SCHEMA = T.StructType([
+    *(T.StructField(name, T.LongType()) for name in ("request_id", "user_id", "portfolio_id", "asset_id")),
+    T.StructField("type_id", T.IntegerType()), T.StructField("q", T.LongType()), T.StructField("p", T.LongType()),
+    T.StructField("created_at", TS), T.StructField("status_id", T.IntegerType()), T.StructField("in_queue", T.BooleanType())])
 
 
 def _track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -102,10 +105,8 @@ def run_request_queue(spark: SparkSession, requests_dir: str, decisions_dir: str
     decisions = (spark.readStream.schema(SCHEMAS["request_decisions"])
                  .option("maxFilesPerTrigger", files_per_batch).parquet(decisions_dir))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, f"{sink}/batch_id={batch_id}")
-
-    query = (queue_updates(requests, decisions, users).writeStream.foreachBatch(write_batch)
+    queue = KeyedTable(spark, sink, _OUT_SCHEMA, ["request_id"])
+    query = (queue_updates(requests, decisions, users).writeStream.foreachBatch(queue.put)
              .outputMode("update").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -113,9 +114,7 @@ def run_request_queue(spark: SparkSession, requests_dir: str, decisions_dir: str
 
 def pending_queue(spark: SparkSession, sink: str) -> DataFrame:
     """Requests whose latest state is pending."""
-    latest = (read_finished(spark, sink).groupBy("request_id")
-              .agg(F.max_by(F.struct("*"), "batch_id").alias("_s")))
-    return (latest.select("_s.*").where(F.col("in_queue"))
+    return (KeyedTable(spark, sink, _OUT_SCHEMA, ["request_id"]).read().where(F.col("in_queue"))
             .select("request_id", "user_id", "portfolio_id", "asset_id", "type_id",
                     qty_from_units(F.col("q")).alias("quantity"),
                     money_from_cents(F.col("p")).alias("requested_price"), "created_at",

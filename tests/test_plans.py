@@ -119,12 +119,6 @@ def test_writes_never_replace_earlier_output(spark, small):
     from ledgerlake.plans.snapshots import end_of_day, read_snapshot
     from ledgerlake.session import new_work_dir
     from ledgerlake.sources.tables import read_table
-    from ledgerlake.sources.writes import write_once
-
-    target = f"{new_work_dir(spark, 'test_once')}/batch_id=0"
-    assert write_once(spark.range(5), target) is True
-    assert write_once(spark.range(7), target) is False   # a retry finds the output there
-    assert spark.read.parquet(target).count() == 5
 
     store = new_work_dir(spark, "test_eod")
     t = {n: read_table(spark, small, n) for n in ("trade_ledger", "assets", "portfolios")}

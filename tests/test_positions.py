@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import positions as P
 from ledgerlake.plans.snapshots import chunked_replay
@@ -177,6 +178,26 @@ def test_chunked_replay_resumes_after_a_stop(spark, small):
     assert positions_of(resumed) == positions_of(P.replay_holdings(led))
 
 
+def test_incremental_update_writes_only_what_its_trades_touch(spark, small):
+    from ledgerlake.plans.snapshots import incremental_update
+    from ledgerlake.session import new_work_dir
+    from ledgerlake.sources.keyed import latest_version
+    from ledgerlake.sources.tables import read_tables
+
+    t = read_tables(spark, small, ["holdings", "trade_ledger", "assets", "portfolios"])
+    store, ids = new_work_dir(spark, "test_small_change"), [r[0] for r in t["trade_ledger"].select("transaction_id").distinct()
+                                                           .orderBy(F.desc("transaction_id")).limit(5).collect()]
+    for upto in (min(ids) - 1, max(ids)):
+        out = incremental_update(spark, t["holdings"], t["trade_ledger"].where(F.col("transaction_id") <= upto), t["assets"],
+                                 t["portfolios"], store)
+    newest = latest_version(spark, f"{store}/log")[1]["positions"][-1]
+    assert newest["rows"] <= 5   # one row for each position traded since
+    whole = incremental_update(spark, t["holdings"], t["trade_ledger"], t["assets"], t["portfolios"], new_work_dir(spark, "test_whole"))
+    assert sorted(map(tuple, out.select("portfolio_id", "total_value").collect()), key=str) == sorted(
+        map(tuple, whole.select("portfolio_id", "total_value").collect()), key=str)
+    assert out.where("touched").count() <= 5
+
+
 def test_incremental_update_revalues_only_touched_portfolios(spark, small):
     from pyspark.sql import functions as F
 

@@ -6,12 +6,14 @@ import random
 from datetime import datetime
 from decimal import Decimal
 
+from pyspark.sql.types import LongType, StructField, StructType
+
 from ledgerlake.operators import migration, positions, reports, workflow
 from ledgerlake.plans.snapshots import incremental_update
 from ledgerlake.session import new_work_dir
+from ledgerlake.sources.keyed import KeyedTable, latest_version
 from ledgerlake.sources.sqldump import read_sql_dump, write_sql_dump
 from ledgerlake.sources.tables import read_table
-from ledgerlake.sources.writes import read_finished, write_once
 
 T0 = datetime(2025, 1, 1)
 LEDGER = ("transaction_id long, request_id long, portfolio_id long, asset_id long, type_id int, "
@@ -19,12 +21,30 @@ LEDGER = ("transaction_id long, request_id long, portfolio_id long, asset_id lon
 HOLDINGS = "portfolio_id long, asset_id long, quantity decimal(15,4), average_buy_price decimal(15,2)"
 
 
-def test_a_half_finished_write_is_written_again_and_counts_once(spark):
+NUMBERS = StructType([StructField("id", LongType()), StructField("value", LongType())])
+
+
+def test_a_batch_counts_once_and_a_half_finished_one_not_at_all(spark):
     sink = new_work_dir(spark, "test_half")
-    spark.range(5).write.parquet(f"{sink}/batch_id=0/attempt=stopped")   # files, but never finished
-    assert write_once(spark.range(10), f"{sink}/batch_id=0") is True
-    assert write_once(spark.range(10), f"{sink}/batch_id=0") is False
-    assert sorted(row.id for row in read_finished(spark, sink).collect()) == list(range(10))
+    spark.range(5).selectExpr("id", "0L as value").write.parquet(f"{sink}/batches/stopped")   # files, but never finished
+    table = KeyedTable(spark, sink, NUMBERS, ["id"])
+    table.put(spark.range(10).selectExpr("id", "1L as value"), 0)
+    for again in (table, KeyedTable(spark, sink, NUMBERS, ["id"])):   # a retry, and one after a restart
+        again.put(spark.range(12).selectExpr("id", "2L as value"), 0)
+        assert sorted(map(tuple, again.read().collect())) == [(number, 1) for number in range(10)]
+
+
+def test_keyed_tables_keep_few_parts_and_the_newest_rows(spark):
+    table = KeyedTable(spark, new_work_dir(spark, "test_keyed"), NUMBERS, ["id"])
+    assert table.read().count() == 0
+    want = {}
+    for batch in range(12):
+        rows = {number: batch for number in range(0, 64 if batch == 0 else 6, batch % 3 + 1)}
+        want |= rows
+        table.put(spark.createDataFrame(list(rows.items()), NUMBERS), batch)
+    assert {row.id: row.value for row in table.read().collect()} == want
+    assert len(table.record["parts"]) <= 4 and latest_version(spark, f"{table.folder}/log") == (12, table.record)
+    assert {row.id for row in table.read(spark.range(3, 5)).collect()} == {3, 4}
 
 
 def test_neighbouring_wide_ids_are_two_trades(spark):

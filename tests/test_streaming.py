@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.positions import replay_holdings
+from ledgerlake.operators.positions import STATE_SCHEMA, advance_positions, replay_holdings
 from ledgerlake.schemas import SCHEMAS
 from ledgerlake.session import new_work_dir
 from ledgerlake.streaming import ledger as L
@@ -68,6 +68,50 @@ def test_positions_stream_equals_batch_replay_across_a_restart(spark):
         assert values[r.portfolio_id] == r.v
 
 
+def test_values_follow_prices_and_trades_without_reading_whole_books(spark):
+    led = made_up_ledger(spark, n=400, seed=3)
+    work = new_work_dir(spark, "test_values")
+    for upto, price in ((200, "10.00"), (401, "12.50"), (401, "7.01")):
+        # The price of asset 1 changes between the runs; asset 5 becomes known in the second.
+        rows = [(1, D(price)), (2, D("3.33")), (3, D("0.00")), *([(5, D("1.99"))] if upto > 200 else [])]
+        prices = spark.createDataFrame(rows, "asset_id long, current_price decimal(15,2)")
+        land(led, f"{work}/in", {"10.00": [(0, 200)], "12.50": [(200, 401)]}.get(price, []))
+        SP.run_position_stream(spark, f"{work}/in", prices, f"{work}/sink", f"{work}/ckpt")
+        held = replay_holdings(led.where(F.col("transaction_id") < upto)).join(prices, "asset_id")
+        want = {r.portfolio_id: r.v for r in held.groupBy("portfolio_id").agg(
+            F.sum(F.col("quantity") * F.col("current_price")).cast("decimal(15,2)").alias("v")).collect()}
+        found = {r.portfolio_id: r.total_value for r in SP.latest_values(spark, f"{work}/sink").collect()}
+        assert {key: value for key, value in found.items() if value} == {key: value for key, value in want.items() if value}
+
+
+def test_results_are_empty_before_the_first_batch(spark):
+    from ledgerlake.streaming.requests import pending_queue
+
+    nothing = new_work_dir(spark, "test_nothing")
+    for read in (SP.latest_positions, SP.latest_values, L.stored_ledger, L.alerts, L.daily_volume, pending_queue):
+        assert read(spark, nothing).count() == 0
+
+
+def test_a_hot_portfolio_spreads_over_tasks(spark):
+    trades = spark.range(2000).selectExpr("1L portfolio_id", "id % 100 asset_id", "id transaction_id", "1 type_id",
+                                          "1.0BD quantity", "2.0BD price_per_unit")
+    moved = advance_positions(spark.createDataFrame([], STATE_SCHEMA), trades)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")   # few rows would be put together again
+    try:
+        tasks = moved.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(row["count"] for row in tasks) == 100 and len(tasks) > 3
+
+
+def test_a_retried_ingest_batch_finds_what_it_already_stored(spark):
+    led, store = made_up_ledger(spark, n=100, seed=5), new_work_dir(spark, "test_retry")
+    first = L.store_new_rows(led.where("transaction_id < 40"), 0, store)   # the attempt stopped after some rows
+    assert first.count() == 39
+    assert L.store_new_rows(led, 0, store).count() == 100 and L.stored_ledger(spark, store).count() == 100
+    assert L.store_new_rows(led, 1, store).count() == 0
+
+
 def test_ingest_stores_each_transaction_once(spark):
     led = made_up_ledger(spark, n=300, seed=11)
     led = led.unionByName(led.where("transaction_id % 10 = 0"))   # repeated rows
