@@ -110,23 +110,60 @@ def ledger_detail(ledger: DataFrame, portfolios: DataFrame, assets: DataFrame,
                     "quantity", "price_per_unit", "transaction_date", "origin"))
 
 
+def _known_trades(ledger: DataFrame, portfolios: DataFrame, assets: DataFrame) -> DataFrame:
+    """Trades with a side, a portfolio and an asset.
+
+    What the ledger names in vain is looked for among its distinct ids. These
+    are few, so leaving them out shuffles no trades.
+    """
+    trades = ledger.where(valid_type())
+    for parent, key in ((portfolios, "portfolio_id"), (assets, "asset_id")):
+        unknown = trades.select(key).where(F.col(key).isNotNull()).distinct().join(parent.select(key), key, "left_anti").persist()
+        unknown.count()   # the planner broadcasts it by its measured size
+        trades = trades.where(F.col(key).isNotNull()).join(unknown, key, "left_anti")
+    return trades
+
+
+def _page_span(trades: DataFrame, first: int, last: int, minutes: int, distinct: bool) -> tuple[DataFrame, int]:
+    """The trades of those spans of ``minutes`` that hold positions ``first`` + 1 to ``last``, and how many are newer."""
+    when = F.col("transaction_date")
+    minute = F.unix_date(F.to_date(when)).cast("long") * 1440 + F.hour(when) * 60 + F.minute(when)
+    n = F.count("*") if distinct else F.count_distinct("transaction_id")
+    counts = trades.groupBy(F.floor(minute / minutes).alias("span")).agg(n.alias("n")).collect()
+    newer, spans, skipped = 0, [], 0
+    for row in sorted(counts, key=lambda row: (row.span is None, -(row.span or 0))):
+        if newer < last and newer + row.n > first:
+            spans.append(row.span)
+        elif newer + row.n <= first:
+            skipped += row.n
+        newer += row.n
+    wanted = when.isNull() if None in spans else F.lit(False)
+    dated = [span for span in spans if span is not None]
+    if dated:
+        start, end = (datetime(1970, 1, 1) + timedelta(minutes=span * minutes) for span in (min(dated), max(dated) + 1))
+        wanted = wanted | ((when >= at(start)) & (when < at(end)))
+    return trades.where(wanted), skipped
+
+
 def ledger_page(ledger: DataFrame, portfolios: DataFrame, assets: DataFrame,
-                page: int = 1, per_page: int = 50) -> DataFrame:
+                page: int = 1, per_page: int = 50, distinct: bool = False) -> DataFrame:
     """One page of the denormalised ledger, newest first.
 
-    The keys down to the page's end are picked partition by partition,
-    whatever the page; details are joined to the page's own rows alone.
+    Counts by day tell on which days the page lies, and counts by minute
+    where on them, so only the trades of a few minutes are sorted and only
+    the page's own are joined, whatever the page.
     """
-    first = (page - 1) * per_page
-    last = page * per_page
+    first, last = (page - 1) * per_page, page * per_page
+    trades, newer = _known_trades(ledger, portfolios, assets), 0
+    for minutes in (1440, 1):
+        trades, skipped = _page_span(trades, first - newer, last - newer, minutes, distinct)
+        newer += skipped
     w = Window.orderBy(*_newest_trades())
-    named = _named_trades(ledger, portfolios, assets)
-    keys = (named.select("transaction_id", "transaction_date").distinct()
-            .orderBy(*_newest_trades()).limit(last)
-            .withColumn("position", F.row_number().over(w).cast("long"))
-            .where(F.col("position") > first).select("transaction_id", "position"))
-    return (named.join(keys, "transaction_id").dropDuplicates(["transaction_id"]).orderBy("position")
-            .select("position", "transaction_id", "portfolio_name", "symbol", "type_name",
+    rows = (distinct_ledger(trades, distinct).orderBy(*_newest_trades()).limit(last - newer)
+            .withColumn("position", F.lit(newer) + F.row_number().over(w))
+            .where(F.col("position") > first))
+    return (_named_trades(rows, portfolios, assets).orderBy("position")
+            .select(F.col("position").cast("long").alias("position"), "transaction_id", "portfolio_name", "symbol", "type_name",
                     "quantity", "price_per_unit", "transaction_date", "origin"))
 
 
