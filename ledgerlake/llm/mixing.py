@@ -154,16 +154,33 @@ def fit_rates(weighed: DataFrame, targets: dict[str, float], most: float | None
     return rate
 
 
+def supplied_targets(weighed: DataFrame, targets: dict[str, float]) -> dict[str, float]:
+    """`targets` as far as documents can meet them without being repeated.
+
+    The domain with the largest target stays whole. The others get their share
+    next to it or, where they have too few tokens, all they have.
+    """
+    found = weighed.agg(*(F.sum(F.col("tokens") * F.get("posteriors", F.lit(k))) for k in range(len(targets)))).first()
+    have = dict(zip(targets, (value or 0.0 for value in found), strict=True))
+    main = max(targets, key=targets.get)
+    if not have[main]:
+        return targets
+    return {name: min(have[name], have[main] * share / targets[main]) for name, share in targets.items()}
+
+
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], most: float | None = None) -> DataFrame:
     """`docs` without its text, with `tokens`, `posteriors` (in the order of `targets`) and `rate`.
 
     Every row gets a rate: how often to take the document for the expected
-    tokens of the domains to meet their target shares of the present total.
+    tokens of the domains to meet their target shares of the present total. With
+    `most`, a domain too short for its share does not reduce the others.
     Null and blank texts have no tokens and the rate of an empty text;
     repeated rows get equal rates.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     weighed = domain_posteriors(docs, labelled, list(targets)).drop("text").checkpoint()
+    if most is not None:
+        targets = supplied_targets(weighed, targets)
     return weighed.withColumn("rate", fit_rates(weighed, targets, most))
 
 

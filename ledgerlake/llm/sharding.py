@@ -1,22 +1,23 @@
 """Shuffle a corpus too large for memory and cut it into shards.
 
 First pass: a seeded hash of each row scatters the rows over buckets
-that fit in memory. Second pass: every bucket gets a Fisher-Yates shuffle and
-is written. Bucket after bucket, the rows are then in uniformly random order,
+that fit in memory. Second pass: every bucket gets a Fisher-Yates shuffle, and
+rows are written with their places. Bucket after bucket, the rows are then in uniformly random order,
 and dealing them out in turn gives shards whose row counts differ by one at
 most.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.session import ensure_checkpoint_dir, new_work_dir
+from ledgerlake.session import ensure_checkpoint_dir
 
 BUCKET_BYTES = 16_000_000
 MANY_COPIES = 1_000
@@ -62,51 +63,52 @@ def numbered_copies(docs: DataFrame, many: int = MANY_COPIES) -> DataFrame:
 
 
 def shuffled(docs: DataFrame, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """`docs` in random order: written to the shared work folder and read again
-    with `_bucket` and `_place`, the row's place in its bucket's new order.
+    """`docs` with `_bucket` and `_place`, the row's place in a random order of the whole table.
 
-    A row's bucket follows from its content, and buckets are sorted before
-    they are shuffled, so the order does not depend on how the table is stored
-    or how many tasks there are.
+    A row's bucket follows from its content, and the rows of a bucket are
+    numbered by content before they are shuffled, so the order does not depend
+    on how the table is stored or how many tasks there are. Only these numbers
+    reach Python; texts stay where Spark can spill them.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(docs.sparkSession)
     size = docs.agg(F.sum(row_bytes(docs))).first()[0] or 0
     buckets = size // bucket_bytes + 1
     scattered = numbered_copies(docs).withColumn(
         "_bucket", F.pmod(F.xxhash64("_content", "_copy", F.lit(seed)), F.lit(buckets)).cast("int"))
-    schema = T.StructType([*docs.schema.fields, T.StructField("_bucket", T.IntegerType()), T.StructField("_place", T.LongType())])
-
-    def shuffle(bucket: pa.Table) -> pa.Table:
-        stable = pc.sort_indices(bucket, sort_keys=[("_content", "ascending")])
-        order = fisher_yates(len(bucket), hash((seed, bucket["_bucket"][0].as_py())) & (2**63 - 1))
-        return (bucket.drop_columns(["_content", "_copy"]).take(stable.take(pa.array(order)))
-                .append_column("_place", pa.array(range(len(bucket)), pa.int64())))
-
-    path = new_work_dir(spark, "shuffled")
-    scattered.groupBy("_bucket").applyInArrow(shuffle, schema).write.parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    # One row for each bucket_bytes of data.
+    counts = {row["_bucket"]: row["count"] for row in scattered.groupBy("_bucket").count().collect()}
+    starts = dict(zip(sorted(counts), np.cumsum([0, *(counts[bucket] for bucket in sorted(counts))]).tolist(), strict=False))
+
+    @F.pandas_udf("long")
+    def place(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        present, order = None, np.zeros(0, np.int64)
+        for bucket, number in batches:
+            found = np.zeros(len(bucket), np.int64)
+            borders = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(bucket)]
+            for low, high in zip(borders, borders[1:], strict=False):
+                if high > low and bucket.iloc[low] != present:
+                    present = int(bucket.iloc[low])
+                    order = starts[present] + fisher_yates(counts[present], hash((seed, present)) & (2**63 - 1))
+                found[low:high] = order[number.iloc[low:high] - 1]
+            yield pd.Series(found)
+
+    number = F.row_number().over(Window.partitionBy("_bucket").orderBy("_content", "_copy"))
+    return scattered.withColumn("_number", number).withColumn("_place", place("_bucket", "_number")).drop("_content", "_copy", "_number")
 
 
 def shard(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """`docs` with `shard` (from 0) and `slot` (from 0 without gaps in each shard), in random order.
 
     Row counts of shards differ by one at most. Every row is placed, whatever
-    its text or id: repeated rows get places of their own. The same stored
-    table and seed give the same shards. An empty table stays empty. Columns
-    of `docs` named shard or slot are replaced. Maps are not supported.
+    its text or id: repeated rows get places of their own. The same table and
+    seed give the same shards, however the table is stored. An empty table
+    stays empty. Columns of `docs` named shard or slot are replaced. Maps are
+    not supported.
     """
-    rows = shuffled(docs.drop("shard", "slot"), seed, bucket_bytes)
-    counts = sorted((row["_bucket"], row["count"]) for row in rows.groupBy("_bucket").count().collect())
-    starts = np.cumsum([0] + [count for _, count in counts]).tolist()
-    spark = docs.sparkSession
-    before = spark.createDataFrame([(bucket, start) for (bucket, _), start in zip(counts, starts, strict=False)],
-                                   "_bucket int, _before long")
-    place = F.col("_before") + F.col("_place")
-    return (rows.join(F.broadcast(before), "_bucket")   # one row for each bucket_bytes of data
-            .withColumns({"shard": F.pmod(place, F.lit(shards)).cast("int"),
-                          "slot": F.floor(place / F.lit(shards)).cast("long")})
-            .drop("_bucket", "_place", "_before"))
+    place = F.col("_place")
+    return shuffled(docs.drop("shard", "slot"), seed, bucket_bytes).withColumns({
+        "shard": F.pmod(place, F.lit(shards)).cast("int"),
+        "slot": F.floor(place / F.lit(shards)).cast("long")}).drop("_bucket", "_place")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
