@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +75,8 @@ def band_keys(points: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 def sign(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
     """`(doc_id, _text_key, text_id, bands)`: texts with the same words in order share a text_id."""
-    def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Texts are taken from the Arrow batch one by one, so a task holds no second copy of the batch.
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
 
         def flush(rows_, bags, keys):
@@ -85,12 +87,13 @@ def sign(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
                 for k, row in zip(filled, rows_of, strict=True):
                     found[k] = row
             ids, text_keys = zip(*rows_, strict=True)
-            return pd.DataFrame({"doc_id": pd.array(ids, "Int64"), "_text_key": text_keys, "text_id": keys, "bands": found})
+            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(text_keys, pa.int64()), pa.array(keys, pa.binary()),
+                                               pa.array(found, pa.list_(pa.int64()))], ["doc_id", "_text_key", "text_id", "bands"])
 
         for batch in batches:
             ids, bags, keys, held = [], [], [], 0
-            for doc_id, text_key, text in zip(batch["doc_id"].astype("Int64"), batch["_text_key"], batch["text"], strict=True):
-                split = (text or "").split()
+            for doc_id, text_key, text in zip(batch["doc_id"].to_pylist(), batch["_text_key"].to_pylist(), batch["text"], strict=True):
+                split = (text.as_py() or "").split()
                 bag = shingles(hashes.of(split), words)
                 ids.append((doc_id, text_key))
                 bags.append(bag)
@@ -102,7 +105,7 @@ def sign(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
             if ids:
                 yield flush(ids, bags, keys)
 
-    return keyed(docs).select("doc_id", "_text_key", "text").mapInPandas(
+    return keyed(docs).select("doc_id", "_text_key", "text").mapInArrow(
         signed, "doc_id long, _text_key long, text_id binary, bands array<long>")
 
 
@@ -124,17 +127,18 @@ def hash_text(words: list[str]) -> bytes:
 
 def similar(pairs: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
     """The pairs `(a, b)` whose shingle multisets overlap by `threshold` or more."""
-    @F.pandas_udf("double")
-    def similarity(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         hashes = WordHashes()
         last: tuple = (None, None)
         for left, right in batches:
             found = []
             for one, other in zip(left, right, strict=True):
+                one, other = one.as_py(), other.as_py()
                 if one != last[0]:
                     last = one, numbered(shingles(hashes.of(one.split()), words))
                 found.append(overlap(last[1], numbered(shingles(hashes.of(other.split()), words))))
-            yield pd.Series(found, dtype="float64")
+            yield pa.array(found, pa.float64())
 
     return (pairs.join(texts.select(F.col("text_id").alias("b"), F.col("text").alias("other")), "b")
             .join(texts.select(F.col("text_id").alias("a"), F.col("text").alias("one")), "a")

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -138,12 +139,12 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, texts: int = TRAINING_TE
 
 def score(text: Column, weights: np.ndarray) -> Column:
     """Probability of label 1 for every whole text; a null text counts as an empty one."""
-    @F.pandas_udf("double")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         features = Features()
-        for texts in batches:
-            found = map(features.of, texts)
-            yield pd.Series([probability(weights[index] @ values) for index, values in found], dtype="float64")
+        for texts in batches:   # taken one by one, so that no second copy of the batch is held
+            found = (features.of(text.as_py()) for text in texts)
+            yield pa.array([probability(weights[index] @ values) for index, values in found], pa.float64())
 
     return scored(text)
 
