@@ -28,7 +28,7 @@ from ledgerlake.session import ensure_checkpoint_dir
 WORDS, THRESHOLD = 5, 0.8
 BANDS, ROWS = 20, 4          # finds a pair at the threshold with probability 0.99997
 SHINGLES_AT_ONCE = 300_000   # bounds the memory of a task
-BIN_CHARS = 2_000_000        # likewise, of tasks that compare groups
+BIN_CHARS = 4_000_000        # likewise, of tasks that compare groups
 
 
 def signatures(bags: list[np.ndarray], registers: int) -> np.ndarray:
