@@ -43,10 +43,10 @@ def news_trade_impact(news: DataFrame, links: DataFrame, ledger: DataFrame, days
     Time is cut into spans of `days`. A story asks how much was traded before
     its own time of the span, of the span before and of the span after; running
     sums within a span answer, so trades are never paired with stories and a
-    busy asset is spread over its spans.
+    busy asset is spread over its spans. A link stored twice counts once.
     """
     shift = F.make_dt_interval(F.col("span") * days)
-    asked = (links.select("news_id", "asset_id").join(news.select("news_id", "published_at"), "news_id")
+    asked = (links.select("news_id", "asset_id").distinct().join(news.select("news_id", "published_at"), "news_id")
              .where(F.col("published_at").isNotNull())
              .withColumn("span", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
              .select("asset_id", (F.col("published_at") + shift).alias("time"), F.lit(0).alias("trade"),
@@ -164,7 +164,7 @@ FROM t GROUP BY ALL
 NEWS_TRADE_IMPACT_SQL = """
 WITH t AS (SELECT DISTINCT * FROM trade_ledger WHERE transaction_date IS NOT NULL),
 s AS (SELECT l.news_id, l.asset_id, n.published_at AS p
-      FROM market_news_assets l JOIN market_news n USING (news_id) WHERE n.published_at IS NOT NULL),
+      FROM (SELECT DISTINCT news_id, asset_id FROM market_news_assets) l JOIN market_news n USING (news_id) WHERE n.published_at IS NOT NULL),
 j AS (SELECT s.news_id, s.asset_id, t.transaction_date < s.p AS before, t.transaction_id,
              CAST(t.quantity AS DECIMAL(38,4)) * t.price_per_unit AS v
       FROM s LEFT JOIN t ON t.asset_id = s.asset_id AND t.transaction_date >= s.p - INTERVAL 1 DAY

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,3 +51,22 @@ def test_closing_a_day_agrees_with_settlement_and_tickets(spark, small):
     assert (sums.n_approved, sums.n_rejected) == (counts["APPROVED"], counts["REJECTED"])
     assert sums.n_pending == known - sums.n_approved - sums.n_rejected + accepted
     assert sums.total_value > 0 and sums.n_positions > 0
+
+
+def test_news_impact_counts_each_trade_once(spark, odd):
+    t = read_tables(spark, odd, ["market_news", "market_news_assets", "trade_ledger"])
+    trades: dict[int, dict] = {}
+    for r in t["trade_ledger"].where("transaction_date is not null").collect():
+        trades.setdefault(r.asset_id, {})[r.transaction_id] = (r.transaction_date, r.quantity * r.price_per_unit)
+    published = {r.news_id: r.published_at for r in t["market_news"].collect() if r.published_at}
+    links = [(r.news_id, r.asset_id) for r in t["market_news_assets"].collect()]
+    assert len(links) > len(set(links))
+    want = {}
+    for news, asset in set(links):
+        if news in published:
+            gaps = [(when - published[news], value) for when, value in trades.get(asset, {}).values()]
+            before = [value for gap, value in gaps if timedelta(days=-1) <= gap < timedelta(0)]
+            after = [value for gap, value in gaps if timedelta(0) <= gap < timedelta(days=1)]
+            want[news, asset] = (len(before), sum(before), len(after), sum(after))
+    found = [tuple(row) for row in reports.news_trade_impact(spark, odd).collect()]
+    assert len(found) == len(want) and {row[:2]: row[2:] for row in found} == want

@@ -82,6 +82,21 @@ def test_only_accepted_applicants_block_later_ones(spark):
     assert out["rejects"].count() == len(rows) - len(accepted)
 
 
+def test_a_long_chain_of_contested_sign_ups_takes_few_jobs(spark):
+    # Each applicant shares a name with the one before or an e-mail, so every second one is accepted.
+    rows = [(seq, f"u{(seq + 1) // 2}", f"m{seq // 2}@x.test", "h") for seq in range(1000)]
+    users = spark.createDataFrame([(1, "someone", "else@x.test")], "user_id long, username string, email string")
+    owners = spark.createDataFrame([(1, 1)], "portfolio_id long, user_id long")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("chain", "onboarding")
+    out = workflow.register_users(users, owners, spark.createDataFrame(
+        rows, "seq long, username string, email string, password_hash string"), T0)
+    jobs = len(tracker.getJobIdsForGroup("chain"))
+    spark.sparkContext.setJobGroup("after", "onboarding")
+    assert sorted(row.username for row in out["users"].collect()) == sorted(f"u{(seq + 1) // 2}" for seq in range(0, 1000, 2))
+    assert out["rejects"].count() == 500 and jobs < 300
+
+
 def test_size_of_a_number_never_changes_its_outcome(spark):
     tickets = [(1, "1e25", "5"), (2, "1", "1e-30"), (3, "1", "-1e40"), (4, "1", "0e9"), (5, "1,0", "5"), (6, "1", "２.5")]
     frame = spark.createDataFrame(
