@@ -58,7 +58,9 @@ def store_new_rows(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
 
 def _stored(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
     """All rows of a store; none before the first batch."""
-    return spark.read.schema(schema).parquet(store) if has_data(spark, store) else spark.createDataFrame([], schema)
+    if not has_data(spark, store):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(store).select(*schema.names)
 
 
 def _run(spark: SparkSession, source_dir: str, checkpoint: str, handler,

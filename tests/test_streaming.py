@@ -121,7 +121,7 @@ def test_ingest_stores_each_transaction_once(spark):
     land(led, f"{work}/in", [(100, 200), (200, 301)])   # one range arrives twice
     L.run_ingest(spark, f"{work}/in", f"{work}/store", f"{work}/ckpt")
     stored = L.stored_ledger(spark, f"{work}/store")
-    assert stored.count() == 300
+    assert stored.count() == 300 and stored.columns == L.LEDGER_COLUMNS
     assert rows_of(stored, L.LEDGER_COLUMNS) == rows_of(led.dropDuplicates(["transaction_id"]),
                                                         L.LEDGER_COLUMNS)
 
