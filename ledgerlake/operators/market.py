@@ -1,4 +1,4 @@
-"""Prices and trading activity read from the ledger: daily bars, the effect of news, month-end values.
+"""Prices and trading activity read from the ledger: daily bars, the effect of news, month-end values, wash trades.
 
 No price history is kept, so every past price is that of a trade.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.codes import valid_type
 from ledgerlake.functions.money import money_from_cents, notional, qty_from_units
 from ledgerlake.operators.positions import ordered_events, step
+from ledgerlake.schemas import BUY, SELL
 from ledgerlake.sources.tables import distinct_ledger
 
 
@@ -70,6 +71,39 @@ def news_trade_impact(news: DataFrame, links: DataFrame, ledger: DataFrame, days
         within({0: n_left, 1: n}).alias("n_after"), within({0: v_left, 1: v}).cast("decimal(38,6)").alias("volume_after"))
 
 
+def wash_trades(ledger: DataFrame, portfolios: DataFrame, days: int = 1) -> DataFrame:
+    """Purchases and sales of one asset in two portfolios of the same user, less than `days` apart.
+
+    Time is cut into spans of `days`, so a pair lies in one span or in two
+    neighbours. The spans where one portfolio buys what another of its owner
+    sells are found first, and only their trades are paired: a busy portfolio's
+    trades are never compared with each other. A trade stored twice counts once.
+    """
+    trades = ledger.where(valid_type() & (F.col("quantity") > 0) & F.col("transaction_date").isNotNull()).select(
+        "portfolio_id", "asset_id", "type_id", "transaction_id", "quantity", F.col("transaction_date").alias("time"),
+        F.floor(F.unix_date(F.to_date("transaction_date")) / days).alias("span"))
+    active = (trades.select("portfolio_id", "asset_id", "type_id", "span").distinct()
+              .join(portfolios.select("portfolio_id", "user_id"), "portfolio_id"))
+    near = F.explode(F.array(F.col("span") - 1, F.col("span"), F.col("span") + 1))
+    buyers = active.where(F.col("type_id") == BUY).select(
+        "user_id", "asset_id", F.col("portfolio_id").alias("buyer"), F.col("span").alias("bought"), near.alias("sold"))
+    sellers = active.where(F.col("type_id") == SELL).select(
+        "user_id", "asset_id", F.col("portfolio_id").alias("seller"), F.col("span").alias("sold"))
+    meetings = buyers.join(sellers, ["user_id", "asset_id", "sold"]).where("buyer <> seller")
+
+    def side(type_id: int, who: str, span: str, name: str) -> DataFrame:
+        return trades.where(F.col("type_id") == type_id).select(
+            F.col("portfolio_id").alias(who), "asset_id", F.col("span").alias(span), F.col("transaction_id").alias(f"{name}_id"),
+            F.col("time").alias(f"{name}_time"), F.col("quantity").alias(f"{name}_quantity"))
+
+    within = F.make_dt_interval(F.lit(days))
+    return (meetings.join(side(BUY, "buyer", "bought", "buy"), ["buyer", "asset_id", "bought"])
+            .join(side(SELL, "seller", "sold", "sell"), ["seller", "asset_id", "sold"])
+            .where((F.col("buy_time") < F.col("sell_time") + within) & (F.col("sell_time") < F.col("buy_time") + within))
+            .select("user_id", "asset_id", "buy_id", "sell_id", F.least("buy_quantity", "sell_quantity").alias("quantity"))
+            .dropDuplicates(["buy_id", "sell_id"]))
+
+
 def _month_number(day: Column, first: date) -> Column:
     """Months from `first` to a day's month; earlier days count in month 0."""
     return F.greatest(F.lit(0), (F.year(day) - first.year) * 12 + F.month(day) - first.month)
@@ -175,3 +209,12 @@ SELECT news_id, asset_id, count(transaction_id) FILTER (before) AS n_before,
        coalesce(sum(v) FILTER (NOT before), 0) AS volume_after
 FROM j GROUP BY ALL
 """
+
+WASH_TRADES_SQL = """
+WITH t AS (SELECT DISTINCT l.*, p.user_id FROM trade_ledger l JOIN portfolios p USING (portfolio_id)
+           WHERE quantity > 0 AND transaction_date IS NOT NULL)
+SELECT b.user_id, b.asset_id, b.transaction_id AS buy_id, s.transaction_id AS sell_id, least(b.quantity, s.quantity) AS quantity
+FROM t b JOIN t s ON b.user_id = s.user_id AND b.asset_id = s.asset_id AND b.portfolio_id <> s.portfolio_id
+WHERE b.type_id = 1 AND s.type_id = 2 AND b.transaction_date < s.transaction_date + INTERVAL 24 HOUR
+  AND s.transaction_date < b.transaction_date + INTERVAL 24 HOUR
+"""

@@ -1,8 +1,8 @@
-"""Concentration risk, portfolio rankings and price scenarios."""
+"""Concentration risk, value at risk, portfolio rankings and price scenarios."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import exceeds_fraction, notional, ratio, to_cents
 from ledgerlake.functions.text import ci_ai
 from ledgerlake.functions.times import at
+from ledgerlake.operators.market import asset_price_bars
 from ledgerlake.operators.ranking import rank_desc
 from ledgerlake.operators.valuation import portfolio_market_value, priced_holdings
 
@@ -96,6 +97,45 @@ def shocked_concentration(holdings: DataFrame, shocked_assets: DataFrame,
                     "risk_profile"))
 
 
+def price_moves(ledger: DataFrame, first: date, last: date) -> DataFrame:
+    """`(asset_id, moves)`: the days from `first` to `last` on which an asset's close changed, and by what fraction.
+
+    A day without trades keeps the latest close, so only days with trades can
+    move. A first close, or one after a close of 0, is no move.
+    """
+    traded = ledger.where((F.col("transaction_date") >= F.lit(first)) & (F.col("transaction_date") < F.lit(last + timedelta(days=1))))
+    before = F.lag("close").over(Window.partitionBy("asset_id").orderBy("day"))
+    moves = asset_price_bars(traded).select("asset_id", "day", (ratio(F.col("close"), before) - 1).alias("move"))
+    return moves.where("move <> 0").groupBy("asset_id").agg(F.collect_list(F.struct("day", "move")).alias("moves"))
+
+
+def value_at_risk(positions: DataFrame, moves: DataFrame, assets: DataFrame, portfolios: DataFrame,
+                  days: int, tail_percent: int = 1) -> DataFrame:
+    """What every portfolio can lose in a day, from its positions under each of `days` past price moves.
+
+    `var_99` is the loss that at most `tail_percent` of the days exceed, and
+    `expected_shortfall` the mean loss of the days from there on. Positions are
+    dealt out by portfolio once. Where `moves`, a row for each asset, is small
+    enough for Spark to broadcast, the gains of all days are added up in place.
+    """
+    worth = (positions.join(assets.select("asset_id", "current_price"), "asset_id")
+             .select("portfolio_id", "asset_id", notional("quantity", "current_price").alias("worth")).repartition("portfolio_id")
+             .withColumn("market_value", F.sum("worth").over(Window.partitionBy("portfolio_id"))))
+    gains = (worth.join(moves, "asset_id", "left").select("*", F.explode_outer("moves").alias("on"))
+             .groupBy("portfolio_id", "market_value", F.col("on.day").alias("day"))
+             .agg(F.sum(F.col("worth").cast("double") * F.col("on.move")).alias("gain")))
+    n = days * tail_percent // 100 + 1
+    moved = F.collect_list("gain")   # at most one for each day; on the other days nothing moved
+    tails = gains.groupBy("portfolio_id", "market_value").agg(F.slice(F.sort_array(
+        F.concat(moved, F.array_repeat(F.lit(0.0), F.lit(days) - F.size(moved)))), 1, n).alias("lowest"))
+    loss = 0.0 - F.element_at("lowest", n)
+    mean_loss = 0.0 - F.aggregate("lowest", F.lit(0.0), lambda total, gain: total + gain) / n
+    return portfolios.select("portfolio_id").join(tails, "portfolio_id", "left").select(
+        "portfolio_id", F.coalesce("market_value", F.lit(0)).cast("decimal(38,6)").alias("market_value"),
+        F.coalesce(loss, F.lit(0.0)).alias("var_99"),
+        F.coalesce(F.greatest(loss, mean_loss), F.lit(0.0)).alias("expected_shortfall"))
+
+
 def portfolio_values_with_owner(portfolios: DataFrame, holdings: DataFrame,
                                 assets: DataFrame, users: DataFrame) -> DataFrame:
     return (portfolio_market_value(portfolios, holdings, assets)

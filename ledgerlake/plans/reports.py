@@ -14,9 +14,11 @@ from ledgerlake.operators import market as M
 from ledgerlake.operators import reports as R
 from ledgerlake.operators import risk as K
 from ledgerlake.operators import valuation as V
+from ledgerlake.operators.positions import apply_trades
 from ledgerlake.schemas import ALL_TABLES
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.tables import read_table, read_tables
+from ledgerlake.sources.writes import write_parquet_all
 
 AS_OF = datetime(2026, 1, 1)
 
@@ -194,3 +196,22 @@ def news_trade_impact(spark: SparkSession, root: str) -> DataFrame:
 def portfolio_value_history(spark: SparkSession, root: str) -> DataFrame:
     """Month-end positions, cost and value of every portfolio over the ledger's two years."""
     return M.portfolio_value_history(*_t(spark, root, "holdings", "trade_ledger", "portfolios"), date(2024, 1, 1), 24)
+
+
+def wash_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Assets bought in one and sold in another portfolio of a user within 24 hours."""
+    return M.wash_trades(*_t(spark, root, "trade_ledger", "portfolios"))
+
+
+def value_at_risk(spark: SparkSession, root: str) -> DataFrame:
+    """One-day value at risk of current positions over the ledger's two years of prices.
+
+    Positions and price moves are written first, so that Spark knows their
+    sizes when it joins them.
+    """
+    holdings, ledger, assets, portfolios = _t(spark, root, "holdings", "trade_ledger", "assets", "portfolios")
+    first, last = date(2024, 1, 1), date(2025, 12, 31)
+    out = new_work_dir(spark, "value_at_risk")
+    write_parquet_all({f"{out}/positions": apply_trades(holdings, ledger), f"{out}/moves": K.price_moves(ledger, first, last)})
+    return K.value_at_risk(spark.read.parquet(f"{out}/positions"), spark.read.parquet(f"{out}/moves"), assets, portfolios,
+                           (last - first).days)

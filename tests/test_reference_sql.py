@@ -68,6 +68,7 @@ PAIRS = {
     "audit_reconciliation": (maintenance.audit_reconciliation, integrity.AUDIT_RECONCILIATION_SQL),
     "asset_price_bars": (jobs.asset_price_bars, market.ASSET_PRICE_BARS_SQL),
     "news_trade_impact": (jobs.news_trade_impact, market.NEWS_TRADE_IMPACT_SQL),
+    "wash_trades": (jobs.wash_trades, market.WASH_TRADES_SQL),
     "compliance_alerts": (pages.compliance_alerts_job, pages.COMPLIANCE_ALERTS_SQL),
     "append_ledger": (snapshots.append_ledger, snapshots.APPEND_LEDGER_SQL),
     "load_tables": (snapshots.load_tables, snapshots.LOAD_TABLES_SQL),
