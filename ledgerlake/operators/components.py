@@ -1,7 +1,11 @@
-"""Connected components of a table of links, without gathering it anywhere."""
+"""Connected components of a table of links, and rows that contest unique values, without gathering them anywhere."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +35,34 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = names.where("component <> was").count()
         names = names.select("node", "component")
     return names
+
+
+def _take_in_order(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Accept rows, sorted by group and seq, that share no value with an accepted one of their group."""
+    group, taken = None, set()
+    for batch in batches:
+        clashes = []
+        for now, *values in zip(batch["group"], *(batch[key] for key in keys), strict=True):
+            if now != group:
+                group, taken = now, set()
+            held = list(zip(keys, values, strict=True))
+            clash = next((key for key, value in held if (key, value) in taken), None)
+            if clash is None:
+                taken.update(held)
+            clashes.append(clash)
+        yield pd.DataFrame({"seq": batch["seq"], "clash": pd.Series(clashes, dtype="object")})
+
+
+def first_come(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """`(seq, clash)` of rows taken in seq order: the first of `keys` whose value an accepted row has, or null.
+
+    Only accepted rows block a value for later ones. Each key column tells a
+    value by the lowest seq that has it. Rows alone with all their values are
+    left out; the others form groups linked by values, and each group is
+    settled in one pass. Linking takes jobs by the logarithm of the longest chain.
+    """
+    links = [rows.select(F.col("seq").alias("a"), F.col(key).alias("b")) for key in keys]
+    groups = connected_components(reduce(DataFrame.union, links))
+    return (rows.join(groups.select(F.col("node").alias("seq"), F.col("component").alias("group")), "seq")
+            .repartition("group").sortWithinPartitions("group", "seq")
+            .mapInPandas(lambda batches: _take_in_order(batches, keys), "seq long, clash string").checkpoint())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import ci_ai, trim_edges
 from ledgerlake.schemas import (ADMIN_ROLE, APPROVED, ROLE_NAMES, SCHEMAS, STATUS_NAMES, TYPE_NAMES,
-                                not_null_columns)
+                                key_columns, not_null_columns)
 
 # Tables whose row rules are checked.
 ROW_RULE_TABLES = ["users", "assets", "portfolios", "holdings", "trade_requests",
@@ -47,10 +47,9 @@ def _range_rules(table: str) -> list[tuple[str, Column]]:
 
 
 def row_key(table: str) -> Column:
-    """The key text of a row: first column as decimal text; holdings 'pid:aid'."""
-    if table == "holdings":
-        return F.concat_ws(":", F.col("portfolio_id").cast("string"), F.col("asset_id").cast("string"))
-    return F.col(SCHEMAS[table].fields[0].name).cast("string")
+    """The primary key of a row as text, such as '5', or '5:7' where it has two columns."""
+    parts = [F.col(name).cast("string") for name in key_columns(table)]
+    return F.concat_ws(":", *parts) if len(parts) > 1 else parts[0]
 
 
 def check_rows(tables: dict[str, DataFrame]) -> DataFrame:
@@ -80,15 +79,18 @@ def check_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, out).distinct()
 
 
-def valid_rows(df: DataFrame, table: str) -> DataFrame:
-    """The rows of ``table`` that break none of its row rules."""
+def breaks_rules(table: str) -> Column:
+    """Whether a row of ``table`` breaks one of its row rules; never null."""
     broken = [F.col(c).isNull() for c in not_null_columns(table)]
     broken += [F.coalesce(~cond, F.lit(False)) for _, cond in _range_rules(table)]
     broken += [F.coalesce(F.length(c) > n, F.lit(False))
                for (t, c), n in MAX_LENGTHS.items() if t == table]
-    if not broken:
-        return df
-    return df.where(~reduce(lambda a, b: a | b, broken))
+    return reduce(lambda a, b: a | b, broken, F.lit(False))
+
+
+def valid_rows(df: DataFrame, table: str) -> DataFrame:
+    """The rows of ``table`` that break none of its row rules."""
+    return df.where(~breaks_rules(table))
 
 
 def keep_first(df: DataFrame, keys: list[str], order: str) -> DataFrame:

@@ -10,6 +10,7 @@ and a lost executor recomputes from files, not from the start.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from ledgerlake.operators import integrity as I
 from ledgerlake.operators import migration as M
 from ledgerlake.operators import sketches as S
 from ledgerlake.operators import workflow as W
+from ledgerlake.operators.loading import judge_rows
 from ledgerlake.operators.positions import apply_trades
 from ledgerlake.operators.valuation import portfolio_market_value
 from ledgerlake.schemas import CORE_TABLES, PENDING
@@ -60,6 +62,30 @@ def integrity_scan(spark: SparkSession, root: str) -> DataFrame:
                           f"{out}/violations")
 
 
+def load_constrained(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
+    """Load tables in order, each against those loaded before it; report the refused rows.
+
+    Writes the loaded rows of every table under `out`/tables and the refused
+    ones, with table and reason, under `out`/quarantine.
+    """
+    loaded, refused = {}, []
+    for name, rows in tables.items():
+        judged = write_and_read(spark, judge_rows(name, rows, loaded), f"{out}/judged/{name}")
+        loaded[name] = write_and_read(
+            spark, judged.where("n_loaded > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "n_loaded"))).select(*rows.columns),
+            f"{out}/tables/{name}")
+        refused.append(judged.where("n_refused > 0").select(
+            F.lit(name).alias("table_name"), I.row_key(name).alias("row_key"), "reason", F.col("n_refused").alias("n_rows"),
+            F.to_json(F.struct(*rows.columns)).alias("row")))
+    quarantine = write_and_read(spark, reduce(DataFrame.unionByName, refused), f"{out}/quarantine")
+    return quarantine.groupBy("table_name", "row_key").agg(F.min("reason").alias("reason"), F.sum("n_rows").alias("n_rows"))
+
+
+def constrained_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load all tables with constraints on; refused rows take their dependants with them."""
+    return load_constrained(spark, read_tables(spark, root, CORE_TABLES), new_work_dir(spark, "constrained_load"))
+
+
 def settlement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return I.settlement_reconciliation(read_table(spark, root, "trade_requests"),
                                        read_table(spark, root, "trade_ledger"))
