@@ -48,10 +48,11 @@ def batch_jobs() -> dict[str, Job]:
                    "users_page", "users_by_role", "newest_users", "newest_user_portfolios",
                    "news_with_symbols", "latest_news", "recent_audit", "asset_listing",
                    "above_mean_assets", "asset_universe", "table_row_counts", "price_shock",
-                   "oracle_repricing", "asset_price_bars", "news_trade_impact", "portfolio_value_history"]),
+                   "oracle_repricing", "asset_price_bars", "news_trade_impact", "portfolio_value_history",
+                   "wash_trades", "value_at_risk"]),
         (snapshots, ["apply_trades", "end_of_day_positions", "incremental_position_update",
                      "chunked_ledger_replay", "append_ledger", "load_tables"]),
-        (maintenance, ["check_rows", "check_unique", "check_foreign_keys", "integrity_scan",
+        (maintenance, ["check_rows", "check_unique", "check_foreign_keys", "integrity_scan", "constrained_load",
                        "settlement_reconciliation", "audit_reconciliation", "close_trading_day", "assign_ids", "submit_requests",
                        "settle_requests", "ensure_default_portfolios", "migrate_users",
                        "migrate_holdings", "migrate_requests", "migrate_transactions",
