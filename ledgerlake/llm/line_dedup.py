@@ -97,8 +97,8 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     the corpus, by doc_id and line number, equal or at most `max_edits` edits
     apart. `n_links` counts, over the document's lines, the other texts that
     close. Blank lines are never repeated; a null, empty or blank text has no
-    lines. Rows that share a doc_id, or have none, are one document. Of rows
-    repeated in full only the first keeps its lines.
+    lines. Rows that share a doc_id, or have none, are one document, so rows
+    repeated in full are no copies of each other and keep their lines.
     """
     spark = docs.sparkSession
     lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
