@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from ledgerlake.functions.times import at
 from ledgerlake.operators.market import asset_price_bars
 from ledgerlake.operators.ranking import rank_desc
 from ledgerlake.operators.valuation import portfolio_market_value, priced_holdings
+from ledgerlake.session import ensure_checkpoint_dir
 
 CONCENTRATION_THRESHOLD = "0.40"
+MOVES_AT_ONCE = 2_000_000   # price moves sent to every executor together, some 32 MB
 
 # Named market scenarios: price multiplier, and the asset type it is limited
 # to (None for every asset). Unknown names change nothing.
@@ -110,32 +113,54 @@ def price_moves(ledger: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def value_at_risk(positions: DataFrame, moves: DataFrame, assets: DataFrame, portfolios: DataFrame,
-                  days: int, tail_percent: int = 1) -> DataFrame:
+                  days: int, tail_percent: int = 1, moves_at_once: int = MOVES_AT_ONCE) -> DataFrame:
     """What every portfolio can lose in a day, from its positions under each of `days` past price moves.
 
     `var_99` is the loss that at most `tail_percent` of the days exceed, and
-    `expected_shortfall` the mean loss of the days from there on. Positions are
-    dealt out by portfolio once. Where `moves`, a row for each asset, is small
-    enough for Spark to broadcast, the gains of all days are added up in place.
+    `expected_shortfall` the mean loss of the days from there on. The price
+    moves are sent to the positions, as many days at a time as hold
+    `moves_at_once` moves. Each task adds up the gains of some portfolios and
+    keeps only the lowest, so the gains of all days are never stored or moved.
     """
-    worth = (positions.join(assets.select("asset_id", "current_price"), "asset_id")
-             .select("portfolio_id", "asset_id", notional("quantity", "current_price").alias("worth")).repartition("portfolio_id")
-             .withColumn("market_value", F.sum("worth").over(Window.partitionBy("portfolio_id"))))
-    gains = (worth.join(moves, "asset_id", "left").select("*", F.explode_outer("moves").alias("on"))
-             .groupBy("portfolio_id", "market_value", F.col("on.day").alias("day"))
-             .agg(F.sum(F.col("worth").cast("double") * F.col("on.move")).alias("gain")))
+    ensure_checkpoint_dir(positions.sparkSession)
     n = days * tail_percent // 100 + 1
-    moved = F.collect_list("gain")   # at most one for each day; on the other days nothing moved
-    tails = gains.groupBy("portfolio_id", "market_value").agg(F.slice(F.sort_array(
-        F.concat(moved, F.array_repeat(F.lit(0.0), F.lit(days) - F.size(moved)))), 1, n).alias("lowest"))
+    worth = (positions.join(assets.select("asset_id", "current_price"), "asset_id")
+             .select("portfolio_id", "asset_id", notional("quantity", "current_price").alias("worth")).checkpoint())
+    held, tails = worth.count(), []
+    for first, last in _spans_of_days(moves, moves_at_once):
+        some = moves.select("asset_id", F.filter("moves", lambda move: move.day.between(F.lit(first), F.lit(last))).alias("moves"))
+        tasks = held * ((last - first).days + 1) // moves_at_once + 1   # no task adds up more gains than it can hold in memory
+        gains = (worth.repartition(tasks, "portfolio_id").join(F.broadcast(some.where(F.size("moves") > 0)), "asset_id")
+                 .select("portfolio_id", "worth", F.explode("moves").alias("on")).groupBy("portfolio_id", F.col("on.day").alias("day"))
+                 .agg(F.sum(F.col("worth").cast("double") * F.col("on.move")).alias("gain")))
+        tails.append(gains.groupBy("portfolio_id").agg(
+            F.count("*").alias("moved"), F.slice(F.sort_array(F.collect_list("gain")), 1, n).alias("lowest")).checkpoint())
+    values = worth.groupBy("portfolio_id").agg(F.sum("worth").alias("market_value"), F.lit(0).cast("long").alias("moved"),
+                                               F.array().cast("array<double>").alias("lowest"))
+    unmoved = F.array_repeat(F.lit(0.0), F.least(F.lit(n), F.lit(days) - F.sum("moved")).cast("int"))   # on the other days nothing moved
+    lowest = F.slice(F.sort_array(F.concat(F.flatten(F.collect_list("lowest")), unmoved)), 1, n)
+    found = (reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tails, values)
+             .groupBy("portfolio_id").agg(F.max("market_value").alias("market_value"), lowest.alias("lowest")))
     loss = 0.0 - F.element_at("lowest", n)
     mean_loss = 0.0 - F.aggregate("lowest", F.lit(0.0), lambda total, gain: total + gain) / n
-    return portfolios.select("portfolio_id").join(tails, "portfolio_id", "left").select(
+    return portfolios.select("portfolio_id").join(found, "portfolio_id", "left").select(
         "portfolio_id", F.coalesce("market_value", F.lit(0)).cast("decimal(38,6)").alias("market_value"),
         F.coalesce(loss, F.lit(0.0)).alias("var_99"),
         F.coalesce(F.greatest(loss, mean_loss), F.lit(0.0)).alias("expected_shortfall"))
 
 
+def _spans_of_days(moves: DataFrame, most: int) -> list[tuple[date, date]]:
+    """First and last days of spans with at most `most` moves each; a day is never cut."""
+    spans, held = [], 0
+    for day, count in sorted(moves.select(F.explode("moves.day").alias("day")).groupBy("day").count().collect()):
+        if spans and held + count <= most:
+            spans[-1], held = (spans[-1][0], day), held + count
+        else:
+            spans.append((day, day))
+            held = count
+    return spans
+
+
 def portfolio_values_with_owner(portfolios: DataFrame, holdings: DataFrame,
                                 assets: DataFrame, users: DataFrame) -> DataFrame:
     return (portfolio_market_value(portfolios, holdings, assets)

@@ -68,3 +68,17 @@ def test_a_price_of_zero_and_a_first_price_are_no_moves(spark):
     found = value_at_risk(positions, moves, assets, portfolios, 3, tail_percent=34)
     assert {r.portfolio_id: (r.market_value, round(r.var_99, 6), round(r.expected_shortfall, 6)) for r in found.collect()} == {
         1: (D(200), 40.0, 120.0), 2: (D(0), 0.0, 0.0)}
+
+
+def test_days_taken_a_few_at_a_time_give_the_same_losses(spark, small):
+    t = read_tables(spark, small, ["holdings", "trade_ledger", "assets", "portfolios"])
+    positions = t["holdings"].select("portfolio_id", "asset_id", "quantity", "average_buy_price")
+    moves = price_moves(t["trade_ledger"], date(2024, 1, 1), date(2025, 12, 31)).checkpoint()
+    whole, parts = (value_at_risk(positions, moves, t["assets"], t["portfolios"], 730, moves_at_once=most) for most in (10**9, 400))
+    expected = {r.portfolio_id: r for r in whole.collect()}
+    found = parts.collect()
+    assert len(found) == len(expected) and any(r.var_99 > 0 for r in found)
+    for r in found:
+        assert r.market_value == expected[r.portfolio_id].market_value
+        assert r.var_99 == pytest.approx(expected[r.portfolio_id].var_99, rel=1e-9, abs=1e-6)
+        assert r.expected_shortfall == pytest.approx(expected[r.portfolio_id].expected_shortfall, rel=1e-9, abs=1e-6)
