@@ -1,121 +1,67 @@
 """The pending-approval queue kept from a stream of requests and a stream
 of decisions.
 
-Both streams are keyed by request_id and merged into one stateful
-operator. A decision may arrive before its request; it is kept in the
-request's state until the request arrives, then all of its decisions
-apply in seq order. Decisions by non-administrators, on requests no longer
-pending, or approving a non-positive quantity leave the request pending.
-Position checks for overselling belong to settlement, which runs on the
-settled batch; the queue only tracks each request's workflow state.
+The state of every request is a row of a keyed table. A micro-batch reads
+the rows its requests and decisions name and writes them anew, all of them
+in one join, so its cost grows with its own rows. A decision may arrive
+before its request; the earliest approval and the earliest rejection are
+kept until the request arrives, then the earlier of them applies. Decisions
+by non-administrators, on requests no longer pending, or approving a
+non-positive quantity leave the request as it is. Position checks for
+overselling belong to settlement, which runs on the settled batch; the queue
+only tracks each request's workflow state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerlake.functions.money import (CENT_SCALE, QTY_SCALE, money_from_cents, qty_from_units,
-                                        scaled_units)
-from ledgerlake.schemas import ADMIN_ROLE, APPROVED, PENDING, REJECTED, SCHEMAS, TS
+from ledgerlake.schemas import ADMIN_ROLE, APPROVED, PENDING, REJECTED, SCHEMAS
 from ledgerlake.sources.keyed import KeyedTable
 
-_EVENT_COLUMNS = ["request_id", "kind", "seq", "user_id", "portfolio_id", "asset_id", "type_id",
-                  "q", "p", "status_id", "created_at", "action", "is_admin"]
-_STATE_SCHEMA = ("known boolean, status int, user_id long, portfolio_id long, asset_id long, "
-                 "type_id int, q long, p long, created_at timestamp_ntz, "
-                 "waiting_seq array<long>, waiting_action array<string>, "
-                 "waiting_admin array<boolean>")
-_OUT_SCHEMA = T.StructType([
-    *(T.StructField(name, T.LongType()) for name in ("request_id", "user_id", "portfolio_id", "asset_id")),
-    T.StructField("type_id", T.IntegerType()), T.StructField("q", T.LongType()), T.StructField("p", T.LongType()),
-    T.StructField("created_at", TS), T.StructField("status_id", T.IntegerType()), T.StructField("in_queue", T.BooleanType())])
-
+_REQUEST = ["user_id", "portfolio_id", "asset_id", "type_id", "quantity", "requested_price", "created_at", "status_id"]
+_STATE = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("known", T.BooleanType()),
+    *(T.StructField(name, SCHEMAS["trade_requests"][name].dataType) for name in _REQUEST),   # null before the request arrives
+    T.StructField("approval", T.LongType()), T.StructField("rejection", T.LongType())])   # seq of decisions that wait
 
-def _track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rid = key[0]
-    if state.exists:
-        (known, status, user_id, pid, aid, type_id, q, p, created, w_seq, w_act, w_adm) = state.get
-        waiting = list(zip(w_seq or [], w_act or [], w_adm or []))
-    else:
-        known, status, user_id, pid, aid, type_id, q, p, created = (False,) + (None,) * 8
-        waiting = []
-    events = pd.concat(list(chunks), ignore_index=True)
-    for row in events[events["kind"] == 0].itertuples(index=False):
-        if not known:
-            known, status = True, int(row.status_id)
-            user_id, pid, aid, type_id = row.user_id, row.portfolio_id, row.asset_id, row.type_id
-            q, p, created = row.q, row.p, row.created_at
-    decisions = events[events["kind"] == 1]
-    waiting += list(zip(decisions["seq"].tolist(), decisions["action"].tolist(),
-                        decisions["is_admin"].tolist()))
-    before = status
-    if known and waiting:
-        for _, action, is_admin in sorted(waiting, key=lambda d: d[0]):
-            if not is_admin or status != PENDING:
-                continue
-            if action == "approve":
-                if q is not None and q > 0:
-                    status = APPROVED
-            else:
-                status = REJECTED
-        waiting = []
-    state.update((known, status, user_id, pid, aid, type_id, q, p,
-                  None if pd.isna(created) else created,
-                  [w[0] for w in waiting], [w[1] for w in waiting], [bool(w[2]) for w in waiting]))
-    if known and (status != before or (events["kind"] == 0).any()):
-        yield pd.DataFrame([(rid, user_id, pid, aid, type_id, q, p, created, status,
-                             status == PENDING)],
-                           columns=["request_id", "user_id", "portfolio_id", "asset_id", "type_id",
-                                    "q", "p", "created_at", "status_id", "in_queue"])
 
-
-def queue_updates(requests: DataFrame, decisions: DataFrame, users: DataFrame) -> DataFrame:
-    """Merge request and decision streams into per-request status updates."""
-    admins = users.where(F.col("role_id") == ADMIN_ROLE).select(
-        F.col("user_id").alias("admin_id"), F.lit(True).alias("_admin"))
-    # Zeros, as nulls would turn the other side's ids and amounts into floats.
-    none = {"long": F.lit(0).cast("long"), "int": F.lit(0)}
-    req = requests.select(
-        "request_id", F.lit(0).alias("kind"), none["long"].alias("seq"), "user_id",
-        "portfolio_id", "asset_id", "type_id", scaled_units(F.col("quantity"), QTY_SCALE).alias("q"),
-        scaled_units(F.col("requested_price"), CENT_SCALE).alias("p"), "status_id", "created_at",
-        F.lit(None).cast("string").alias("action"), F.lit(None).cast("boolean").alias("is_admin"))
-    dec = (decisions.join(admins, "admin_id", "left")
-           .select("request_id", F.lit(1).alias("kind"), "seq", none["long"].alias("user_id"),
-                   none["long"].alias("portfolio_id"), none["long"].alias("asset_id"),
-                   none["int"].alias("type_id"), none["long"].alias("q"), none["long"].alias("p"),
-                   none["int"].alias("status_id"), F.lit(None).cast("timestamp_ntz").alias("created_at"),
-                   "action", F.col("_admin").isNotNull().alias("is_admin")))
-    return (req.unionByName(dec).groupBy("request_id")
-            .applyInPandasWithState(_track, _OUT_SCHEMA, _STATE_SCHEMA, "update",
-                                    GroupStateTimeout.NoTimeout))
+def queue_updates(events: DataFrame, users: DataFrame, state: KeyedTable) -> DataFrame:
+    """The new state of every request that ``events``, requests and decisions together, name."""
+    admins = users.where(F.col("role_id") == ADMIN_ROLE).select(F.col("user_id").alias("admin_id"), F.lit(True).alias("by_admin"))
+    approves = F.coalesce(F.col("action") == "approve", F.lit(False))
+    arrived = (events.join(admins.distinct(), "admin_id", "left").groupBy("request_id").agg(
+        F.min(F.when(F.col("seq").isNull(), F.struct(*_REQUEST))).alias("new"),
+        F.min(F.when(F.col("by_admin") & approves, F.col("seq"))).alias("new_approval"),
+        F.min(F.when(F.col("by_admin") & ~approves, F.col("seq"))).alias("new_rejection")))
+    before = state.read(arrived.select("request_id"))
+    both = arrived.join(before, "request_id", "left").select(
+        "request_id", (F.col("new").isNotNull() | F.coalesce("known", F.lit(False))).alias("known"),
+        *(F.when(F.col("known"), F.col(name)).otherwise(F.col(f"new.{name}")).alias(name) for name in _REQUEST),
+        F.least("approval", "new_approval").alias("approval"), F.least("rejection", "new_rejection").alias("rejection"))
+    approval, rejection = F.when(F.col("quantity") > 0, F.col("approval")), F.col("rejection")
+    decided = F.when(approval.isNotNull() & (rejection.isNull() | (approval < rejection)), APPROVED).when(rejection.isNotNull(), REJECTED)
+    status = F.when(F.col("status_id") == PENDING, F.coalesce(decided, F.col("status_id"))).otherwise(F.col("status_id"))
+    waits = {name: F.when(~F.col("known"), F.col(name)) for name in ("approval", "rejection")}
+    return both.withColumns({"status_id": status, **waits})
 
 
 def run_request_queue(spark: SparkSession, requests_dir: str, decisions_dir: str,
                       users: DataFrame, sink: str, checkpoint: str, files_per_batch: int = 1) -> None:
-    """Run both streams over all available files; write updates per batch id."""
-    requests = (spark.readStream.schema(SCHEMAS["trade_requests"])
-                .option("maxFilesPerTrigger", files_per_batch).parquet(requests_dir))
-    decisions = (spark.readStream.schema(SCHEMAS["request_decisions"])
-                 .option("maxFilesPerTrigger", files_per_batch).parquet(decisions_dir))
-
-    queue = KeyedTable(spark, sink, _OUT_SCHEMA, ["request_id"])
-    query = (queue_updates(requests, decisions, users).writeStream.foreachBatch(queue.put)
-             .outputMode("update").option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    """Run both streams over all available files; each batch updates the queue once."""
+    requests, decisions = (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+                           for name, folder in (("trade_requests", requests_dir), ("request_decisions", decisions_dir)))
+    events = requests.select("request_id", *_REQUEST).unionByName(
+        decisions.select("request_id", "seq", "admin_id", "action"), allowMissingColumns=True)
+    queue = KeyedTable(spark, sink, _STATE, ["request_id"])
+    query = (events.writeStream.foreachBatch(lambda batch, batch_id: queue.put(queue_updates(batch, users, queue), batch_id))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def pending_queue(spark: SparkSession, sink: str) -> DataFrame:
     """Requests whose latest state is pending."""
-    return (KeyedTable(spark, sink, _OUT_SCHEMA, ["request_id"]).read().where(F.col("in_queue"))
-            .select("request_id", "user_id", "portfolio_id", "asset_id", "type_id",
-                    qty_from_units(F.col("q")).alias("quantity"),
-                    money_from_cents(F.col("p")).alias("requested_price"), "created_at",
-                    "status_id"))
+    return (KeyedTable(spark, sink, _STATE, ["request_id"]).read().where(F.col("known") & (F.col("status_id") == PENDING))
+            .select("request_id", *_REQUEST))

@@ -8,6 +8,7 @@ from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.operators.positions import STATE_SCHEMA, advance_positions, replay_holdings
 from ledgerlake.schemas import SCHEMAS
@@ -154,3 +155,34 @@ def test_request_queue_applies_decisions_that_arrive_first(spark):
     run()
     queue = {r.request_id for r in RQ.pending_queue(spark, f"{work}/sink").collect()}
     assert queue == {2, 5}
+
+
+def test_request_queue_equals_a_plain_loop_and_runs_without_a_function_per_request(spark):
+    from ledgerlake.sources.keyed import KeyedTable
+    from ledgerlake.streaming import requests as RQ
+
+    # Made-up users, and requests and decisions in random order over three batches.
+    draw, t0 = random.Random(3), datetime(2025, 12, 20)
+    users = spark.createDataFrame([(1, "admin", "a@x", "h", 1, None), (2, "bob", "b@x", "h", 2, None)], SCHEMAS["users"])
+    events = [(n, 2, 10, 1, 1, D(draw.choice((0, 5))), D(1), t0, draw.choice((1, 1, 1, 2)), None, None, None) for n in range(60)]
+    events += [(draw.randrange(70), *[None] * 8, seq, draw.choice((1, 1, 2)), draw.choice(("approve", "reject", None))) for seq in range(90)]
+    draw.shuffle(events)
+    schema = T.StructType([*(RQ._STATE[name] for name in ("request_id", *RQ._REQUEST)), T.StructField("seq", T.LongType()),
+                           T.StructField("admin_id", T.LongType()), T.StructField("action", T.StringType())])
+    folder = new_work_dir(spark, "test_queue")
+    queue, status, quantity, waiting = KeyedTable(spark, folder, RQ._STATE, ["request_id"]), {}, {}, {}
+    for number in range(3):
+        batch = events[50 * number : 50 * number + 50]
+        updates = RQ.queue_updates(spark.createDataFrame(batch, schema), users, queue)
+        assert "Pandas" not in updates._jdf.queryExecution().toString()
+        queue.put(updates, number)
+        for event in batch:
+            if event[9] is None:
+                status[event[0]], quantity[event[0]] = event[8], event[5]
+            elif event[10] == 1:
+                waiting.setdefault(event[0], []).append((event[9], event[11]))
+        for request in status:
+            for _, action in sorted(waiting.pop(request, []), key=lambda decision: decision[0]):
+                if status[request] == 1 and (action != "approve" or quantity[request] > 0):
+                    status[request] = 2 if action == "approve" else 3
+    assert {r.request_id for r in RQ.pending_queue(spark, folder).collect()} == {n for n, now in status.items() if now == 1}
