@@ -282,6 +282,16 @@ WHERE NOT EXISTS (SELECT 1 FROM users u WHERE u.user_id = e.admin_id AND u.role_
 """
 
 
+def look_up(rows: DataFrame, column: str, found: DataFrame) -> DataFrame:
+    """``rows`` left-joined with ``found`` by ``column``.
+
+    Most trades have no request, and a plain join would bring all rows with a
+    null to one task. Here such a row goes where the hash of its values says.
+    """
+    spread = rows.withColumn("_spread", F.coalesce(column, F.xxhash64(*rows.columns)))
+    return spread.join(found.withColumn("_spread", F.col(column)), ["_spread", column], "left").drop("_spread")
+
+
 # Dependants of each parent table: (child table, child column, parent column, action).
 # 'cascade' deletes the child rows; 'set_null' clears the reference.
 DEPENDANTS = {
@@ -354,7 +364,7 @@ def cascade_delete(tables: dict[str, DataFrame], table: str,
                     out = out.join(ids, ccol, "left_anti")
                 else:
                     flagged = ids.withColumn("_hit", F.lit(True))
-                    out = (out.join(flagged, ccol, "left")
+                    out = (look_up(out, ccol, flagged)
                            .withColumn("_nulled", F.coalesce("_hit", F.lit(False)))
                            .withColumn(ccol, F.when(F.col("_nulled"), F.lit(None).cast("long"))
                                        .otherwise(F.col(ccol)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import ci_ai
 from ledgerlake.operators.components import first_come
-from ledgerlake.operators.integrity import FOREIGN_KEYS, ROW_RULE_TABLES, UNIQUE_KEYS, breaks_rules
+from ledgerlake.operators.integrity import FOREIGN_KEYS, ROW_RULE_TABLES, UNIQUE_KEYS, breaks_rules, look_up
 from ledgerlake.operators.ranking import row_positions
 from ledgerlake.schemas import key_columns
 from ledgerlake.session import ensure_checkpoint_dir
@@ -72,7 +72,7 @@ def judge_rows(table: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> Dat
     orphan = F.lit(False)
     for number, (_, column, parent, parent_key) in enumerate(key for key in FOREIGN_KEYS if key[0] == table):
         known = loaded[parent].select(F.col(parent_key).alias(column), F.lit(True).alias(f"known_{number}"))
-        judged = judged.join(known, column, "left")
+        judged = look_up(judged, column, known)
         orphan = orphan | (F.col(column).isNotNull() & F.col(f"known_{number}").isNull())
     judged = judged.select(
         *columns, "n", (breaks_rules(table) if table in ROW_RULE_TABLES else F.lit(False)).alias("broken"), orphan.alias("orphan"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -147,3 +148,20 @@ def test_typed_read_refuses_a_file_with_other_types(spark):
     except SchemaMismatch:
         return
     raise AssertionError("a mismatched file was accepted")
+
+
+def test_rows_without_a_link_spread_over_all_tasks(spark):
+    trades = spark.range(4000).select(F.col("id").alias("transaction_id"), F.when(F.col("id") % 100 == 0, F.col("id")).alias("request_id"))
+    requests = spark.range(0, 2000, 100).select(F.col("id").alias("request_id"), F.lit(True).alias("hit"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = I.look_up(trades, "request_id", requests).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((r.transaction_id, r.request_id, r.hit) for r in rows if r.hit) == [(k, k, True) for k in range(0, 2000, 100)]
+    assert len(rows) == 4000
+    assert max(Counter(r.task for r in rows).values()) < 1000
