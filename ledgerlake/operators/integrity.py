@@ -133,14 +133,14 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
         groups = [ci_ai(c).alias(f"_k{i}") if types[c] == "string" else F.col(c).alias(f"_k{i}")
                   for i, c in enumerate(cols)]
         present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        agg = (df.where(present).groupBy(*groups)
-               .agg(F.count(F.lit(1)).alias("n_rows"),
-                    *[F.min(F.col(c).cast("string")).alias(f"_v{i}") for i, c in enumerate(cols)]
-                    if len(cols) > 1 or types[cols[0]] == "string"
-                    else [F.first(F.col(cols[0]).cast("string")).alias("_v0")]))
+        # Only text has spellings to choose from; an id is its own value, so
+        # that each of the many ids costs no more than a counter.
+        spellings = {i: F.min(c).alias(f"_v{i}") for i, c in enumerate(cols) if types[c] == "string"}
+        agg = df.where(present).groupBy(*groups).agg(F.count(F.lit(1)).alias("n_rows"), *spellings.values())
         out.append(agg.where(F.col("n_rows") >= 2).select(
             F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("key_name"),
-            F.concat_ws(":", *[F.col(f"_v{i}") for i in range(len(cols))]).alias("key_value"),
+            F.concat_ws(":", *[F.col(f"_v{i}" if i in spellings else f"_k{i}").cast("string")
+                               for i in range(len(cols))]).alias("key_value"),
             "n_rows"))
     return reduce(DataFrame.unionByName, out)
 
@@ -177,11 +177,12 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
         if table not in tables or parent not in tables:
             continue
         # Count references per value first: map-side partial aggregation
-        # collapses a hot value before anything is shuffled or joined.
+        # collapses a hot value before anything is shuffled or joined. The
+        # parent's keys are looked up, so neither side is sorted.
         refs = (tables[table].where(F.col(col).isNotNull())
                 .groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n_rows")))
         keys = tables[parent].select(F.col(pcol).alias("value"))
-        out.append(refs.join(keys, "value", "left_anti")
+        out.append(refs.join(keys.hint("shuffle_hash"), "value", "left_anti")
                    .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
                            F.col("value").cast("long"), "n_rows"))
     for table, col, codes in CODE_REFERENCES:

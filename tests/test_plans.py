@@ -8,9 +8,10 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from ledgerlake.operators import integrity
 from ledgerlake.plans import pages, reports, snapshots
 from ledgerlake.schemas import ALL_TABLES
-from ledgerlake.sources.tables import read_table, table_path
+from ledgerlake.sources.tables import read_table, read_tables, table_path
 
 BATCH_JOBS = [reports.holding_metrics, reports.concentration_risk, reports.portfolio_rankings,
               reports.high_value_trades, reports.top_assets_by_volume, reports.daily_volume,
@@ -163,3 +164,10 @@ def test_store_has_few_files_for_each_month(spark, small, tmp_path):
     snapshots.append_to_store(spark, ledger, f"{tmp_path}/store")
     for month in (tmp_path / "store").glob("month=*"):
         assert len(list(month.glob("*.parquet"))) <= 2
+
+
+def test_ids_are_checked_without_sorting_them(spark, small):
+    tables = read_tables(spark, small, ["trade_ledger", "trade_requests"])
+    assert "SortAggregate" not in plan_of(integrity.check_unique(tables))
+    references = plan_of(integrity.check_foreign_keys(tables))
+    assert "ShuffledHashJoin" in references and "SortMergeJoin" not in references
