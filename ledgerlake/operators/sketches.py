@@ -40,12 +40,17 @@ def notional_quantiles(ledger: DataFrame, assets: DataFrame,
 
     Types compare ignoring case and accents; the reported spelling is the
     group's smallest by code point. Returned values are notionals of the data.
+    Spellings are compared among the assets: groups of trades under such a
+    comparison would have to be sorted.
     """
+    spellings = (assets.select("asset_type").distinct().groupBy(ci_ai("asset_type").alias("_type"))
+                 .agg(F.min("asset_type").alias("_group"), F.collect_set("asset_type").alias("_spellings"))
+                 .select("_group", F.explode("_spellings").alias("asset_type")))
+    types = assets.select("asset_id", "asset_type").join(spellings, "asset_type", "left")
     trades = distinct_ledger(ledger.select("transaction_id", "asset_id",
                                            notional().alias("notional")), distinct)
     q = F.percentile_approx("notional", [0.5, 0.99], accuracy)
-    return (trades.join(assets.select("asset_id", "asset_type"), "asset_id")
-            .groupBy(ci_ai("asset_type").alias("_type"))
+    return (trades.join(types, "asset_id").groupBy("_group")
             .agg(F.min("asset_type").alias("asset_type"), q.alias("_q"))
             .select("asset_type", F.col("_q")[0].cast("double").alias("p50"),
                     F.col("_q")[1].cast("double").alias("p99")))

@@ -9,7 +9,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from ledgerlake.operators import integrity
-from ledgerlake.plans import pages, reports, snapshots
+from ledgerlake.plans import maintenance, pages, reports, snapshots
 from ledgerlake.schemas import ALL_TABLES
 from ledgerlake.sources.tables import read_table, read_tables, table_path
 
@@ -171,3 +171,9 @@ def test_ids_are_checked_without_sorting_them(spark, small):
     assert "SortAggregate" not in plan_of(integrity.check_unique(tables))
     references = plan_of(integrity.check_foreign_keys(tables))
     assert "ShuffledHashJoin" in references and "SortMergeJoin" not in references
+
+
+def test_quantiles_do_not_sort_the_trades(spark, small):
+    steps = plan_of(maintenance.notional_quantiles(spark, small)).split("\n\n")
+    sketches = [step for step in steps if "percentile_approx(" in step and "Functions" in step]
+    assert sketches and all("ObjectHashAggregate" in step for step in sketches)
