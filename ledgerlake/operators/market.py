@@ -173,7 +173,8 @@ def portfolio_value_history(holdings: DataFrame, ledger: DataFrame, portfolios:
     prices = last.select("asset_id").distinct().select("asset_id", every).join(last, ["asset_id", "month"], "left").select(
         "asset_id", "month", F.last("traded", ignorenulls=True).over(so_far).alias("price"))
 
-    worth = (held.join(prices, ["asset_id", "month"], "left").groupBy("portfolio_id", "month")
+    # Prices are few beside positions: tasks look them up instead of sorting all month-end positions.
+    worth = (held.join(prices.hint("shuffle_hash"), ["asset_id", "month"], "left").groupBy("portfolio_id", "month")
              .agg(F.count("*").alias("n"), F.sum(notional("quantity", "cost")).alias("cost_basis"),
                   F.sum(notional("quantity", F.coalesce("price", "cost"))).alias("market_value")))
     exact = {name: F.coalesce(F.col(name), F.lit(0)).cast("decimal(38,6)") for name in ("cost_basis", "market_value")}

@@ -177,3 +177,7 @@ def test_quantiles_do_not_sort_the_trades(spark, small):
     steps = plan_of(maintenance.notional_quantiles(spark, small)).split("\n\n")
     sketches = [step for step in steps if "percentile_approx(" in step and "Functions" in step]
     assert sketches and all("ObjectHashAggregate" in step for step in sketches)
+
+
+def test_month_end_positions_look_up_their_prices(spark, small):
+    assert "ShuffledHashJoin" in plan_of(reports.portfolio_value_history(spark, small))
