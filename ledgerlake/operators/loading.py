@@ -14,6 +14,14 @@ from ledgerlake.operators.ranking import row_positions
 from ledgerlake.schemas import key_columns
 from ledgerlake.session import ensure_checkpoint_dir
 
+FEW_ROWS = 1_000_000   # small enough to be sent to every executor
+
+
+def _found(rows: DataFrame) -> DataFrame:
+    """`rows`, computed now: where they are few, a join with them leaves the other table in its place."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
+
 
 def _complete(key: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(name).isNotNull() for name in key])
@@ -30,9 +38,9 @@ def _repeated(rows: DataFrame, keys: list[list[str]]) -> DataFrame:
     as_text = ci_ai if any(types[name] == "string" for key in keys for name in key) else F.col
     values = [F.when(_complete(key), F.struct(F.lit(number).alias("key"), F.concat_ws(":", *key).alias("value")))
               for number, key in enumerate(keys)]
-    claims = (rows.where(~F.col("broken")).select("at", "orphan", F.explode(F.array_compact(F.array(*values))).alias("claim"))
+    claims = (rows.where(~F.col("broken")).select("at", "orphan", F.explode(F.array(*values)).alias("claim")).where("claim IS NOT NULL")
               .select("at", "orphan", "claim.key", "claim.value").withColumn("value", as_text("value")))
-    shared = claims.groupBy("key", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = _found(claims.groupBy("key", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
     claims = claims.join(shared, ["key", "value"]).checkpoint()
     if claims.isEmpty():
         return claims.select("at")
@@ -77,7 +85,7 @@ def judge_rows(table: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> Dat
     judged = judged.select(
         *columns, "n", (breaks_rules(table) if table in ROW_RULE_TABLES else F.lit(False)).alias("broken"), orphan.alias("orphan"),
         F.struct(*key_columns(table), F.xxhash64(*columns).alias("row")).alias("at")).checkpoint()
-    judged = judged.join(_repeated(judged, keys).withColumn("repeated", F.lit(True)), "at", "left")
+    judged = judged.join(_found(_repeated(judged, keys).withColumn("repeated", F.lit(True))), "at", "left")
     reason = F.when(F.col("broken"), "RULE").when(F.col("repeated"), "KEY").when(F.col("orphan"), "REFERENCE")
     one = reduce(lambda a, b: a | b, [_complete(key) for key in keys])
     n_loaded = F.when(reason.isNotNull(), 0).when(one, 1).otherwise(F.col("n"))

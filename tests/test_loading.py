@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import loading
 from ledgerlake.operators.integrity import FOREIGN_KEYS, ROW_RULE_TABLES, UNIQUE_KEYS, breaks_rules
 from ledgerlake.plans.maintenance import load_constrained
 from ledgerlake.schemas import CORE_TABLES, SCHEMAS, key_columns
@@ -70,3 +71,16 @@ def test_refused_rows_leave_their_values_to_later_ones(spark):
 
 def test_empty_tables(spark):
     check(spark, {name: spark.createDataFrame([], SCHEMAS[name]) for name in CORE_TABLES})
+
+
+def test_few_repeated_rows_leave_the_others_in_place(spark, monkeypatch):
+    users = spark.createDataFrame([(n, f"name{n % 50}", f"m{n}@x.test", "h", 2, None) for n in range(1, 60)], SCHEMAS["users"])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")   # sizes are not what decides here
+    try:
+        plan = loading.judge_rows("users", users, {})._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    monkeypatch.setattr(loading, "FEW_ROWS", 0)   # many repeated rows are joined the other way, with the same result
+    check(spark, {"users": users})
