@@ -11,6 +11,7 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +20,6 @@ from ledgerlake.functions.money import notional
 from ledgerlake.operators.reports import HIGH_VALUE_THRESHOLD
 from ledgerlake.schemas import SCHEMAS, TS
 from ledgerlake.sources.keyed import KeyedTable
-from ledgerlake.sources.writes import has_data
 from ledgerlake.streaming.positions import read_ledger_stream
 
 LEDGER_COLUMNS = SCHEMAS["trade_ledger"].names
@@ -28,14 +28,18 @@ ALERTS = T.StructType([T.StructField("transaction_id", T.LongType()), T.StructFi
 VOLUMES = T.StructType([T.StructField("day", T.DateType()), T.StructField("day_vol", T.DecimalType(38, 6))])
 
 
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows stored at ``path``; none where nothing is stored yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def read_months(spark: SparkSession, store: str, schema: T.StructType, months: list[date | None]) -> DataFrame:
-    """The rows of some months of a store; other months are not even listed."""
-    stored = spark.createDataFrame([], schema)
-    for month in months:
-        path = f"{store}/month={month or '__HIVE_DEFAULT_PARTITION__'}"
-        if has_data(spark, path):
-            stored = stored.unionByName(spark.read.schema(schema).parquet(path))
-    return stored
+    """The rows of some months of a store, in one scan; the files of other months are not even listed."""
+    names = ",".join(str(month or "__HIVE_DEFAULT_PARTITION__") for month in months)
+    return _read(spark, f"{store}/month={{{names}}}", schema)
 
 
 def store_new_rows(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
@@ -58,9 +62,7 @@ def store_new_rows(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
 
 def _stored(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
     """All rows of a store; none before the first batch."""
-    if not has_data(spark, store):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(store).select(*schema.names)
+    return _read(spark, store, schema).select(*schema.names)
 
 
 def _run(spark: SparkSession, source_dir: str, checkpoint: str, handler,

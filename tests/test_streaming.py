@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import time
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -113,6 +113,24 @@ def test_a_retried_ingest_batch_finds_what_it_already_stored(spark):
     assert L.store_new_rows(led, 1, store).count() == 0
 
 
+def test_months_of_a_store_are_read_in_one_scan(spark):
+    led, store = made_up_ledger(spark, n=100, seed=5), new_work_dir(spark, "test_months")
+    led = led.withColumn("transaction_date", F.expr("transaction_date + make_ym_interval(0, int(transaction_id % 3))"))
+    schema, months = SCHEMAS["trade_ledger"], [date(2025, 1, 1), date(2025, 3, 1), date(2031, 1, 1), None]
+    assert L.read_months(spark, store, schema, months).count() == 0   # nothing is stored yet
+    L.store_new_rows(led, 0, store)
+    assert L.read_months(spark, store, schema, []).count() == L.read_months(spark, store, schema, months[2:3]).count() == 0
+    found = L.read_months(spark, store, schema, months)
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert rows_of(found, ["transaction_id"]) == rows_of(led.where("month(transaction_date) <> 2 or transaction_date is null"), ["transaction_id"])
+
+
+def test_trades_without_an_id_are_stored_once_in_each_batch(spark):
+    led, store = made_up_ledger(spark, n=20), new_work_dir(spark, "test_no_id")
+    led = led.withColumn("transaction_id", F.when(F.col("transaction_id") > 5, F.col("transaction_id")))
+    assert [L.store_new_rows(led, number, store).count() for number in (0, 1)] == [16, 1]
+
+
 def test_ingest_stores_each_transaction_once(spark):
     led = made_up_ledger(spark, n=300, seed=11)
     led = led.unionByName(led.where("transaction_id % 10 = 0"))   # repeated rows
