@@ -17,10 +17,11 @@ from ledgerlake.session import ensure_checkpoint_dir
 FEW_ROWS = 1_000_000   # small enough to be sent to every executor
 
 
-def _found(rows: DataFrame) -> DataFrame:
-    """`rows`, computed now: where they are few, a join with them leaves the other table in its place."""
+def _found(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """`rows`, computed now, and whether they are few: a join with those leaves the other table in its place."""
     rows = rows.checkpoint()
-    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
+    few = rows.count() <= FEW_ROWS
+    return F.broadcast(rows) if few else rows, few
 
 
 def _complete(key: list[str]) -> Column:
@@ -40,7 +41,7 @@ def _repeated(rows: DataFrame, keys: list[list[str]]) -> DataFrame:
               for number, key in enumerate(keys)]
     claims = (rows.where(~F.col("broken")).select("at", "orphan", F.explode(F.array(*values)).alias("claim")).where("claim IS NOT NULL")
               .select("at", "orphan", "claim.key", "claim.value").withColumn("value", as_text("value")))
-    shared = _found(claims.groupBy("key", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
+    shared, _ = _found(claims.groupBy("key", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
     claims = claims.join(shared, ["key", "value"]).checkpoint()
     if claims.isEmpty():
         return claims.select("at")
@@ -63,6 +64,29 @@ def _repeated(rows: DataFrame, keys: list[list[str]]) -> DataFrame:
     return claims.join(holders, ["key", "first"]).where("holder < seq").select("at").distinct()
 
 
+def _mark_orphans(rows: DataFrame, table: str, loaded: dict[str, DataFrame]) -> DataFrame:
+    """`rows` with `orphan`: whether one refers to a row that is not loaded.
+
+    Each value is looked up once, however many rows have it. Those that are
+    missing are few as a rule, so the rows need not move to learn of them.
+    """
+    references = [key[1:] for key in FOREIGN_KEYS if key[0] == table]
+    if not references:
+        return rows.withColumn("orphan", F.lit(False))
+    values = [F.struct(F.lit(number).alias("reference"), F.col(column).alias("value")) for number, (column, _, _) in enumerate(references)]
+    used = rows.select(F.explode(F.array(*values)).alias("used")).select("used.*").where("value IS NOT NULL").distinct()
+    known = [loaded[parent].select(F.lit(number).alias("reference"), F.col(key).alias("value"))
+             for number, (_, parent, key) in enumerate(references)]
+    missing, few = _found(used.join(reduce(DataFrame.union, known), ["reference", "value"], "left_anti"))
+    orphan = F.lit(False)
+    for number, (column, _, _) in enumerate(references):
+        lost = missing.where(F.col("reference") == number).select(F.col("value").alias(column), F.lit(True).alias(f"missing_{number}"))
+        rows = look_up(rows, column, lost)
+        orphan = orphan | F.col(f"missing_{number}").isNotNull()
+    rows = rows.withColumn("orphan", orphan)
+    return rows if few else rows.checkpoint()
+
+
 def judge_rows(table: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
     """Which rows of a table load after the tables it refers to, and why the others do not.
 
@@ -76,16 +100,12 @@ def judge_rows(table: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> Dat
     ensure_checkpoint_dir(rows.sparkSession)
     columns = rows.columns
     keys = [key for name, key in UNIQUE_KEYS if name == table]
-    judged = rows.groupBy(*columns).agg(F.count("*").alias("n"))
-    orphan = F.lit(False)
-    for number, (_, column, parent, parent_key) in enumerate(key for key in FOREIGN_KEYS if key[0] == table):
-        known = loaded[parent].select(F.col(parent_key).alias(column), F.lit(True).alias(f"known_{number}"))
-        judged = look_up(judged, column, known)
-        orphan = orphan | (F.col(column).isNotNull() & F.col(f"known_{number}").isNull())
-    judged = judged.select(
-        *columns, "n", (breaks_rules(table) if table in ROW_RULE_TABLES else F.lit(False)).alias("broken"), orphan.alias("orphan"),
-        F.struct(*key_columns(table), F.xxhash64(*columns).alias("row")).alias("at")).checkpoint()
-    judged = judged.join(_found(_repeated(judged, keys).withColumn("repeated", F.lit(True))), "at", "left")
+    judged = _mark_orphans(rows.groupBy(*columns).agg(F.count("*").alias("n")).checkpoint(), table, loaded).select(
+        *columns, "n", (breaks_rules(table) if table in ROW_RULE_TABLES else F.lit(False)).alias("broken"), "orphan",
+        F.struct(*key_columns(table), F.xxhash64(*columns).alias("row")).alias("at"))
+    repeated, few = _found(_repeated(judged, keys).withColumn("repeated", F.lit(True)))
+    judged = judged.join(repeated, "at", "left")
+    judged = judged if few else judged.checkpoint()   # a join that moves all rows is done once
     reason = F.when(F.col("broken"), "RULE").when(F.col("repeated"), "KEY").when(F.col("orphan"), "REFERENCE")
     one = reduce(lambda a, b: a | b, [_complete(key) for key in keys])
     n_loaded = F.when(reason.isNotNull(), 0).when(one, 1).otherwise(F.col("n"))

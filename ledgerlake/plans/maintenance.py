@@ -70,7 +70,7 @@ def load_constrained(spark: SparkSession, tables: dict[str, DataFrame], out: str
     """
     loaded, refused = {}, []
     for name, rows in tables.items():
-        judged = write_and_read(spark, judge_rows(name, rows, loaded), f"{out}/judged/{name}")
+        judged = judge_rows(name, rows, loaded)
         loaded[name] = write_and_read(
             spark, judged.where("n_loaded > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "n_loaded"))).select(*rows.columns),
             f"{out}/tables/{name}")

@@ -48,6 +48,7 @@ def check(spark, tables):
     found = {tuple(row)[:3]: row.n_rows for row in load_constrained(spark, tables, out).collect()}
     loaded, refused = insert_all(tables)
     assert found == dict(refused)
+    assert sorted(os.listdir(out)) == ["quarantine", "tables"]   # no other copy of the rows is stored
     again = {name: spark.read.schema(SCHEMAS[name]).parquet(f"{out}/tables/{name}") for name in tables}
     assert {name: Counter(tuple(row) for row in rows.collect()) for name, rows in again.items()} == loaded
     return again, found
@@ -84,3 +85,19 @@ def test_few_repeated_rows_leave_the_others_in_place(spark, monkeypatch):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
     monkeypatch.setattr(loading, "FEW_ROWS", 0)   # many repeated rows are joined the other way, with the same result
     check(spark, {"users": users})
+
+
+def test_rows_stay_in_place_to_learn_of_missing_parents(spark, monkeypatch):
+    # Made-up portfolios: some of an owner who does not exist, one stored twice.
+    owners = [(n, f"name{n}", f"m{n}@x.test", "h", 2, None) for n in range(1, 20)]
+    held = [(n, n % 25, "p", None) for n in range(1, 60)]
+    tables = {"users": spark.createDataFrame(owners, SCHEMAS["users"]), "portfolios": spark.createDataFrame(held + held[:1], SCHEMAS["portfolios"])}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")   # sizes are not what decides here
+    try:
+        plan = loading.judge_rows("portfolios", tables["portfolios"], tables)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "missing_0" in plan and "hashpartitioning" not in plan
+    monkeypatch.setattr(loading, "FEW_ROWS", 0)   # many missing parents are joined the other way, with the same result
+    check(spark, tables)
